@@ -52,7 +52,7 @@ def read_trend_files(spark: SparkSession, path: str, id_column: str = "snapshot_
     ``<id_column>=<id>`` (as partition discovery reads it). Columns
     ``snapshot_id, pos, name, tweet_volume``.
     """
-    files = spark.read.option("wholetext", True).text(path)
+    files = spark.read.text(path, wholetext=True)
     first = F.get(F.from_json(F.col("value"), SNAPSHOT_FILE), 0)
     return files.select(
         F.col(id_column).cast("bigint").alias("snapshot_id"),
