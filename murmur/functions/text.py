@@ -13,6 +13,7 @@ space (tabs, line breaks, no-break spaces, ...). ``\\p{Punct}`` without that fla
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import lru_cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -38,6 +39,9 @@ SPACES_PATTERN = r"(?U)\s+"
 TOKEN_PATTERN = r"(?U)\S+"
 PHONE_PATTERN = r"\(?\p{Nd}{3}\P{Nd}{0,3}\p{Nd}{3}\P{Nd}{0,3}\p{Nd}{4}"
 NON_LETTER_PATTERN = r"[^a-z_]"
+# A token (at a token boundary) followed by one or more copies of itself, in text whose
+# tokens are joined by single spaces; replaced by the token once.
+REPEAT_PATTERN = r"(?<![^ ])([^ ]+)(?: \1(?![^ ]))++"
 EDGE_PUNCT_PATTERN = r"^\p{Punct}+|\p{Punct}+$"
 
 
@@ -93,13 +97,14 @@ def strip_punctuation(c: Column | str) -> Column:
     return F.translate(_col(c), ASCII_PUNCTUATION, "")
 
 
-def _collapse_adjacent(tokens: Column) -> Column:
-    return F.filter(tokens, lambda t, i: (i == 0) | (t != F.get(tokens, i - 1)))
+def _collapse_joined(joined: Column) -> Column:
+    """Collapse runs of equal adjacent tokens in single-space-joined text."""
+    return F.regexp_replace(joined, REPEAT_PATTERN, "$1")
 
 
 def collapse_repeats(c: Column | str) -> Column:
     """Keep one token of each run of adjacent equal tokens (case-sensitive)."""
-    return _join(_collapse_adjacent(tokenize(c)))
+    return _collapse_joined(_join(tokenize(c)))
 
 
 def collapse_spaces(c: Column | str) -> Column:
@@ -107,11 +112,17 @@ def collapse_spaces(c: Column | str) -> Column:
     return F.regexp_replace(_col(c), SPACES_PATTERN, " ")
 
 
+@lru_cache(maxsize=16)
+def _literals(words: tuple[str, ...]) -> tuple[Column, ...]:
+    return tuple(F.lit(w) for w in words)
+
+
 def _not_listed(words: Iterable[str]):
-    listed = sorted(set(words))
+    listed = tuple(sorted(set(words)))
     if not listed:
         return lambda t: F.lit(True)
-    return lambda t: ~t.isin(*listed)
+    literals = _literals(listed)
+    return lambda t: ~t.isin(*literals)
 
 
 def drop_stopwords(c: Column | str, words: Iterable[str]) -> Column:
@@ -156,8 +167,8 @@ def clean_text(c: Column | str, stop_words: Iterable[str]) -> Column:
         F.transform(tokens, lambda t: F.translate(t, ASCII_PUNCTUATION + RIGHT_SINGLE_QUOTE, "")),
         lambda t: t != "",
     )
-    tokens = F.filter(_collapse_adjacent(tokens), _not_listed(stop_words))
-    return _join(tokens)
+    collapsed = F.split(_collapse_joined(_join(tokens)), " ")
+    return _join(F.filter(collapsed, _not_listed(stop_words)))
 
 
 def clean_text_stepwise(c: Column | str, stop_words: Iterable[str]) -> Column:
