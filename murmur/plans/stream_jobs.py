@@ -26,6 +26,11 @@ def _stream(spark: SparkSession, tables_dir: str, topic: str | None = None) -> D
     return M.stream_topic_files(spark, tables_dir, topic, file_glob=MESSAGES_FILE)
 
 
+def _batches(spark: SparkSession, path: str) -> DataFrame:
+    """Per-batch output read back, with ``batch_id`` as written (a bigint)."""
+    return spark.read.parquet(path).withColumn("batch_id", F.col("batch_id").cast("bigint"))
+
+
 def stream_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
     root = run_folder(spark, "stream_scan")
@@ -37,21 +42,21 @@ def author_counts_per_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
     root = run_folder(spark, "author_counts_per_batch")
     S.count_authors_per_batch(_stream(spark, tables_dir), f"{root}/out", f"{root}/checkpoint")
-    return spark.read.parquet(f"{root}/out").select("batch_id", "screen_name", "posts")
+    return _batches(spark, f"{root}/out").select("batch_id", "screen_name", "posts")
 
 
 def author_counts_running(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
     root = run_folder(spark, "author_counts_running")
     S.count_authors_running(_stream(spark, tables_dir), f"{root}/out", f"{root}/checkpoint")
-    return S.latest_counts(spark.read.parquet(f"{root}/out"), ["screen_name"], "posts")
+    return S.latest_counts(_batches(spark, f"{root}/out"), ["screen_name"], "posts")
 
 
 def ingest_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
     root = run_folder(spark, "ingest_count")
     S.count_messages_running(_stream(spark, tables_dir), f"{root}/out", f"{root}/checkpoint")
-    updates = spark.read.parquet(f"{root}/out")
+    updates = _batches(spark, f"{root}/out")
     return updates.agg(F.max_by("messages", "batch_id").alias("messages"))
 
 
@@ -59,14 +64,14 @@ def batch_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
     root = run_folder(spark, "batch_sizes")
     S.count_batch_sizes(_stream(spark, tables_dir), f"{root}/out", f"{root}/checkpoint")
-    return spark.read.parquet(f"{root}/out").select("batch_id", "messages")
+    return _batches(spark, f"{root}/out").select("batch_id", "messages")
 
 
 def batch_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
     root = run_folder(spark, "batch_preview")
     S.preview_batches(_stream(spark, tables_dir), f"{root}/out", f"{root}/checkpoint")
-    return spark.read.parquet(f"{root}/out").select("batch_id", "topic_partition", "msg_offset", "value")
+    return _batches(spark, f"{root}/out").select("batch_id", "topic_partition", "msg_offset", "value")
 
 
 def _landed(spark: SparkSession, tables_dir: str) -> str:
@@ -104,7 +109,7 @@ def micro_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
         ENRICH_INTERVAL_SECONDS,
         author_counts=f"{root}/author_counts",
     )
-    return spark.read.parquet(f"{root}/main_index")
+    return _batches(spark, f"{root}/main_index")
 
 
 def score_original_posts(spark: SparkSession, tables_dir: str) -> DataFrame:

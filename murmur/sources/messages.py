@@ -88,7 +88,7 @@ def value_text(value: Column | str = "value") -> Column:
 
 def _is_object(text: Column) -> Column:
     """Whether the text is one complete JSON object."""
-    return F.json_object_keys(text).isNotNull() & F.rtrim(text).endswith("}")
+    return F.json_object_keys(text).isNotNull() & text.rlike(r"\}[ \t\r\n]*$")
 
 
 def malformed(value: Column | str = "value") -> Column:

@@ -31,6 +31,8 @@ def normalize(value, digits: int = 9):
     """A hashable, comparable form of a value: floats rounded, instants as naive UTC."""
     if value is None:
         return None
+    if isinstance(value, (bytes, bytearray, memoryview)):
+        return bytes(value)
     if isinstance(value, float):
         if math.isnan(value):
             return "nan"
