@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from murmur.functions import posts as P
 from murmur.functions import text as T
 from murmur.functions import times as D
+from murmur.operators.language import LanguageModel
 from murmur.operators.sentiment import SentimentModel, sentiment_label, with_polarity, with_valence
 from murmur.operators.trends import TrackTerms, tag_topic
 
@@ -118,3 +119,50 @@ def compact_posts(posts: DataFrame, zone: str = "UTC") -> DataFrame:
         D.local_time_text("created_at", zone).alias("date"),
         P.full_text("extended_tweet.full_text", "text").alias("text"),
     )
+
+
+FLAT_COLUMNS = [
+    "id",
+    "author",
+    "author_followers",
+    "author_statues",
+    "author_verified",
+    "author_account_age",
+    "created_at",
+    "@timestamp",
+    "message",
+    "cleaned_text",
+    "sentiment_function",
+    "polarity",
+    "lang",
+    "source",
+]
+
+
+def flat_posts(posts: DataFrame, ctx: EnrichContext, languages: LanguageModel) -> DataFrame:
+    """The flat per-post document of the record-at-a-time consumer (``FLAT_COLUMNS``):
+    author fields, account age, the creation time as received and as an instant, the raw
+    and cleaned message, polarity and its label, device, and the detected language.
+
+    Everything but the language is a projection; detection adds one shuffle of one small
+    row per post, carrying the flat columns through it instead of joining back.
+    """
+    scored = with_polarity(posts.select("id", "created_at", "text", "source", "user"), "text", ctx.sentiment)
+    flat = scored.select(
+        "id",
+        F.col("user.screen_name").alias("author"),
+        F.col("user.followers_count").alias("author_followers"),
+        F.col("user.statuses_count").alias("author_statues"),
+        F.col("user.verified").alias("author_verified"),
+        D.age_days(D.event_time("user.created_at"), ctx.as_of).alias("author_account_age"),
+        "created_at",
+        D.event_time("created_at").alias("@timestamp"),
+        F.col("text").alias("message"),
+        T.clean_text("text", ctx.stop_words).alias("cleaned_text"),
+        sentiment_label("polarity").alias("sentiment_function"),
+        "polarity",
+        P.device_class("source").alias("source"),
+    )
+    keep = [f"`{c}`" if c.startswith("@") else c for c in flat.columns]
+    detected = languages.detect(flat, "message", keep, "lang")
+    return detected.select(*[F.col(f"`{c}`") for c in FLAT_COLUMNS])

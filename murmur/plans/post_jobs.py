@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from murmur.functions import posts as P
 from murmur.operators import enrich as E
+from murmur.operators.language import LanguageModel, training_split
 from murmur.operators.scorer import apply_scorer as run_scorer
 from murmur.operators.scorer import TEXT_STATS_SCHEMA, text_stats_scorer
 from murmur.plans import context
@@ -68,6 +69,14 @@ def enrich_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return E.enrich_posts(tables.posts(spark, tables_dir), ctx)
 
 
+def flat_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The flat per-post document with detected language (model fitted on the labelled
+    samples with ``sample_id % 5 <> 0``)."""
+    ctx = context.enrich_context(spark, tables_dir)
+    train, _ = training_split(tables.lang_samples(spark, tables_dir))
+    return E.flat_posts(tables.posts(spark, tables_dir), ctx, LanguageModel.fit(train))
+
+
 def json_encode(spark: SparkSession, tables_dir: str) -> DataFrame:
     enriched = enrich_posts(spark, tables_dir)
     return enriched.select("id", E.json_documents(enriched).alias("json"))
