@@ -27,8 +27,10 @@ from pyspark.sql import functions as F
 from murmur.operators.models import collect_bounded
 
 UNKNOWN = "unknown"
-# Gram tables at most this many rows are broadcast to the scoring join.
-BROADCAST_GRAMS = 2_000_000
+# Gram tables at most this many rows are broadcast to the scoring join. A row is a gram of
+# at most three characters and one double per language: about 100 bytes for six
+# languages, so the bound keeps the broadcast near 25 MB.
+BROADCAST_GRAMS = 250_000
 # Largest number of language labels a model may hold (they become columns).
 MAX_LANGUAGES = 500
 

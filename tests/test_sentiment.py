@@ -105,7 +105,7 @@ def _posts(spark, folder):
 
 
 @pytest.mark.parametrize("which", ["tables_dir", "odd_tables"])
-def test_polarity_matches_reference_rules(spark, model, request, which):
+def test_polarity_matches_plain_python_rules(spark, model, request, which):
     folder = request.getfixturevalue(which)
     rows = with_polarity(_posts(spark, folder), "text", model).collect()
     assert rows
@@ -118,7 +118,7 @@ def test_polarity_matches_reference_rules(spark, model, request, which):
 
 
 @pytest.mark.parametrize("which", ["tables_dir", "odd_tables"])
-def test_valence_matches_reference_rules(spark, model, request, which):
+def test_valence_matches_plain_python_rules(spark, model, request, which):
     folder = request.getfixturevalue(which)
     rows = with_valence(_posts(spark, folder), "text", model, "s").collect()
     bad = []
