@@ -42,7 +42,6 @@ NON_LETTER_PATTERN = r"[^a-z_]"
 # A token (at a token boundary) followed by one or more copies of itself, in text whose
 # tokens are joined by single spaces; replaced by the token once.
 REPEAT_PATTERN = r"(?<![^ ])([^ ]+)(?: \1(?![^ ]))++"
-EDGE_PUNCT_PATTERN = r"^\p{Punct}+|\p{Punct}+$"
 
 
 def _col(c: Column | str) -> Column:
@@ -185,11 +184,16 @@ def clean_text_stepwise(c: Column | str, stop_words: Iterable[str]) -> Column:
     return drop_stopwords(out, stop_words)
 
 
+def strip_edge_punctuation(t: Column) -> Column:
+    """The token without leading and trailing ASCII punctuation (a character-set trim)."""
+    return F.trim(t, F.lit(ASCII_PUNCTUATION))
+
+
 def normalized_tokens(c: Column | str) -> Column:
     """Tokens for lexicon lookups: white-space split, edge ASCII punctuation stripped,
     lower-cased, empty tokens dropped."""
     return F.filter(
-        F.transform(tokenize(c), lambda t: F.lower(F.regexp_replace(t, EDGE_PUNCT_PATTERN, ""))),
+        F.transform(tokenize(c), lambda t: F.lower(strip_edge_punctuation(t))),
         lambda t: t != "",
     )
 
@@ -197,6 +201,6 @@ def normalized_tokens(c: Column | str) -> Column:
 def stripped_tokens(c: Column | str) -> Column:
     """Like ``normalized_tokens`` but keeping case (needed to spot all-capital words)."""
     return F.filter(
-        F.transform(tokenize(c), lambda t: F.regexp_replace(t, EDGE_PUNCT_PATTERN, "")),
+        F.transform(tokenize(c), strip_edge_punctuation),
         lambda t: t != "",
     )

@@ -79,8 +79,8 @@ def enrich_posts(posts: DataFrame, ctx: EnrichContext) -> DataFrame:
         "user",
         "extended_tweet",
     )
-    base = with_valence(base, "text", ctx.sentiment, "sentiment")
-    base = with_polarity(base, "text", ctx.sentiment, "polarity")
+    base = with_valence(base, "text", ctx.sentiment, "sentiment", keep_tokens="__tokens")
+    base = with_polarity(base, "text", ctx.sentiment, "polarity", tokens="__tokens")
     ts = D.event_time("created_at")
     return base.select(
         "id",

@@ -131,11 +131,14 @@ def sentiment_label(polarity: Column | str) -> Column:
     )
 
 
-def with_polarity(df: DataFrame, text: str, model: SentimentModel, out: str = "polarity") -> DataFrame:
+def with_polarity(
+    df: DataFrame, text: str, model: SentimentModel, out: str = "polarity", tokens: str | None = None
+) -> DataFrame:
     """Add column ``out``: polarity of ``text`` in [-1, 1]; 0.0 when no word is listed,
-    NULL for NULL text."""
+    NULL for NULL text. ``tokens`` names a column already holding the lookup tokens of
+    ``text`` (as ``with_valence(keep_tokens=...)`` leaves it), to tokenize only once."""
     tk, prev = "__pol_tokens", "__pol_prev"
-    staged = df.withColumn(tk, normalized_tokens(text))
+    staged = df.withColumn(tk, F.col(tokens) if tokens else normalized_tokens(text))
     staged = staged.withColumn(prev, _shifted(F.col(tk), 1))
 
     factor = (
@@ -179,10 +182,13 @@ def _all_caps(t: Column) -> Column:
     return (F.upper(t) == t) & (F.lower(t) != t)
 
 
-def with_valence(df: DataFrame, text: str, model: SentimentModel, out: str = "sentiment") -> DataFrame:
+def with_valence(
+    df: DataFrame, text: str, model: SentimentModel, out: str = "sentiment", keep_tokens: str | None = None
+) -> DataFrame:
     """Add struct column ``out`` = (pos, neu, neg, compound) for ``text``.
 
-    Zeros when the text has no tokens; NULL for NULL text.
+    Zeros when the text has no tokens; NULL for NULL text. With ``keep_tokens`` the
+    lower-cased lookup tokens stay in a column of that name for ``with_polarity``.
     """
     st, tk = "__val_case", "__val_tokens"
     caps, cap_diff, idx, but = "__val_caps", "__val_capdiff", "__val_idx", "__val_but"
@@ -266,4 +272,8 @@ def with_valence(df: DataFrame, text: str, model: SentimentModel, out: str = "se
         )
     )
     helpers = [st, tk, caps, cap_diff, idx, but, p1, p2, p3, vs, tot]
-    return scored.withColumn(out, result).drop(*helpers)
+    scored = scored.withColumn(out, result)
+    if keep_tokens:
+        scored = scored.withColumnRenamed(tk, keep_tokens)
+        helpers.remove(tk)
+    return scored.drop(*helpers)

@@ -18,7 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from murmur.functions.text import tokenize
+from murmur.functions.text import strip_edge_punctuation, tokenize
 
 DEFAULT_TOP_N = 3
 WORLDWIDE_WOEID = 1
@@ -157,10 +157,6 @@ def tag_topic(text: Column | str, terms: TrackTerms) -> Column:
     return out
 
 
-# Token and term-word normalisation for tracking.
-_EDGE_PUNCT = r"^\p{Punct}+|\p{Punct}+$"
-
-
 def _term_words(term: str) -> list[str]:
     words = []
     for w in term.split():
@@ -174,7 +170,7 @@ def track_tokens(text: Column | str) -> Column:
     """Distinct tracking tokens of a text: white-space split, edge ASCII punctuation
     (including a leading ``#`` or ``@``) removed, lower-cased."""
     return F.array_distinct(
-        F.transform(tokenize(text), lambda t: F.lower(F.regexp_replace(t, _EDGE_PUNCT, "")))
+        F.transform(tokenize(text), lambda t: F.lower(strip_edge_punctuation(t)))
     )
 
 

@@ -9,8 +9,8 @@ from murmur.functions import posts as P
 from murmur.functions import times as D
 from murmur.operators import trends as TR
 from murmur.plans import context
-from murmur.session import run_folder, use_utc
-from murmur.sinks.index import append_counted
+from murmur.session import checkpoint_root, run_folder, use_utc
+from murmur.sinks.index import append_counted, create_index
 from murmur.sources import tables
 from murmur.sources.messages import keyword_topic
 
@@ -23,11 +23,11 @@ def top_topics(spark: SparkSession, tables_dir: str, n: int = TR.DEFAULT_TOP_N)
 
 
 def build_track_list(spark: SparkSession, tables_dir: str, n: int = TR.DEFAULT_TOP_N) -> DataFrame:
-    """Track list per snapshot; also writes the snapshots back with NULL volumes set to 0
-    (a fresh copy per run, replacing the previous one for readers of that folder)."""
+    """Track list per snapshot; also writes the snapshots back with NULL volumes set to 0,
+    as a new copy in this run's folder (earlier copies are left to their owners)."""
     use_utc(spark)
     snapshots = tables.trend_snapshots(spark, tables_dir)
-    TR.with_filled_volumes(snapshots).write.mode("overwrite").parquet(run_folder(spark, "filled_snapshots"))
+    TR.with_filled_volumes(snapshots).write.parquet(run_folder(spark, "filled_snapshots"))
     return TR.build_track_list(snapshots, context.keyword(spark, tables_dir), n)
 
 
@@ -61,24 +61,34 @@ def untagged_tracked_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tracked.where(TR.tag_topic("text", terms).isNull()).select("id", "terms", "text")
 
 
-def publish_tracked_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def publish_tracked_posts(spark: SparkSession, tables_dir: str, topics_root: str | None = None) -> DataFrame:
     """Publish tracked posts as JSON messages on the keyword's topic.
 
-    The messages are appended to the topic folder (a Kafka topic in production) and the
-    number published is appended to a running counter table.
+    The messages are appended to the topic's folder under ``topics_root`` (default: the
+    ``topics`` folder below the shared checkpoint folder; a Kafka topic in production),
+    and each publish appends its message count to the topic's counter table, so the
+    running total is the sum of that table (see ``published_total``).
     """
     use_utc(spark)
     tracked, terms = _tracked(spark, tables_dir)
     posts_cols = ["id", "created_at", "text", "source", "truncated", "lang", "user", "extended_tweet"]
     messages = tracked.select("id", F.to_json(F.struct(*posts_cols)).alias("value"))
-    root = run_folder(spark, "publish")
+    root = topics_root or f"{checkpoint_root(spark)}/murmur/topics"
     topic = keyword_topic(terms.keyword)
-    published = append_counted(messages.select("value"), f"{root}/topics/{topic}", fmt="text")
-    counter = spark.createDataFrame([(topic, published)], "topic string, messages bigint")
-    counter.write.mode("append").parquet(f"{root}/published_counts")
+    published = append_counted(messages.select("value"), f"{root}/{topic}", fmt="text")
+    counter = spark.createDataFrame(
+        [(topic, published)], "topic string, messages bigint"
+    ).withColumn("published_at", F.current_timestamp())
+    counter.write.mode("append").parquet(f"{root}/_published_counts")
     return messages
 
 
+def published_total(spark: SparkSession, topics_root: str, topic: str) -> int:
+    """Running total of messages published on ``topic``."""
+    counts = spark.read.parquet(f"{topics_root}/_published_counts").where(F.col("topic") == topic)
+    return int(counts.agg(F.coalesce(F.sum("messages"), F.lit(0))).first()[0])
+
+
 def trend_top_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
     snaps = TR.distinct_snapshots(tables.trend_snapshots(spark, tables_dir))
@@ -111,6 +121,7 @@ def trends_to_index(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("t.query").alias("query"), F.col("t.tweet_volume").alias("tweet_volume"),
     )
     index = f"{run_folder(spark, 'trends_index')}/tweet_trends_index"
+    create_index(spark, index, rows)
     append_counted(rows, index)
     return spark.read.parquet(index)
 

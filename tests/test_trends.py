@@ -93,3 +93,15 @@ def test_filled_volumes(spark):
     snaps = _snapshots(spark, [(1, 1, 1, [("a", None), ("b", 3)])])
     vols = TR.with_filled_volumes(snaps).select(F.col("trends.tweet_volume").alias("v")).first().v
     assert vols == [0, 3]
+
+
+def test_publish_keeps_a_running_count(spark, small_tables):
+    from murmur.plans import trend_jobs
+    from murmur.session import run_folder
+
+    root = run_folder(spark, "t_topics")
+    first = trend_jobs.publish_tracked_posts(spark, small_tables, root).count()
+    trend_jobs.publish_tracked_posts(spark, small_tables, root)
+    assert first > 0
+    assert trend_jobs.published_total(spark, root, "feed_stream_Lumora") == 2 * first
+    assert spark.read.text(f"{root}/feed_stream_Lumora").count() == 2 * first
