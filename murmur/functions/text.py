@@ -96,14 +96,14 @@ def strip_punctuation(c: Column | str) -> Column:
     return F.translate(_col(c), ASCII_PUNCTUATION, "")
 
 
-def _collapse_joined(joined: Column) -> Column:
+def collapse_joined(joined: Column) -> Column:
     """Collapse runs of equal adjacent tokens in single-space-joined text."""
     return F.regexp_replace(joined, REPEAT_PATTERN, "$1")
 
 
 def collapse_repeats(c: Column | str) -> Column:
     """Keep one token of each run of adjacent equal tokens (case-sensitive)."""
-    return _collapse_joined(_join(tokenize(c)))
+    return collapse_joined(_join(tokenize(c)))
 
 
 def collapse_spaces(c: Column | str) -> Column:
@@ -166,7 +166,7 @@ def clean_text(c: Column | str, stop_words: Iterable[str]) -> Column:
         F.transform(tokens, lambda t: F.translate(t, ASCII_PUNCTUATION + RIGHT_SINGLE_QUOTE, "")),
         lambda t: t != "",
     )
-    collapsed = F.split(_collapse_joined(_join(tokens)), " ")
+    collapsed = F.split(collapse_joined(_join(tokens)), " ")
     return _join(F.filter(collapsed, _not_listed(stop_words)))
 
 

@@ -20,17 +20,22 @@ def stop_word_list(stop_words: DataFrame, limit: int = MAX_LITERAL_ROWS) -> list
     return sorted(r.word for r in rows)
 
 
-def with_clean_text(df: DataFrame, text: str, stop_words: DataFrame, out: str = "cleaned_text") -> DataFrame:
-    """Add ``out`` = the cleaned ``text`` (see ``functions.text.clean_text``)."""
-    if fits_literal(stop_words.select("word").distinct()):
-        return df.withColumn(out, T.clean_text(text, stop_word_list(stop_words)))
+def with_clean_text(
+    df: DataFrame, text: str, stop_words: DataFrame, out: str = "cleaned_text", limit: int = MAX_LITERAL_ROWS
+) -> DataFrame:
+    """Add ``out`` = the cleaned ``text`` (see ``functions.text.clean_text``). Stop lists
+    of at most ``limit`` words are embedded; longer ones are applied with a join."""
+    if fits_literal(stop_words.select("word").distinct(), limit):
+        return df.withColumn(out, T.clean_text(text, stop_word_list(stop_words, limit)))
     return _clean_with_join(df, text, stop_words, out)
 
 
-def with_dropped_stopwords(df: DataFrame, text: str, stop_words: DataFrame, out: str = "out") -> DataFrame:
+def with_dropped_stopwords(
+    df: DataFrame, text: str, stop_words: DataFrame, out: str = "out", limit: int = MAX_LITERAL_ROWS
+) -> DataFrame:
     """Add ``out`` = ``text`` without stop words (case-sensitive, all languages)."""
-    if fits_literal(stop_words.select("word").distinct()):
-        return df.withColumn(out, T.drop_stopwords(text, stop_word_list(stop_words)))
+    if fits_literal(stop_words.select("word").distinct(), limit):
+        return df.withColumn(out, T.drop_stopwords(text, stop_word_list(stop_words, limit)))
     staged = df.withColumn("__sw_tokens", T.tokenize(text))
     return _drop_tokens_by_join(staged, "__sw_tokens", stop_words, out)
 
@@ -42,11 +47,8 @@ def _clean_with_join(df: DataFrame, text: str, stop_words: DataFrame, out: str)
         F.transform(tokens, lambda t: F.translate(t, T.ASCII_PUNCTUATION + T.RIGHT_SINGLE_QUOTE, "")),
         lambda t: t != "",
     )
-    staged = df.withColumn("__sw_tokens", tokens)
-    staged = staged.withColumn(
-        "__sw_tokens",
-        F.filter(F.col("__sw_tokens"), lambda t, i: (i == 0) | (t != F.get(F.col("__sw_tokens"), i - 1))),
-    )
+    collapsed = F.split(T.collapse_joined(F.array_join(tokens, " ")), " ")
+    staged = df.withColumn("__sw_tokens", collapsed)
     return _drop_tokens_by_join(staged, "__sw_tokens", stop_words, out)
 
 

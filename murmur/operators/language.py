@@ -105,9 +105,13 @@ class LanguageModel:
         )
         return cls(languages, constants, costs, weights, vocabulary)
 
-    def detect(self, df: DataFrame, text: str, keep: list[str], out: str = "lang") -> DataFrame:
+    def detect(
+        self, df: DataFrame, text: str, keep: list[str], out: str = "lang", broadcast_limit: int = BROADCAST_GRAMS
+    ) -> DataFrame:
         """Most probable label of ``text`` for every row of ``df``; returns ``keep`` columns
-        and ``out``. Every input row gives one output row, duplicates included."""
+        and ``out``. Every input row gives one output row, duplicates included. The gram
+        table is broadcast when it has at most ``broadcast_limit`` rows; otherwise it is a
+        shuffle join, where adaptive execution splits the partitions of very common grams."""
         rk, grams, count = "__lang_row", "__lang_grams", "__lang_count"
         rows = df.select(
             *keep,
@@ -116,7 +120,7 @@ class LanguageModel:
         ).withColumn(count, F.when(F.col(grams).isNull(), F.lit(0)).otherwise(F.size(grams)))
         exploded = rows.select(rk, count, *keep, F.explode_outer(grams).alias("gram"))
         weights = self.weights
-        if self.vocabulary <= BROADCAST_GRAMS:
+        if self.vocabulary <= broadcast_limit:
             weights = F.broadcast(weights)
         joined = exploded.join(weights, "gram", "left")
         n = len(self.languages)

@@ -97,3 +97,21 @@ def test_clean_text_matches_stepwise_chain_on_posts(spark, tables_dir, odd_table
             ~F.equal_null(T.clean_text("text", words), T.clean_text_stepwise("text", words))
         )
         assert diff.count() == 0
+
+
+def test_join_path_for_long_stop_lists_matches_literal_path(spark, tables_dir, odd_tables):
+    """Stop lists too long to embed are applied with a join; results are the same."""
+    from murmur.operators.cleaning import with_clean_text, with_dropped_stopwords
+    from murmur.sources import tables
+
+    for folder in (tables_dir, odd_tables):
+        words = tables.stop_words(spark, folder)
+        posts = tables.posts(spark, folder).select("id", "text").withColumn("k", F.monotonically_increasing_id())
+        posts = posts.cache()
+        for fn in (with_clean_text, with_dropped_stopwords):
+            literal = fn(posts, "text", words, "a")
+            joined = fn(posts, "text", words, "b", limit=1)
+            both = literal.join(joined.select("k", "b"), "k")
+            assert both.count() == posts.count()
+            assert both.where(~F.equal_null("a", "b")).count() == 0
+        posts.unpersist()
