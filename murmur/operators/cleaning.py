@@ -53,19 +53,23 @@ def _clean_with_join(df: DataFrame, text: str, stop_words: DataFrame, out: str)
 
 
 def _drop_tokens_by_join(staged: DataFrame, tokens: str, stop_words: DataFrame, out: str) -> DataFrame:
-    """Remove listed tokens with an anti join on the exploded tokens and regroup them in
-    order per row. Used only when the stop list is too large to embed."""
-    rk = "__sw_row"
-    keyed = staged.withColumn(rk, F.monotonically_increasing_id())
-    words = stop_words.select(F.col("word").alias("__sw_word")).distinct()
-    exploded = keyed.select(rk, F.posexplode(tokens).alias("__sw_pos", "__sw_tok"))
+    """Remove listed tokens with an anti join on exploded tokens and rejoin them in order.
+
+    Used only when the stop list is too large to embed. The result depends only on the
+    token array, so each distinct array is processed once and joined back on the array
+    itself: a deterministic key, and repeated texts cost nothing extra.
+    """
+    key = "__sw_key"
+    words = stop_words.select(F.col("word").alias("__sw_word")).where(F.col("__sw_word").isNotNull()).distinct()
+    arrays = staged.select(F.col(tokens).alias(key)).where(F.col(key).isNotNull()).distinct()
+    exploded = arrays.select(key, F.posexplode(key).alias("__sw_pos", "__sw_tok"))
     kept = exploded.join(words, F.col("__sw_tok") == F.col("__sw_word"), "left_anti")
-    regrouped = kept.groupBy(rk).agg(
+    regrouped = kept.groupBy(key).agg(
         F.array_join(
             F.transform(F.array_sort(F.collect_list(F.struct("__sw_pos", "__sw_tok"))), lambda s: s["__sw_tok"]),
             " ",
         ).alias("__sw_out")
     )
-    joined = keyed.join(regrouped, rk, "left")
+    joined = staged.join(regrouped, F.col(tokens) == regrouped[key], "left")
     value = F.when(F.col(tokens).isNull(), F.lit(None)).otherwise(F.coalesce(F.col("__sw_out"), F.lit("")))
-    return joined.withColumn(out, value).drop(rk, tokens, "__sw_out")
+    return joined.withColumn(out, value).drop(key, tokens, "__sw_out")

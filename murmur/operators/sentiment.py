@@ -17,9 +17,10 @@ All arithmetic on lexicon values is done in decimals so that sums are exact (a p
 of exactly zero is ``neutral`` however the terms are ordered); only ``compound`` goes
 through a square root.
 
-The model tables are small, so they are embedded as literals (see ``models``) and the
+Model tables under the literal bound are embedded as literals (see ``models``) and the
 scores are one projection over the posts: no shuffle, no Python worker. Tokens are
-materialised in their own projection first and then read by the lambdas.
+materialised in their own projection first and then read by the lambdas. Larger tables
+are scored with joins instead (``sentiment_join``).
 """
 
 from __future__ import annotations
@@ -30,7 +31,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from murmur.functions.text import normalized_tokens, stripped_tokens
-from murmur.operators.models import MAX_LITERAL_ROWS, collect_bounded
+from murmur.operators.models import MAX_LITERAL_ROWS, collect_bounded, fits_literal
 
 # Rule constants of the valence scheme.
 CAPS_INCREMENT = "0.733"
@@ -50,18 +51,22 @@ LEX = "decimal(6,3)"
 
 @dataclass(frozen=True)
 class SentimentModel:
-    """Lexicon and modifiers, as plain Python values collected under a size check."""
+    """Lexicon and modifiers, as plain Python values collected under a size check, or,
+    when either table is over the bound, the tables themselves (scored with joins)."""
 
     valence: dict[str, object]
     polarity: dict[str, object]
     boost: dict[str, object]
     intensity: dict[str, object]
     negators: frozenset[str]
+    tables: tuple[DataFrame, DataFrame] | None = None
 
     @classmethod
     def from_tables(
         cls, lexicon: DataFrame, modifiers: DataFrame, limit: int = MAX_LITERAL_ROWS
     ) -> "SentimentModel":
+        if not (fits_literal(lexicon, limit) and fits_literal(modifiers, limit)):
+            return cls({}, {}, {}, {}, frozenset(), tables=(lexicon, modifiers))
         lex = collect_bounded(lexicon.select("word", "valence", "polarity"), "lexicon", limit)
         mods = collect_bounded(
             modifiers.select("word", "negates", "boost", "intensity"), "modifiers", limit
@@ -137,6 +142,10 @@ def with_polarity(
     """Add column ``out``: polarity of ``text`` in [-1, 1]; 0.0 when no word is listed,
     NULL for NULL text. ``tokens`` names a column already holding the lookup tokens of
     ``text`` (as ``with_valence(keep_tokens=...)`` leaves it), to tokenize only once."""
+    if model.tables is not None:
+        from murmur.operators.sentiment_join import score_with_joins
+
+        return score_with_joins(df, text, *model.tables, polarity_out=out, valence_out=None)
     tk, prev = "__pol_tokens", "__pol_prev"
     staged = df.withColumn(tk, F.col(tokens) if tokens else normalized_tokens(text))
     staged = staged.withColumn(prev, _shifted(F.col(tk), 1))
@@ -190,6 +199,11 @@ def with_valence(
     Zeros when the text has no tokens; NULL for NULL text. With ``keep_tokens`` the
     lower-cased lookup tokens stay in a column of that name for ``with_polarity``.
     """
+    if model.tables is not None:
+        from murmur.operators.sentiment_join import score_with_joins
+
+        scored = score_with_joins(df, text, *model.tables, polarity_out=None, valence_out=out)
+        return scored.withColumn(keep_tokens, normalized_tokens(text)) if keep_tokens else scored
     st, tk = "__val_case", "__val_tokens"
     caps, cap_diff, idx, but = "__val_caps", "__val_capdiff", "__val_idx", "__val_but"
     p1, p2, p3 = "__val_p1", "__val_p2", "__val_p3"

@@ -158,3 +158,22 @@ def test_polarity_examples(spark, model):
     df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "id int, text string")
     got = [r.polarity for r in with_polarity(df, "text", model).orderBy("id").collect()]
     assert got == [pytest.approx(polarity(t, model)) if t is not None else None for t in texts]
+
+
+@pytest.mark.parametrize("which", ["tables_dir", "odd_tables"])
+def test_join_scoring_matches_literal_scoring(spark, request, which):
+    """Lexicons over the literal bound are scored with joins, with identical results."""
+    from pyspark.sql import functions as F
+
+    folder = request.getfixturevalue(which)
+    lex, mods = tables.lexicon(spark, folder), tables.modifiers(spark, folder)
+    literal = SentimentModel.from_tables(lex, mods)
+    joined = SentimentModel.from_tables(lex, mods, limit=1)
+    assert literal.tables is None and joined.tables is not None
+    posts = _posts(spark, folder).withColumn("k", F.monotonically_increasing_id()).cache()
+    a = with_valence(with_polarity(posts, "text", literal, "pa"), "text", literal, "va")
+    b = with_valence(with_polarity(posts, "text", joined, "pb"), "text", joined, "vb")
+    both = a.join(b.select("k", "pb", "vb"), "k")
+    assert both.count() == posts.count()
+    assert both.where(~F.equal_null("pa", "pb") | ~F.equal_null("va", "vb")).count() == 0
+    posts.unpersist()
