@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from murmur.functions import text as T
-from murmur.operators.models import MAX_LITERAL_ROWS, collect_bounded, fits_literal
+from murmur.operators.models import MAX_LITERAL_ROWS, collect_bounded, collect_if_small
 
 
 def stop_word_list(stop_words: DataFrame, limit: int = MAX_LITERAL_ROWS) -> list[str]:
@@ -20,13 +20,19 @@ def stop_word_list(stop_words: DataFrame, limit: int = MAX_LITERAL_ROWS) -> list
     return sorted(r.word for r in rows)
 
 
+def _small_stop_list(stop_words: DataFrame, limit: int) -> list[str] | None:
+    rows = collect_if_small(stop_words.select("word").where(F.col("word").isNotNull()).distinct(), limit)
+    return None if rows is None else sorted(r.word for r in rows)
+
+
 def with_clean_text(
     df: DataFrame, text: str, stop_words: DataFrame, out: str = "cleaned_text", limit: int = MAX_LITERAL_ROWS
 ) -> DataFrame:
     """Add ``out`` = the cleaned ``text`` (see ``functions.text.clean_text``). Stop lists
     of at most ``limit`` words are embedded; longer ones are applied with a join."""
-    if fits_literal(stop_words.select("word").distinct(), limit):
-        return df.withColumn(out, T.clean_text(text, stop_word_list(stop_words, limit)))
+    words = _small_stop_list(stop_words, limit)
+    if words is not None:
+        return df.withColumn(out, T.clean_text(text, words))
     return _clean_with_join(df, text, stop_words, out)
 
 
@@ -34,8 +40,9 @@ def with_dropped_stopwords(
     df: DataFrame, text: str, stop_words: DataFrame, out: str = "out", limit: int = MAX_LITERAL_ROWS
 ) -> DataFrame:
     """Add ``out`` = ``text`` without stop words (case-sensitive, all languages)."""
-    if fits_literal(stop_words.select("word").distinct(), limit):
-        return df.withColumn(out, T.drop_stopwords(text, stop_word_list(stop_words, limit)))
+    words = _small_stop_list(stop_words, limit)
+    if words is not None:
+        return df.withColumn(out, T.drop_stopwords(text, words))
     staged = df.withColumn("__sw_tokens", T.tokenize(text))
     return _drop_tokens_by_join(staged, "__sw_tokens", stop_words, out)
 

@@ -31,3 +31,10 @@ def collect_bounded(df: DataFrame, what: str, limit: int = MAX_LITERAL_ROWS) ->
     if len(rows) > limit:
         raise ModelTooLarge(f"{what} has more than {limit} rows; use the join-based path")
     return rows
+
+
+def collect_if_small(df: DataFrame, limit: int = MAX_LITERAL_ROWS) -> list | None:
+    """The rows of ``df`` when it has at most ``limit`` of them, else ``None``; one job
+    that reads at most ``limit + 1`` rows."""
+    rows = df.limit(limit + 1).collect()
+    return rows if len(rows) <= limit else None

@@ -31,7 +31,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from murmur.functions.text import normalized_tokens, stripped_tokens
-from murmur.operators.models import MAX_LITERAL_ROWS, collect_bounded, fits_literal
+from murmur.operators.models import MAX_LITERAL_ROWS, collect_if_small
 
 # Rule constants of the valence scheme.
 CAPS_INCREMENT = "0.733"
@@ -65,12 +65,10 @@ class SentimentModel:
     def from_tables(
         cls, lexicon: DataFrame, modifiers: DataFrame, limit: int = MAX_LITERAL_ROWS
     ) -> "SentimentModel":
-        if not (fits_literal(lexicon, limit) and fits_literal(modifiers, limit)):
+        lex = collect_if_small(lexicon.select("word", "valence", "polarity"), limit)
+        mods = collect_if_small(modifiers.select("word", "negates", "boost", "intensity"), limit) if lex else None
+        if lex is None or mods is None:
             return cls({}, {}, {}, {}, frozenset(), tables=(lexicon, modifiers))
-        lex = collect_bounded(lexicon.select("word", "valence", "polarity"), "lexicon", limit)
-        mods = collect_bounded(
-            modifiers.select("word", "negates", "boost", "intensity"), "modifiers", limit
-        )
         return cls(
             valence={r.word: r.valence for r in lex if r.word is not None and r.valence is not None},
             polarity={r.word: r.polarity for r in lex if r.word is not None and r.polarity is not None},

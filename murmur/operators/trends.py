@@ -134,8 +134,9 @@ def current_terms(snapshots: DataFrame, keyword: str, n: int = DEFAULT_TOP_N) ->
     At most ``n`` names reach the driver: the ranking runs on the executors and only the
     sliced list is collected.
     """
-    rows = top_topics(default_snapshot(snapshots), n).orderBy("rank").select("name").collect()
-    return TrackTerms(tuple(r.name for r in rows), keyword)
+    row = default_snapshot(snapshots).select(ranked_trends(F.col("trends"), n).alias("top")).collect()
+    names = tuple(t["name"] for t in row[0].top) if row and row[0].top is not None else ()
+    return TrackTerms(names, keyword)
 
 
 def track_terms(keywords: DataFrame, trends: tuple[str, ...]) -> DataFrame:

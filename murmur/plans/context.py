@@ -26,8 +26,9 @@ def keyword(spark: SparkSession, tables_dir: str, keyword_id: int = DEFAULT_KEYW
     return read_keyword(tables.track_keywords(spark, tables_dir), keyword_id)
 
 
-def terms(spark: SparkSession, tables_dir: str, n: int = DEFAULT_TOP_N) -> TrackTerms:
-    return current_terms(tables.trend_snapshots(spark, tables_dir), keyword(spark, tables_dir), n)
+def terms(spark: SparkSession, tables_dir: str, n: int = DEFAULT_TOP_N, keyword_text: str | None = None) -> TrackTerms:
+    kw = keyword_text if keyword_text is not None else keyword(spark, tables_dir)
+    return current_terms(tables.trend_snapshots(spark, tables_dir), kw, n)
 
 
 def sentiment_model(spark: SparkSession, tables_dir: str) -> SentimentModel:
