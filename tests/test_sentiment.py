@@ -177,3 +177,30 @@ def test_join_scoring_matches_literal_scoring(spark, request, which):
     assert both.count() == posts.count()
     assert both.where(~F.equal_null("pa", "pb") | ~F.equal_null("va", "vb")).count() == 0
     posts.unpersist()
+
+
+def test_scores_match_rules_on_random_texts(spark, model, tables_dir):
+    """Made-up texts dense in negators, boosters, capitals, 'but' and '!', scored by the
+    literal and the join paths."""
+    import random
+
+    rng = random.Random(11)
+    words = sorted(model.valence)[:60] + sorted(model.polarity)[:40]
+    mods = sorted(model.boost) + sorted(model.intensity) + sorted(model.negators)
+    extra = ["but", "BUT", "the", "zzz", "!", "!!!", "x!", "GOOD", "Good", "(nice)", "not,", "don’t"]
+    texts = []
+    for _ in range(500):
+        k = rng.randint(0, 12)
+        toks = [rng.choice(words + mods * 2 + extra) for _ in range(k)]
+        toks = [t.upper() if rng.random() < 0.15 else t for t in toks]
+        texts.append(" ".join(toks) + rng.choice(["", "!", "!!!!!!", " ."]))
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, text string")
+    joined = SentimentModel.from_tables(tables.lexicon(spark, tables_dir), tables.modifiers(spark, tables_dir), limit=1)
+    for scorer in (model, joined):
+        rows = with_valence(with_polarity(df, "text", scorer), "text", scorer, "s").orderBy("i").collect()
+        assert len(rows) == len(texts)
+        for r in rows:
+            assert r.polarity == pytest.approx(polarity(r.text, model), abs=1e-12), r.text
+            want = valence(r.text, model)
+            got = (r.s.pos, r.s.neu, r.s.neg, r.s.compound)
+            assert all(abs(a - b) <= 1e-9 for a, b in zip(got, want)), (r.text, got, want)

@@ -115,3 +115,29 @@ def test_join_path_for_long_stop_lists_matches_literal_path(spark, tables_dir, o
             assert both.count() == posts.count()
             assert both.where(~F.equal_null("a", "b")).count() == 0
         posts.unpersist()
+
+
+def _random_texts(n: int, seed: int) -> list[str]:
+    """Made-up texts dense in the characters the cleaning steps react to."""
+    import random
+
+    rng = random.Random(seed)
+    pieces = [
+        "go", "Go", "the", "The", "a", "cat", "cat", "RT", "@amy:", "amy@site.com", "bob@x", "www.x.org",
+        "https://t.co/x", "http://a.b", "ok.see", "site.nl", "x.com/y", "<b>", "</b>", "<a", "b>", "(aside)",
+        "(open", "close)", "24h", "top10", "٣x", "it’s", "#tag_1", "$5", "!!", "...", "é", "🚀", "❤️",
+        "&amp;", "555-010-0199", "(555)", "010-0199", "\t", "\n", "  ", " ", " ", "",
+    ]
+    out = []
+    for _ in range(n):
+        k = rng.randint(0, 14)
+        seps = [" ", " ", " ", "", "\t", "\n", "  "]
+        out.append("".join(rng.choice(pieces) + rng.choice(seps) for _ in range(k)))
+    return out
+
+
+def test_fused_cleaning_equals_stepwise_on_random_texts(spark):
+    texts = _random_texts(600, 7) + [None, ""]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, x string")
+    diff = df.where(~F.equal_null(T.clean_text("x", STOP), T.clean_text_stepwise("x", STOP)))
+    assert diff.count() == 0, diff.limit(3).collect()
