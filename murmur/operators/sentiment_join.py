@@ -111,43 +111,44 @@ def score_with_joins(
     )
     v = v.withColumn("pol", (F.col("lex_polarity").cast(DEC) * factor).cast(DEC))
 
+    S_, P_, N_, U_, PS, PN = "__sj_s", "__sj_p", "__sj_n", "__sj_u", "__sj_pol_sum", "__sj_pol_n"
     sums = v.groupBy(rk).agg(
-        F.sum("score").cast(DEC).alias("s"),
-        F.sum(F.when(F.col("score") > 0, F.col("score") + 1).otherwise(_d("0"))).cast(DEC).alias("p"),
-        F.sum(F.when(F.col("score") < 0, 1 - F.col("score")).otherwise(_d("0"))).cast(DEC).alias("n"),
-        F.sum(F.when(F.col("score") == 0, 1).otherwise(0)).alias("u"),
-        F.sum("pol").cast(DEC).alias("pol_sum"),
-        F.count("pol").alias("pol_n"),
+        F.sum("score").cast(DEC).alias(S_),
+        F.sum(F.when(F.col("score") > 0, F.col("score") + 1).otherwise(_d("0"))).cast(DEC).alias(P_),
+        F.sum(F.when(F.col("score") < 0, 1 - F.col("score")).otherwise(_d("0"))).cast(DEC).alias(N_),
+        F.sum(F.when(F.col("score") == 0, 1).otherwise(0)).alias(U_),
+        F.sum("pol").cast(DEC).alias(PS),
+        F.count("pol").alias(PN),
     )
     out = df.join(sums, F.col(text) == sums[rk], "left")
     t = F.col(text)
     if polarity_out:
-        mean = (F.col("pol_sum") / F.col("pol_n")).cast("double")
+        mean = (F.col(PS) / F.col(PN)).cast("double")
         value = (
             F.when(t.isNull(), F.lit(None).cast("double"))
-            .when(F.coalesce(F.col("pol_n"), F.lit(0)) == 0, F.lit(0.0))
+            .when(F.coalesce(F.col(PN), F.lit(0)) == 0, F.lit(0.0))
             .otherwise(F.greatest(F.lit(-1.0), F.least(F.lit(1.0), mean)))
         )
         out = out.withColumn(polarity_out, value)
     if valence_out:
         bangs = F.least(F.length(t) - F.length(F.replace(t, F.lit("!"), F.lit(""))), F.lit(S.EXCLAMATION_MAX))
-        s = _grow(F.col("s"), (_d(S.EXCLAMATION_INCREMENT) * bangs).cast(DEC))
+        s = _grow(F.col(S_), (_d(S.EXCLAMATION_INCREMENT) * bangs).cast(DEC))
         s_d = s.cast("double")
         compound = F.round(s_d / F.sqrt(s_d * s_d + F.lit(float(S.COMPOUND_ALPHA))), 4)
-        whole = (F.col("p") + F.col("n") + F.col("u").cast(DEC)).cast(DEC)
+        whole = (F.col(P_) + F.col(N_) + F.col(U_).cast(DEC)).cast(DEC)
 
         def share(part: Column) -> Column:
             return F.round((part / whole).cast("decimal(38,12)"), 3).cast("double")
 
-        empty = F.col("s").isNull()
+        empty = F.col(S_).isNull()
         zero = F.lit(0.0)
         result = F.when(t.isNull(), F.lit(None)).otherwise(
             F.struct(
-                F.when(empty, zero).otherwise(share(F.col("p"))).alias("pos"),
-                F.when(empty, zero).otherwise(share(F.col("u").cast(DEC))).alias("neu"),
-                F.when(empty, zero).otherwise(share(F.col("n"))).alias("neg"),
+                F.when(empty, zero).otherwise(share(F.col(P_))).alias("pos"),
+                F.when(empty, zero).otherwise(share(F.col(U_).cast(DEC))).alias("neu"),
+                F.when(empty, zero).otherwise(share(F.col(N_))).alias("neg"),
                 F.when(empty, zero).otherwise(compound).alias("compound"),
             )
         )
         out = out.withColumn(valence_out, result)
-    return out.drop(rk, "s", "p", "n", "u", "pol_sum", "pol_n")
+    return out.drop(rk, S_, P_, N_, U_, PS, PN)
