@@ -118,20 +118,21 @@ class LanguageModel:
             F.monotonically_increasing_id().alias(rk),
             text_grams(text).alias(grams),
         ).withColumn(count, F.when(F.col(grams).isNull(), F.lit(0)).otherwise(F.size(grams)))
-        exploded = rows.select(rk, count, *keep, F.explode_outer(grams).alias("gram"))
-        weights = self.weights
+        gram, weight = "__lang_gram", "__lang_w"
+        exploded = rows.select(rk, count, *keep, F.explode_outer(grams).alias(gram))
+        weights = self.weights.select(F.col("gram").alias(gram), F.col("w").alias(weight))
         if self.vocabulary <= broadcast_limit:
             weights = F.broadcast(weights)
-        joined = exploded.join(weights, "gram", "left")
+        joined = exploded.join(weights, gram, "left")
         n = len(self.languages)
         sums = joined.groupBy(rk, count, *keep).agg(
-            *[F.sum(F.col("w")[i]).alias(f"__s{i}") for i in range(n)]
+            *[F.sum(F.col(weight)[i]).alias(f"__lang_s{i}") for i in range(n)]
         )
         scores = F.array(
             *[
                 F.lit(self.constants[i])
                 - F.col(count) * F.lit(self.per_gram_cost[i])
-                + F.coalesce(F.col(f"__s{i}"), F.lit(0.0))
+                + F.coalesce(F.col(f"__lang_s{i}"), F.lit(0.0))
                 for i in range(n)
             ]
         )
