@@ -2,8 +2,9 @@
 
 A model table that is proven small is turned into literals inside the projection that
 uses it, so scoring a post is a pure map-side expression: no join, no shuffle, and the
-post rows never move. The proof is a row count taken before anything is collected; a
-table over its bound is refused here, and callers switch to a join-based path instead.
+post rows never move. The proof is the collection itself: at most ``limit + 1`` rows are
+read, and a table that yields more is not embedded; callers then switch to a join-based
+path.
 """
 
 from __future__ import annotations
@@ -20,11 +21,6 @@ class ModelTooLarge(ValueError):
     """Raised when a model table exceeds the bound for literal embedding."""
 
 
-def fits_literal(df: DataFrame, limit: int = MAX_LITERAL_ROWS) -> bool:
-    """Whether ``df`` has at most ``limit`` rows, counting at most ``limit + 1``."""
-    return df.limit(limit + 1).count() <= limit
-
-
 def collect_bounded(df: DataFrame, what: str, limit: int = MAX_LITERAL_ROWS) -> list:
     """Collect a small table after checking that it holds at most ``limit`` rows."""
     rows = df.limit(limit + 1).collect()
