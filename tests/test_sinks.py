@@ -73,3 +73,14 @@ def test_jsonl_drops_top_level_id_only(spark):
     back = read_jsonl_records(spark, path)
     assert "_id" not in back.columns
     assert sorted((r.a, r.n["_id"] if r.n else None) for r in back.collect()) == [(1, 2), (2, None)]
+
+
+def test_python_scorer_results(spark):
+    from murmur.operators.scorer import TEXT_STATS_SCHEMA, apply_scorer, text_stats_scorer
+
+    df = spark.createDataFrame([(1, "Hello big World!!"), (2, None), (3, "")], "id int, text string")
+    rows = {r.id: r.s for r in apply_scorer(df, "text", text_stats_scorer, TEXT_STATS_SCHEMA, "s").collect()}
+    assert (rows[1].words, rows[1].exclamations) == (3, 2)
+    assert rows[1].capitals_share == 2 / 13
+    assert rows[2].words is None and rows[2].capitals_share is None
+    assert rows[3].words == 0 and rows[3].capitals_share is None

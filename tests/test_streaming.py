@@ -112,3 +112,11 @@ def test_replayed_batch_overwrites_its_partition(spark):
     S.write_batch_partition(df, root, 3)
     S.write_batch_partition(df, root, 4)
     assert spark.read.parquet(root).count() == 2
+
+
+def test_text_scan_equals_batch_decode(spark, log_folder):
+    root = run_folder(spark, "t_scan")
+    S.land_text(_stream(spark, log_folder), f"{root}/out", f"{root}/cp")
+    streamed = spark.read.parquet(f"{root}/out")
+    batch = S.scan_text(_batch(spark, log_folder))
+    assert sorted(map(tuple, streamed.collect())) == sorted(map(tuple, batch.collect()))
