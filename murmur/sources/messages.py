@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from murmur.schemas import COMPACT_POST, MESSAGE, POST, POST_COLUMNS
 
@@ -80,6 +81,50 @@ def stream_kafka_topic(
     )
 
 
+def _parse_schema(schema: T.StructType) -> T.StructType:
+    """``schema`` with every string field read as a variant, so that its JSON type can be
+    checked (a number, boolean, object or array where text is expected must become NULL,
+    while reading it as a string would render it as text)."""
+    fields = []
+    for f in schema.fields:
+        if isinstance(f.dataType, T.StringType):
+            fields.append(T.StructField(f.name, T.VariantType()))
+        elif isinstance(f.dataType, T.StructType):
+            fields.append(T.StructField(f.name, _parse_schema(f.dataType)))
+        else:
+            fields.append(f)
+    return T.StructType(fields)
+
+
+def json_string(v: Column) -> Column:
+    """The text of a JSON string value; NULL for any other JSON type or JSON null."""
+    return F.when(F.schema_of_variant(v) == "STRING", F.variant_get(v, "$", "string"))
+
+
+def _typed(parsed: Column, schema: T.StructType) -> list[Column]:
+    """Columns of ``schema`` taken from a struct parsed with ``_parse_schema(schema)``."""
+    out = []
+    for f in schema.fields:
+        field = parsed[f.name]
+        if isinstance(f.dataType, T.StringType):
+            out.append(json_string(field).alias(f.name))
+        elif isinstance(f.dataType, T.StructType):
+            out.append(F.when(field.isNotNull(), F.struct(*_typed(field, f.dataType))).alias(f.name))
+        else:
+            out.append(field.alias(f.name))
+    return out
+
+
+POST_PARSE = _parse_schema(POST)
+COMPACT_PARSE = _parse_schema(COMPACT_POST)
+
+
+def parse_posts(text: Column) -> list[Column]:
+    """The post columns of a JSON object text: same-named fields, exact names; absent
+    fields, JSON nulls and values of the wrong JSON type are NULL."""
+    return _typed(F.from_json(text, POST_PARSE), POST)
+
+
 def value_text(value: Column | str = "value") -> Column:
     """Message bytes as text; invalid UTF-8 sequences become U+FFFD."""
     v = F.col(value) if isinstance(value, str) else value
@@ -107,7 +152,7 @@ def decode_posts(messages: DataFrame, keep: list[str] | None = None) -> DataFram
     keep = keep if keep is not None else ["topic_partition", "msg_offset"]
     bad = "__msg_bad"
     staged = messages.select(*keep, "value", malformed("value").alias(bad))
-    post = F.when(~F.col(bad), F.from_json(F.col("value").cast("string"), POST))
+    post = F.when(~F.col(bad), F.struct(*parse_posts(F.col("value").cast("string"))))
     missing = F.lit(False)
     parsed = staged.select(*keep, "value", bad, post.alias("__msg_post"))
     for field in REQUIRED_FIELDS:
@@ -146,7 +191,7 @@ def unwrap_compact(messages: DataFrame, keep: list[str] | None = None) -> DataFr
     inner = F.when(stripped.startswith('"'), F.get_json_object(raw, "$")).otherwise(raw)
     staged = messages.select(*keep, F.when(valid_text, inner).alias("__cp_inner"))
     obj = _is_object(F.col("__cp_inner"))
-    decoded = F.when(obj, F.from_json(F.col("__cp_inner"), COMPACT_POST))
+    decoded = F.when(obj, F.struct(*_typed(F.from_json(F.col("__cp_inner"), COMPACT_PARSE), COMPACT_POST)))
     return staged.select(
         *keep,
         decoded["user"].alias("user"),

@@ -79,9 +79,11 @@ def land_text(stream: DataFrame, out: str, checkpoint: str) -> None:
 def _screen_names(batch: DataFrame) -> DataFrame:
     names = F.from_json(
         F.when(~M.malformed("value"), F.col("value").cast("string")),
-        "user struct<screen_name:string>",
+        "user struct<screen_name:variant>",
+    )
+    return batch.select(M.json_string(names["user"]["screen_name"]).alias("screen_name")).where(
+        F.col("screen_name").isNotNull()
     )
-    return batch.select(names["user"]["screen_name"].alias("screen_name")).where(F.col("screen_name").isNotNull())
 
 
 def count_authors_per_batch(stream: DataFrame, out: str, checkpoint: str) -> None:

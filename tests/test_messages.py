@@ -62,3 +62,15 @@ def test_unwrap_compact(spark):
     assert (rows[1].user, rows[1].date, rows[1].text, rows[1].is_object) == ("bob", None, "plain", True)
     assert [r.is_object for r in rows[2:]] == [False, False]
     assert [r.user for r in rows[2:]] == [None, None]
+
+
+def test_wrong_json_types_are_null(spark):
+    # Made-up messages whose fields carry values of the wrong JSON type.
+    values = [
+        b'{"id": "7", "text": 5, "created_at": "x", "source": true, "truncated": "no", "lang": ["en"],'
+        b' "user": {"screen_name": {"a": 1}, "created_at": "y", "id": 3}}',
+    ]
+    row = M.decode_posts(_messages(spark, values)).first()
+    assert (row.id, row.text, row.source, row.truncated, row.lang) == (None, None, None, None, None)
+    assert row.created_at == "x" and row.user.id == 3 and row.user.screen_name is None
+    assert row.reason == M.MISSING_FIELDS
