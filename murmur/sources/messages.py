@@ -119,12 +119,6 @@ POST_PARSE = _parse_schema(POST)
 COMPACT_PARSE = _parse_schema(COMPACT_POST)
 
 
-def parse_posts(text: Column) -> list[Column]:
-    """The post columns of a JSON object text: same-named fields, exact names; absent
-    fields, JSON nulls and values of the wrong JSON type are NULL."""
-    return _typed(F.from_json(text, POST_PARSE), POST)
-
-
 def value_text(value: Column | str = "value") -> Column:
     """Message bytes as text; invalid UTF-8 sequences become U+FFFD."""
     v = F.col(value) if isinstance(value, str) else value
@@ -150,9 +144,13 @@ def decode_posts(messages: DataFrame, keep: list[str] | None = None) -> DataFram
     ``corrupt_record`` (the value as text when malformed) and ``reason``.
     """
     keep = keep if keep is not None else ["topic_partition", "msg_offset"]
-    bad = "__msg_bad"
+    bad, raw = "__msg_bad", "__msg_raw"
     staged = messages.select(*keep, "value", malformed("value").alias(bad))
-    post = F.when(~F.col(bad), F.struct(*parse_posts(F.col("value").cast("string"))))
+    # Parse once into its own column; the typed fields below all read that column.
+    staged = staged.select(
+        *keep, "value", bad, F.when(~F.col(bad), F.from_json(F.col("value").cast("string"), POST_PARSE)).alias(raw)
+    )
+    post = F.when(F.col(raw).isNotNull(), F.struct(*_typed(F.col(raw), POST)))
     missing = F.lit(False)
     parsed = staged.select(*keep, "value", bad, post.alias("__msg_post"))
     for field in REQUIRED_FIELDS:
@@ -190,12 +188,9 @@ def unwrap_compact(messages: DataFrame, keep: list[str] | None = None) -> DataFr
     stripped = F.ltrim(raw)
     inner = F.when(stripped.startswith('"'), F.get_json_object(raw, "$")).otherwise(raw)
     staged = messages.select(*keep, F.when(valid_text, inner).alias("__cp_inner"))
-    obj = _is_object(F.col("__cp_inner"))
-    decoded = F.when(obj, F.struct(*_typed(F.from_json(F.col("__cp_inner"), COMPACT_PARSE), COMPACT_POST)))
-    return staged.select(
-        *keep,
-        decoded["user"].alias("user"),
-        decoded["date"].alias("date"),
-        decoded["text"].alias("text"),
-        F.coalesce(obj, F.lit(False)).alias("is_object"),
+    obj = F.coalesce(_is_object(F.col("__cp_inner")), F.lit(False))
+    staged = staged.select(
+        *keep, obj.alias("is_object"), F.when(obj, F.from_json(F.col("__cp_inner"), COMPACT_PARSE)).alias("__cp_raw")
     )
+    fields = _typed(F.col("__cp_raw"), COMPACT_POST)
+    return staged.select(*keep, *fields, "is_object")
