@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from murmur.operators.enrich import EnrichContext, enrich_posts
+from murmur.operators.trends import track_filter
 from murmur.operators.sentiment import SentimentModel, with_valence
 from murmur.functions import posts as P
 from murmur.functions import times as D
@@ -154,6 +155,30 @@ def preview_batches(stream: DataFrame, out: str, checkpoint: str, rows: int = PR
     run_until_idle(_foreach(stream, checkpoint, per_batch))
 
 
+POST_FIELDS = ["id", "created_at", "text", "source", "truncated", "lang", "user", "extended_tweet"]
+
+
+def tracked_messages(posts: DataFrame, terms: list[str]) -> DataFrame:
+    """Posts matching the tracked terms as JSON message values (NULL fields left out)."""
+    return track_filter(posts, terms).select(F.to_json(F.struct(*POST_FIELDS)).alias("value"))
+
+
+def publish_stream(posts: DataFrame, terms: list[str], topic_folder: str, checkpoint: str, fmt: str = "text") -> None:
+    """Publish a stream of decoded posts that match the tracked terms to a topic.
+
+    Tracking is a projection, so it runs inside each micro-batch without state. With the
+    file sink each message is published exactly once across restarts; with
+    ``fmt="kafka"`` (and the connector's options on the writer) the same values go to a
+    Kafka topic.
+    """
+    run_until_idle(
+        tracked_messages(posts, terms)
+        .writeStream.format(fmt)
+        .option("checkpointLocation", checkpoint)
+        .option("path", topic_folder)
+    )
+
+
 def landing_rows(stream: DataFrame) -> DataFrame:
     """Valid messages decoded to posts, with ``event_date`` (UTC date of creation)."""
     keep = ["topic_partition", "msg_offset", "received_at"]

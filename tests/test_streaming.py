@@ -120,3 +120,18 @@ def test_text_scan_equals_batch_decode(spark, log_folder):
     streamed = spark.read.parquet(f"{root}/out")
     batch = S.scan_text(_batch(spark, log_folder))
     assert sorted(map(tuple, streamed.collect())) == sorted(map(tuple, batch.collect()))
+
+
+def test_publish_stream_equals_batch_tracking(spark, tables_dir):
+    from murmur.plans import context
+
+    terms = context.terms(spark, tables_dir).ordered
+    folder = run_folder(spark, "t_posts")
+    tables.posts(spark, tables_dir).repartition(3).write.parquet(folder)
+    posts_stream = spark.readStream.schema(spark.read.parquet(folder).schema).option("maxFilesPerTrigger", 1).parquet(folder)
+    root = run_folder(spark, "t_publish")
+    S.publish_stream(posts_stream, terms, f"{root}/topic", f"{root}/cp")
+    S.publish_stream(posts_stream, terms, f"{root}/topic", f"{root}/cp")
+    published = sorted(r.value for r in spark.read.text(f"{root}/topic").collect())
+    batch = sorted(r.value for r in S.tracked_messages(tables.posts(spark, tables_dir), terms).collect())
+    assert published == batch and len(batch) > 0
