@@ -48,3 +48,12 @@ def test_heavy_hashtags_limits_before_shuffle(spark, tables_dir):
 def test_aggregations_combine_map_side(spark, tables_dir):
     p = plan(post_jobs.author_post_counts(spark, tables_dir))
     assert p.count("HashAggregate") >= 2
+
+
+def test_topic_filter_reaches_the_scan(spark, tables_dir):
+    from murmur.plans import message_jobs
+
+    p = plan(message_jobs.dedupe_messages(spark, tables_dir))
+    scan = [line for line in p.split("\n") if "FileScan parquet" in line][0]
+    assert "PushedFilters: [IsNotNull(topic), EqualTo(topic,feed_stream_Lumora)" in scan
+    assert "ReadSchema: struct<topic:string,topic_partition:int,msg_offset:bigint,received_at:timestamp,value:binary>" in scan
