@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from murmur.operators.models import collect_bounded
+from murmur.session import run_folder
 
 UNKNOWN = "unknown"
 # Gram tables at most this many rows are broadcast to the scoring join. A row is a gram of
@@ -103,7 +104,14 @@ class LanguageModel:
             .agg(F.map_from_entries(F.collect_list(F.struct(index[F.col("lang")], F.log(F.col("n") + 1)))).alias("m"))
             .select("gram", F.array(*[F.coalesce(F.col("m")[i], F.lit(0.0)) for i in range(len(languages))]).alias("w"))
         )
-        return cls(languages, constants, costs, weights, vocabulary)
+        # The fitted weights are written as a table in the shared folder and read back: the
+        # model no longer depends on the training lineage or on cached blocks, and the
+        # cached profile is released.
+        spark = samples.sparkSession
+        folder = run_folder(spark, "language_model")
+        weights.write.parquet(folder)
+        profile.unpersist()
+        return cls(languages, constants, costs, spark.read.parquet(folder), vocabulary)
 
     def detect(
         self, df: DataFrame, text: str, keep: list[str], out: str = "lang", broadcast_limit: int = BROADCAST_GRAMS
