@@ -14,6 +14,7 @@ MIN_EVAL_LETTERS = 1
 
 
 def language_profile_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Character 1- to 3-gram counts per language over the training samples."""
     use_utc(spark)
     train, _ = training_split(tables.lang_samples(spark, tables_dir))
     return fit_profile(train)
@@ -25,6 +26,7 @@ def _model(spark: SparkSession, tables_dir: str) -> LanguageModel:
 
 
 def detect_language(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The detected language of each post's text ('unknown' without letters)."""
     use_utc(spark)
     model = _model(spark, tables_dir)
     return model.detect(tables.posts(spark, tables_dir), "text", ["id"])

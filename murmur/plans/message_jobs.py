@@ -32,11 +32,13 @@ def json_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def json_unwrap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Compact posts decoded from twice-encoded (or plain) JSON messages."""
     use_utc(spark)
     return M.unwrap_compact(_compact(spark, tables_dir)).drop("is_object")
 
 
 def parse_local_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The compact posts' date text read as a zone-less timestamp."""
     use_utc(spark)
     decoded = M.unwrap_compact(_compact(spark, tables_dir))
     return decoded.select("topic_partition", "msg_offset", D.parse_local_text("date").alias("date_local"))

@@ -21,6 +21,7 @@ MAIN_INDEX = "main_index"
 
 
 def device_class(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The device class of each post's client: Android, iPhone, iPad, Web App or Unknown."""
     use_utc(spark)
     return tables.posts(spark, tables_dir).select("id", P.device_class("source").alias("device"))
 
@@ -40,6 +41,7 @@ def language_filter(spark: SparkSession, tables_dir: str, languages: Sequence[st
 
 
 def full_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each post's whole text: the extended text when present, else the text."""
     use_utc(spark)
     return tables.posts(spark, tables_dir).select(
         "id", P.full_text("extended_tweet.full_text", "text").alias("full_text")
@@ -47,6 +49,7 @@ def full_text(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def compact_posts(spark: SparkSession, tables_dir: str, zone: str = "UTC") -> DataFrame:
+    """Each post as the compact record of author, local feed time and whole text."""
     use_utc(spark)
     return E.compact_posts(tables.posts(spark, tables_dir), zone)
 
@@ -78,6 +81,7 @@ def flat_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def json_encode(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each enriched post as one JSON document, NULL fields left out."""
     enriched = enrich_posts(spark, tables_dir)
     return enriched.select("id", E.json_documents(enriched).alias("json"))
 

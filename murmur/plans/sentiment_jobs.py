@@ -26,6 +26,7 @@ QUANTILE_ACCURACY = 10_000
 
 
 def polarity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lexicon polarity of each post's text in [-1, 1]."""
     use_utc(spark)
     model = context.sentiment_model(spark, tables_dir)
     posts = tables.posts(spark, tables_dir).select("id", "text")
@@ -33,6 +34,7 @@ def polarity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sentiment_label(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Polarity of each post and its label: positive, negative or neutral."""
     use_utc(spark)
     model = context.sentiment_model(spark, tables_dir)
     posts = tables.posts(spark, tables_dir).select("id", "text")
@@ -42,6 +44,7 @@ def sentiment_label(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def valence_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rule-based valence scores of each post's text: pos, neu, neg and compound."""
     use_utc(spark)
     model = context.sentiment_model(spark, tables_dir)
     posts = tables.posts(spark, tables_dir).select("id", "text")

@@ -32,6 +32,7 @@ def _batches(spark: SparkSession, path: str) -> DataFrame:
 
 
 def stream_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every keyword-topic message with its value as text, read as a stream."""
     use_utc(spark)
     root = run_folder(spark, "stream_scan")
     S.land_text(_stream(spark, tables_dir), f"{root}/out", f"{root}/checkpoint")
@@ -39,6 +40,7 @@ def stream_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def author_counts_per_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Posts per author screen name in each micro-batch of the keyword topic."""
     use_utc(spark)
     root = run_folder(spark, "author_counts_per_batch")
     S.count_authors_per_batch(_stream(spark, tables_dir), f"{root}/out", f"{root}/checkpoint")
@@ -46,6 +48,7 @@ def author_counts_per_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def author_counts_running(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running posts per author screen name over the keyword topic, across restarts."""
     use_utc(spark)
     root = run_folder(spark, "author_counts_running")
     S.count_authors_running(_stream(spark, tables_dir), f"{root}/out", f"{root}/checkpoint")
@@ -53,6 +56,7 @@ def author_counts_running(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ingest_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running total of the messages on the keyword topic."""
     use_utc(spark)
     root = run_folder(spark, "ingest_count")
     S.count_messages_running(_stream(spark, tables_dir), f"{root}/out", f"{root}/checkpoint")
@@ -61,6 +65,7 @@ def ingest_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def batch_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages per non-empty micro-batch of the keyword topic."""
     use_utc(spark)
     root = run_folder(spark, "batch_sizes")
     S.count_batch_sizes(_stream(spark, tables_dir), f"{root}/out", f"{root}/checkpoint")
@@ -68,6 +73,7 @@ def batch_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def batch_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first ten records of each micro-batch of the keyword topic."""
     use_utc(spark)
     root = run_folder(spark, "batch_preview")
     S.preview_batches(_stream(spark, tables_dir), f"{root}/out", f"{root}/checkpoint")
@@ -81,12 +87,14 @@ def _landed(spark: SparkSession, tables_dir: str) -> str:
 
 
 def stream_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keyword-topic messages set aside as malformed or missing fields."""
     use_utc(spark)
     root = _landed(spark, tables_dir)
     return spark.read.parquet(f"{root}/quarantine").select("topic_partition", "msg_offset", "reason", "value")
 
 
 def land_post_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The landing table of valid keyword-topic messages, partitioned by event date."""
     use_utc(spark)
     root = _landed(spark, tables_dir)
     landed = spark.read.parquet(f"{root}/landing")
@@ -113,6 +121,7 @@ def micro_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def score_original_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Original compact posts scored for valence every 3 seconds, read back from the index."""
     use_utc(spark)
     model = context.sentiment_model(spark, tables_dir)
     root = run_folder(spark, "score_original_posts")

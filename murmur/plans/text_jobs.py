@@ -18,64 +18,80 @@ def _per_post(spark: SparkSession, tables_dir: str, expr: Column, name: str = "o
 
 
 def mask_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Post text with links, www. addresses and dotted domain-like tokens replaced by 'website'."""
     return _per_post(spark, tables_dir, T.mask_urls("text"))
 
 
 def mask_emails(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Post text with every token holding an '@' (addresses, mentions) replaced by 'email'."""
     return _per_post(spark, tables_dir, T.mask_emails("text"))
 
 
 def strip_html(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Post text without markup tags; entities are kept."""
     return _per_post(spark, tables_dir, T.strip_html("text"))
 
 
 def strip_parentheses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Post text without bracketed asides, from each '(' to the first ')'."""
     return _per_post(spark, tables_dir, T.strip_parentheses("text"))
 
 
 def drop_numeric_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Post text without the words that contain a digit, rejoined by single spaces."""
     return _per_post(spark, tables_dir, T.drop_numeric_tokens("text"))
 
 
 def strip_special(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Post text without ASCII punctuation and the right single quote."""
     return _per_post(spark, tables_dir, T.strip_special("text"))
 
 
 def collapse_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Post text with runs of adjacent identical words kept once."""
     return _per_post(spark, tables_dir, T.collapse_repeats("text"))
 
 
 def collapse_spaces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Post text with each run of white space turned into one space."""
     return _per_post(spark, tables_dir, T.collapse_spaces("text"))
 
 
 def strip_punctuation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Post text without the 32 ASCII punctuation marks."""
     return _per_post(spark, tables_dir, T.strip_punctuation("text"))
 
 
 def tokenize(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The words of each post text, split on white space."""
     return _per_post(spark, tables_dir, T.tokenize("text"), "tokens")
 
 
 def mask_phones(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Post text with 3-3-4 digit phone numbers replaced by 'phone number'."""
     return _per_post(spark, tables_dir, T.mask_phones("text"))
 
 
 def letters_only(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Post text with every character but a-z and '_' replaced by a space."""
     return _per_post(spark, tables_dir, T.letters_only("text"))
 
 
 def text_length(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number of characters (code points) of each post's raw text."""
     return _per_post(spark, tables_dir, T.text_length("text"), "nb_characters")
 
 
 def drop_stopwords(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Post text without the stop words of any language (case-sensitive)."""
     use_utc(spark)
     posts = tables.posts(spark, tables_dir).select("id", "text")
     return with_dropped_stopwords(posts, "text", tables.stop_words(spark, tables_dir), "out").select("id", "out")
 
 
 def clean_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Post text through the whole cleaning chain: links, addresses, markup, asides,
+    numbers, punctuation, repeated words and stop words."""
     use_utc(spark)
     posts = tables.posts(spark, tables_dir).select("id", "text")
     return with_clean_text(posts, "text", tables.stop_words(spark, tables_dir), "out").select("id", "out")

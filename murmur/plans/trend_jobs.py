@@ -18,6 +18,7 @@ HEAVY_HASHTAGS = 20
 
 
 def top_topics(spark: SparkSession, tables_dir: str, n: int = TR.DEFAULT_TOP_N) -> DataFrame:
+    """The ``n`` highest-volume trends of every snapshot, highest first."""
     use_utc(spark)
     return TR.top_topics(tables.trend_snapshots(spark, tables_dir), n)
 
@@ -32,12 +33,14 @@ def build_track_list(spark: SparkSession, tables_dir: str, n: int = TR.DEFAULT_T
 
 
 def track_terms(spark: SparkSession, tables_dir: str, n: int = TR.DEFAULT_TOP_N) -> DataFrame:
+    """The track list for every keyword file: the current top trends, then the keyword."""
     use_utc(spark)
     top = context.terms(spark, tables_dir, n).trends
     return TR.track_terms(tables.track_keywords(spark, tables_dir), top)
 
 
 def tag_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The tracked topic found in each post's text: the keyword first, else the lowest-ranked matching trend."""
     use_utc(spark)
     terms = context.terms(spark, tables_dir)
     return tables.posts(spark, tables_dir).select("id", TR.tag_topic("text", terms).alias("topic"))
@@ -49,6 +52,7 @@ def _tracked(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, TR.TrackT
 
 
 def track_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Posts matching any tracked term (whole words, any case), with the terms matched."""
     use_utc(spark)
     tracked, _ = _tracked(spark, tables_dir)
     return tracked.select("id", "terms")
@@ -90,6 +94,7 @@ def published_total(spark: SparkSession, topics_root: str, topic: str) -> int:
 
 
 def trend_top_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every trend name: how often, when and where it reached a snapshot's top three."""
     use_utc(spark)
     snaps = TR.distinct_snapshots(tables.trend_snapshots(spark, tables_dir))
     top = snaps.select(
