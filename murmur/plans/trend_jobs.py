@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from murmur.functions import posts as P
 from murmur.functions import times as D
 from murmur.operators import trends as TR
+from murmur.schemas import POST_COLUMNS
 from murmur.plans import context
 from murmur.session import checkpoint_root, run_folder, use_utc
 from murmur.sinks.index import append_counted, create_index
@@ -75,8 +76,7 @@ def publish_tracked_posts(spark: SparkSession, tables_dir: str, topics_root: str
     """
     use_utc(spark)
     tracked, terms = _tracked(spark, tables_dir)
-    posts_cols = ["id", "created_at", "text", "source", "truncated", "lang", "user", "extended_tweet"]
-    messages = tracked.select("id", F.to_json(F.struct(*posts_cols)).alias("value"))
+    messages = tracked.select("id", F.to_json(F.struct(*POST_COLUMNS)).alias("value"))
     root = topics_root or f"{checkpoint_root(spark)}/murmur/topics"
     topic = keyword_topic(terms.keyword)
     published = append_counted(messages.select("value"), f"{root}/{topic}", fmt="text")

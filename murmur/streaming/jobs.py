@@ -24,6 +24,7 @@ from murmur.operators.trends import track_filter
 from murmur.operators.sentiment import SentimentModel, with_valence
 from murmur.functions import posts as P
 from murmur.functions import times as D
+from murmur.schemas import POST_COLUMNS
 from murmur.sources import messages as M
 
 PREVIEW_ROWS = 10
@@ -155,12 +156,9 @@ def preview_batches(stream: DataFrame, out: str, checkpoint: str, rows: int = PR
     run_until_idle(_foreach(stream, checkpoint, per_batch))
 
 
-POST_FIELDS = ["id", "created_at", "text", "source", "truncated", "lang", "user", "extended_tweet"]
-
-
 def tracked_messages(posts: DataFrame, terms: list[str]) -> DataFrame:
     """Posts matching the tracked terms as JSON message values (NULL fields left out)."""
-    return track_filter(posts, terms).select(F.to_json(F.struct(*POST_FIELDS)).alias("value"))
+    return track_filter(posts, terms).select(F.to_json(F.struct(*POST_COLUMNS)).alias("value"))
 
 
 def publish_stream(posts: DataFrame, terms: list[str], topic_folder: str, checkpoint: str, fmt: str = "text") -> None:
