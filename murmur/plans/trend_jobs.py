@@ -24,12 +24,15 @@ def top_topics(spark: SparkSession, tables_dir: str, n: int = TR.DEFAULT_TOP_N)
     return TR.top_topics(tables.trend_snapshots(spark, tables_dir), n)
 
 
-def build_track_list(spark: SparkSession, tables_dir: str, n: int = TR.DEFAULT_TOP_N) -> DataFrame:
+def build_track_list(
+    spark: SparkSession, tables_dir: str, n: int = TR.DEFAULT_TOP_N, snapshots_out: str | None = None
+) -> DataFrame:
     """Track list per snapshot; also writes the snapshots back with NULL volumes set to 0,
-    as a new copy in this run's folder (earlier copies are left to their owners)."""
+    as a new copy (default: in this run's folder; earlier copies are left to their
+    owners)."""
     use_utc(spark)
     snapshots = tables.trend_snapshots(spark, tables_dir)
-    TR.with_filled_volumes(snapshots).write.parquet(run_folder(spark, "filled_snapshots"))
+    TR.with_filled_volumes(snapshots).write.parquet(snapshots_out or run_folder(spark, "filled_snapshots"))
     return TR.build_track_list(snapshots, context.keyword(spark, tables_dir), n)
 
 

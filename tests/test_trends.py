@@ -105,3 +105,17 @@ def test_publish_keeps_a_running_count(spark, small_tables):
     assert first > 0
     assert trend_jobs.published_total(spark, root, "feed_stream_Lumora") == 2 * first
     assert spark.read.text(f"{root}/feed_stream_Lumora").count() == 2 * first
+
+
+def test_build_track_list_writes_filled_snapshots(spark, tables_dir):
+    from murmur.plans import trend_jobs
+    from murmur.session import run_folder
+
+    out = run_folder(spark, "t_filled")
+    rows = trend_jobs.build_track_list(spark, tables_dir, snapshots_out=out)
+    written = spark.read.parquet(out)
+    stored = spark.read.parquet(f"{tables_dir}/trend_snapshots.parquet")
+    assert written.count() == stored.select("snapshot_id").distinct().count()
+    vols = written.select(F.explode("trends.tweet_volume").alias("v"))
+    assert vols.where(F.col("v").isNull()).count() == 0
+    assert rows.select("snapshot_id").distinct().count() == written.count()
