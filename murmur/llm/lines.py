@@ -57,34 +57,25 @@ def without_lines(docs: DataFrame, listed: DataFrame, min_chars: int) -> DataFra
     matches = (
         held.join(listed, F.col("host").eqNullSafe(F.col("listed_host")) & (F.col("h") == F.col("listed_h")))
         .groupBy("key")
-        .agg(F.collect_set("h").alias("listed_lines"))
+        .agg(F.collect_set("h").alias("_listed"))
     )
-    docs = without(docs, "kept_text", "removed_chars")
-    names = docs.columns
-    keyed = docs.select(
-        F.struct(*[docs[f"`{c}`"] for c in names]).alias("doc"),
-        row_key(docs).alias("key"),
-        text_lines(docs["text"], min_chars).alias("lines"),
-    )
-    joined = keyed.join(matches, "key", "left")
-    listed_lines = F.col("listed_lines")
+    # Texts and lines stand in columns of their own, so that a caller who uses neither moves neither.
+    docs = without(docs, "kept_text", "removed_chars", "_row", "_lines", "_listed")
+    keyed = docs.select("*", row_key(docs).alias("_row"), text_lines(docs["text"], min_chars).alias("_lines"))
+    joined = keyed.join(matches, keyed["_row"] == matches["key"], "left").drop("key")
     removed = F.aggregate(
-        F.filter("lines", lambda x: F.array_contains(listed_lines, x["h"])),
-        F.lit(0),
-        lambda total, x: total + x["n"],
+        F.filter("_lines", lambda x: F.array_contains("_listed", x["h"])), F.lit(0), lambda total, x: total + x["n"]
     )
-    text = F.col("doc")["text"]
     kept = F.array_join(
         F.filter(
-            F.split(text, "\n"),
-            lambda line: ~((F.length(line) >= min_chars) & F.array_contains(listed_lines, line_hash(line))),
+            F.split("text", "\n"),
+            lambda line: ~((F.length(line) >= min_chars) & F.array_contains("_listed", line_hash(line))),
         ),
         "\n",
     )
+    untouched = F.isnull("_listed")
     return joined.select(
-        *[F.col("doc")[c].alias(c) for c in names],
-        F.when(listed_lines.isNull(), text).otherwise(kept).alias("kept_text"),
-        F.when(listed_lines.isNull(), F.lit(0)).otherwise(removed).cast("long").alias("removed_chars"),
-    )
-
-
+        "*",
+        F.when(untouched, F.col("text")).otherwise(kept).alias("kept_text"),
+        F.when(untouched, F.lit(0)).otherwise(removed).cast("long").alias("removed_chars"),
+    ).drop("_row", "_lines", "_listed")

@@ -50,7 +50,7 @@ def repeated_window_words(windows: Column) -> Column:
 
 def text_measures(docs: DataFrame) -> DataFrame:
     """``docs`` with word, symbol, repeated-line and repeated-window counts of each text."""
-    docs = without(docs, "found_words", "runs", "kept", *MEASURES)
+    docs = without(docs, "found_words", "runs", "text_chars", "kept", *MEASURES)
     text = F.coalesce(docs["text"], F.lit(""))
     # One projection for each step: within a single one, every use would compute them again.
     hashed = docs.withColumn("found_words", words(docs["text"])).withColumn(
@@ -62,6 +62,7 @@ def text_measures(docs: DataFrame) -> DataFrame:
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(f"[^{BLANKS}]"))
     measured = hashed.select(
         *docs.columns,
+        F.length(text).alias("text_chars"),
         F.size(found).cast("long").alias("n_words"),
         F.length(F.array_join(found, "")).cast("long").alias("word_chars"),
         F.regexp_count(text, F.lit(r"[#*$%&|<>]")).cast("long").alias("n_symbols"),
@@ -94,8 +95,8 @@ def apply_quality_rules(
         (F.col("families") > max_documents) & (F.col("families") >= min_spread * F.col("documents"))
     )
     judged = without_lines(text_measures(docs), over, min_line_chars)
-    depleted = F.col("removed_chars") > max_removed_share * F.length("text")
-    return judged.withColumn("kept", ~F.col("base_failed") & ~F.coalesce(depleted, F.lit(False)))
+    depleted = F.col("removed_chars") > max_removed_share * F.col("text_chars")
+    return judged.withColumn("kept", ~F.col("base_failed") & ~depleted).drop("text_chars")
 
 
 def score_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
