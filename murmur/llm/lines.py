@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from murmur.llm.saved import saved
 from murmur.llm.text import line_hash, row_key, without
 
 
@@ -53,7 +54,8 @@ def without_lines(docs: DataFrame, listed: DataFrame, min_chars: int) -> DataFra
         F.col("source").alias("host"),
         F.explode(F.array_distinct(text_lines(F.col("text"), min_chars)["h"])).alias("h"),
     )
-    listed = listed.select(F.col("host").alias("listed_host"), F.col("h").alias("listed_h"))
+    # Written first: a join can split a line that very many texts hold if it deals out both sides anew.
+    listed = saved(listed.select(F.col("host").alias("listed_host"), F.col("h").alias("listed_h")))
     matches = (
         held.join(listed, F.col("host").eqNullSafe(F.col("listed_host")) & (F.col("h") == F.col("listed_h")))
         .groupBy("key")

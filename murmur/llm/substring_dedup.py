@@ -164,6 +164,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     in_part = in_part.union(compared_singly(fetched.where(F.col("passages") > MOST_PASSAGES)))
     whole = counted.where("copies > 1").select("anchor", "passage", F.lit(0).alias("first"), F.col("strings").alias("stop"))
     runs = whole.union(in_part).groupBy("anchor", "passage").agg(F.collect_list(F.struct("first", "stop")).alias("runs"))
+    runs = saved(runs)  # so that the join can split a passage that very many texts hold
     placed = cut.select("row", "start", "anchor", "passage").join(runs, ["anchor", "passage"])
     placed = placed.select("row", "start", F.explode("runs").alias("run")).select(
         "row", F.struct((F.col("start") + F.col("run.first")).alias("first"), (F.col("start") + F.col("run.stop")).alias("stop")).alias("x")
