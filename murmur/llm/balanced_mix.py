@@ -20,7 +20,7 @@ from murmur.llm.saved import saved
 from murmur.llm.text import read_table, row_key, without, word_count
 
 #: Documents that one block settles. Every pass leaves at most two for each block.
-BLOCK_ROWS = 20_000
+BLOCK_ROWS = 4_000
 NEAR = 1e-9
 
 
@@ -150,4 +150,4 @@ def mix_stage(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFram
     taken = mix_sources(docs).groupBy("row").agg(F.sum("copies").alias("copies")).where("copies > 0")
     keyed = docs.withColumn("row", row_key(docs)).dropDuplicates(["row"])
     repeated = keyed.join(taken, "row").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
-    return without(repeated, "row", "copies")
+    return without(repeated, "row", "copies", "copy")

@@ -14,12 +14,19 @@ MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words
 
 def doubled_runs(runs: Column, length: int) -> Column:
     """Hashes of all runs twice as long, from those of the runs of ``length`` words."""
-    after = F.slice(runs, length + 1, F.size(runs))
-    return F.zip_with(F.slice(runs, 1, F.size(after)), after, lambda a, b: F.xxhash64(a, b))
 
+    def joined(x: Column) -> Column:
+        ahead = F.slice(x, length + 1, F.size(x))
+        return F.zip_with(F.slice(x, 1, F.greatest(F.size(x) - length, F.lit(0))), ahead, lambda a, b: F.xxhash64(a, b))
 
-def repeated_window_words(windows: Column) -> Column:
-    """How many words lie in a window of eight whose hash ``windows`` holds twice or more."""
+    return bind(runs, joined)
+
+
+def repeated_window_words(found: Column) -> Column:
+    """How many of the words ``found`` lie in a window of eight that stands there twice or more.
+
+    Each step binds the one before, so it costs the same wherever the optimizer moves it.
+    """
 
     def covered(at: Column) -> Column:
         ends = F.concat(F.slice(at, 2, F.size(at)), F.array(F.element_at(at, -1) + WINDOW))
@@ -43,31 +50,32 @@ def repeated_window_words(windows: Column) -> Column:
             )
         )
 
-    pairs = F.sort_array(F.transform(windows, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
-    counted = bind(bind(pairs, repeated), covered)
-    return F.when(F.size(F.array_distinct(windows)) == F.size(windows), 0).otherwise(counted).cast("long")
+    def count(windows: Column) -> Column:
+        pairs = F.sort_array(F.transform(windows, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
+        counted = bind(bind(pairs, repeated), covered)
+        return F.when(F.size(F.array_distinct(windows)) == F.size(windows), 0).otherwise(counted)
+
+    runs = F.transform(found, lambda w: F.xxhash64(w))
+    for length in (1, 2, 4):
+        runs = doubled_runs(runs, length)
+    return bind(runs, count).cast("long")
 
 
 def text_measures(docs: DataFrame) -> DataFrame:
     """``docs`` with word, symbol, repeated-line and repeated-window counts of each text."""
-    docs = without(docs, "found_words", "runs", "text_chars", "kept", *MEASURES)
+    docs = without(docs, "found_words", "text_chars", "kept", *MEASURES)
     text = F.coalesce(docs["text"], F.lit(""))
-    # One projection for each step: within a single one, every use would compute them again.
-    hashed = docs.withColumn("found_words", words(docs["text"])).withColumn(
-        "runs", F.transform("found_words", lambda w: F.xxhash64(w))
-    )
-    for length in (1, 2, 4):
-        hashed = hashed.withColumn("runs", doubled_runs(F.col("runs"), length))
+    with_words = docs.withColumn("found_words", words(docs["text"]))
     found = F.col("found_words")
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(f"[^{BLANKS}]"))
-    measured = hashed.select(
+    measured = with_words.select(
         *docs.columns,
         F.length(text).alias("text_chars"),
         F.size(found).cast("long").alias("n_words"),
         F.length(F.array_join(found, "")).cast("long").alias("word_chars"),
         F.regexp_count(text, F.lit(r"[#*$%&|<>]")).cast("long").alias("n_symbols"),
         bind(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
-        repeated_window_words(F.col("runs")).alias("n_repeat_words"),
+        repeated_window_words(found).alias("n_repeat_words"),
     )
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     return measured.withColumn("base_failed", failed)
