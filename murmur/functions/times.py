@@ -20,8 +20,8 @@ WEEKDAYS = "Mon Tue Wed Thu Fri Sat Sun".split()
 FEED_PATTERN = "MMM dd HH:mm:ss Z yyyy"
 ZONED_PATTERN = "yyyy-MM-dd HH:mm:ss Z"
 _WEEKDAY_HEAD = r"^(?:" + "|".join(WEEKDAYS) + ") "
-_PLAIN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
-_ISO_Z = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}Z$"
+_PLAIN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
+_ISO_Z = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}Z\z"
 
 DAY_MICROS = 86_400_000_000
 

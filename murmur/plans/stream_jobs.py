@@ -10,6 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+from pyspark.sql.utils import AnalysisException
 
 from murmur.plans import context
 from murmur.session import run_folder, use_utc
@@ -23,12 +25,27 @@ COMPACT_INTERVAL_SECONDS = 3
 
 def _stream(spark: SparkSession, tables_dir: str, topic: str | None = None) -> DataFrame:
     topic = topic or M.keyword_topic(context.keyword(spark, tables_dir))
-    return M.stream_topic_files(spark, tables_dir, topic, file_glob=MESSAGES_FILE)
+    # The log is one file in the tables folder, or a folder of part files under the same name.
+    path = f"{tables_dir.rstrip('/')}/{MESSAGES_FILE}"
+    first = spark.read.parquet(path).select("_metadata.file_name").first()
+    if first and first[0] == MESSAGES_FILE:
+        return M.stream_topic_files(spark, tables_dir, topic, file_glob=MESSAGES_FILE)
+    return M.stream_topic_files(spark, path, topic)
 
 
-def _batches(spark: SparkSession, path: str) -> DataFrame:
-    """Per-batch output read back, with ``batch_id`` as written (a bigint)."""
-    return spark.read.parquet(path).withColumn("batch_id", F.col("batch_id").cast("bigint"))
+def _written(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
+    """A stream's output read back; no rows if it had none to write."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def _batches(spark: SparkSession, path: str, columns: str) -> DataFrame:
+    """Per-batch output read back: ``columns`` and the ``batch_id``."""
+    return _written(spark, path, f"{columns}, batch_id bigint")
 
 
 def stream_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -44,7 +61,7 @@ def author_counts_per_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
     root = run_folder(spark, "author_counts_per_batch")
     S.count_authors_per_batch(_stream(spark, tables_dir), f"{root}/out", f"{root}/checkpoint")
-    return _batches(spark, f"{root}/out").select("batch_id", "screen_name", "posts")
+    return _batches(spark, f"{root}/out", "screen_name string, posts bigint").select("batch_id", "screen_name", "posts")
 
 
 def author_counts_running(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -52,7 +69,7 @@ def author_counts_running(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
     root = run_folder(spark, "author_counts_running")
     S.count_authors_running(_stream(spark, tables_dir), f"{root}/out", f"{root}/checkpoint")
-    return S.latest_counts(_batches(spark, f"{root}/out"), ["screen_name"], "posts")
+    return S.latest_counts(_batches(spark, f"{root}/out", "screen_name string, posts bigint"), ["screen_name"], "posts")
 
 
 def ingest_count(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -60,7 +77,7 @@ def ingest_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
     root = run_folder(spark, "ingest_count")
     S.count_messages_running(_stream(spark, tables_dir), f"{root}/out", f"{root}/checkpoint")
-    updates = _batches(spark, f"{root}/out")
+    updates = _batches(spark, f"{root}/out", "messages bigint")
     return updates.agg(F.max_by("messages", "batch_id").alias("messages"))
 
 
@@ -69,7 +86,7 @@ def batch_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
     root = run_folder(spark, "batch_sizes")
     S.count_batch_sizes(_stream(spark, tables_dir), f"{root}/out", f"{root}/checkpoint")
-    return _batches(spark, f"{root}/out").select("batch_id", "messages")
+    return _batches(spark, f"{root}/out", "messages bigint").select("batch_id", "messages")
 
 
 def batch_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -77,7 +94,8 @@ def batch_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
     root = run_folder(spark, "batch_preview")
     S.preview_batches(_stream(spark, tables_dir), f"{root}/out", f"{root}/checkpoint")
-    return _batches(spark, f"{root}/out").select("batch_id", "topic_partition", "msg_offset", "value")
+    columns = "topic_partition int, msg_offset bigint, value string"
+    return _batches(spark, f"{root}/out", columns).select("batch_id", "topic_partition", "msg_offset", "value")
 
 
 def _landed(spark: SparkSession, tables_dir: str) -> str:
@@ -97,7 +115,7 @@ def land_post_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The landing table of valid keyword-topic messages, partitioned by event date."""
     use_utc(spark)
     root = _landed(spark, tables_dir)
-    landed = spark.read.parquet(f"{root}/landing")
+    landed = _written(spark, f"{root}/landing", S.landing_rows(_stream(spark, tables_dir)).schema)
     return landed.select(
         "topic_partition", "msg_offset", "received_at", *M.POST_COLUMNS, "event_date"
     )
@@ -117,7 +135,7 @@ def micro_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
         ENRICH_INTERVAL_SECONDS,
         author_counts=f"{root}/author_counts",
     )
-    return _batches(spark, f"{root}/main_index")
+    return spark.read.parquet(f"{root}/main_index").withColumn("batch_id", F.col("batch_id").cast("bigint"))
 
 
 def score_original_posts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from murmur.operators import trends as TR
 from murmur.schemas import POST_COLUMNS
 from murmur.plans import context
 from murmur.session import checkpoint_root, run_folder, use_utc
-from murmur.sinks.index import append_counted, create_index
+from murmur.sinks.index import append_rows, create_index
 from murmur.sources import tables
 from murmur.sources.messages import keyword_topic
 
@@ -82,7 +82,7 @@ def publish_tracked_posts(spark: SparkSession, tables_dir: str, topics_root: str
     messages = tracked.select("id", F.to_json(F.struct(*POST_COLUMNS)).alias("value"))
     root = topics_root or f"{checkpoint_root(spark)}/murmur/topics"
     topic = keyword_topic(terms.keyword)
-    published = append_counted(messages.select("value"), f"{root}/{topic}", fmt="text")
+    published = append_rows(messages.select("value"), f"{root}/{topic}", fmt="text")
     counter = spark.createDataFrame(
         [(topic, published)], "topic string, messages bigint"
     ).withColumn("published_at", F.current_timestamp())
@@ -130,7 +130,7 @@ def trends_to_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     index = f"{run_folder(spark, 'trends_index')}/tweet_trends_index"
     create_index(spark, index, rows)
-    append_counted(rows, index)
+    append_rows(rows, index)
     return spark.read.parquet(index)
 
 

@@ -19,7 +19,7 @@ log = logging.getLogger(__name__)
 DEFAULT_RETRIES = 5
 
 
-def append_counted(
+def append_rows(
     df: DataFrame,
     path: str,
     fmt: str = "parquet",
@@ -30,8 +30,7 @@ def append_counted(
     """Append ``df`` to the index at ``path``; return the number of rows stored.
 
     The count comes from an observation taken during the write. A failed write is retried
-    up to ``retries`` more times; if every attempt fails, 0 is returned and the failure
-    is logged (the caller decides whether that is fatal).
+    up to ``retries`` more times; the last failure is raised.
     """
     for attempt in range(retries + 1):
         obs = Observation(f"index_write_{attempt}")
@@ -42,11 +41,20 @@ def append_counted(
         try:
             writer.save(path)
             return int(obs.get["rows"])
-        except Exception as exc:  # any write failure is retried, then reported as 0
+        except Exception as exc:
             log.warning("write to %s failed (attempt %d): %s", path, attempt + 1, exc)
-            if attempt < retries:
-                time.sleep(backoff_seconds * (attempt + 1))
-    return 0
+            if attempt == retries:
+                raise
+            time.sleep(backoff_seconds * (attempt + 1))
+    raise ValueError("retries must not be negative")
+
+
+def append_counted(df: DataFrame, path: str, **options) -> int:
+    """``append_rows`` for reports that count a failed write as 0 rows; the log has the failure."""
+    try:
+        return append_rows(df, path, **options)
+    except Exception:
+        return 0
 
 
 def create_index(spark: SparkSession, path: str, like: DataFrame, fmt: str = "parquet") -> None:

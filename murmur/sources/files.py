@@ -48,14 +48,15 @@ def read_jsonl_records(spark: SparkSession, path: str) -> DataFrame:
 def read_trend_files(spark: SparkSession, path: str, id_column: str = "snapshot_id") -> DataFrame:
     """Flatten element 0 of every snapshot file under ``path``.
 
-    The snapshot id comes from the file location: a partition folder
-    ``<id_column>=<id>`` (as partition discovery reads it). Columns
+    The snapshot id comes from the file location: a file named ``<id>`` with any suffix,
+    or else a folder ``<id_column>=<id>``. Columns
     ``snapshot_id, pos, name, tweet_volume``.
     """
-    files = spark.read.text(path, wholetext=True)
+    files = spark.read.option("recursiveFileLookup", "true").text(path, wholetext=True)
+    located = F.regexp_extract("_metadata.file_path", rf"(?:/|{id_column}=)([0-9]+)(?:\.[^/]*|/[^/]*)?\z", 1)
     first = F.get(F.from_json(F.col("value"), SNAPSHOT_FILE), 0)
     return files.select(
-        F.col(id_column).cast("bigint").alias("snapshot_id"),
+        located.try_cast("bigint").alias("snapshot_id"),
         F.posexplode(first["trends"]).alias("pos", "t"),
     ).select(
         "snapshot_id",

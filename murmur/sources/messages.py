@@ -125,9 +125,21 @@ def value_text(value: Column | str = "value") -> Column:
     return F.make_valid_utf8(v.cast("string"))
 
 
+def _is_single(text: Column, kind: str) -> Column:
+    """Whether the text is one complete JSON value of ``kind`` (``OBJECT`` or ``STRING``).
+
+    The parser ignores what follows the first value. Within an array a second value or a stray
+    brace shows, within an object a stray bracket does.
+    """
+    strict = {"allowSingleQuotes": "false"}
+    listed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<variant>", strict)
+    held = F.from_json(F.concat(F.lit('{"v":'), text, F.lit("}")), "v variant", strict)["v"]
+    return (F.size(listed) == 1) & F.schema_of_variant(F.get(listed, 0)).startswith(kind) & held.isNotNull()
+
+
 def _is_object(text: Column) -> Column:
     """Whether the text is one complete JSON object."""
-    return F.json_object_keys(text).isNotNull() & text.rlike(r"\}[ \t\r\n]*$")
+    return _is_single(text, "OBJECT")
 
 
 def malformed(value: Column | str = "value") -> Column:
@@ -186,7 +198,8 @@ def unwrap_compact(messages: DataFrame, keep: list[str] | None = None) -> DataFr
     raw = F.col("value").cast("string")
     valid_text = F.is_valid_utf8(raw)
     stripped = F.ltrim(raw)
-    inner = F.when(stripped.startswith('"'), F.get_json_object(raw, "$")).otherwise(raw)
+    literal = F.when(_is_single(raw, "STRING"), F.get_json_object(raw, "$"))
+    inner = F.when(stripped.startswith('"'), literal).otherwise(raw)
     staged = messages.select(*keep, F.when(valid_text, inner).alias("__cp_inner"))
     obj = F.coalesce(_is_object(F.col("__cp_inner")), F.lit(False))
     staged = staged.select(

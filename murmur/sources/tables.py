@@ -19,17 +19,20 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+#: Tables of fewer splits are small: about a gigabyte at the default split size.
+SMALL_SPLITS = 8
+
+
 def spread(df: DataFrame) -> DataFrame:
-    """Give a scan with fewer splits than the cluster has cores a round-robin
+    """Give a small table with fewer splits than the cluster has cores a round-robin
     repartition across all cores.
 
     The per-post jobs are CPU-bound (regular expressions, lexicon lookups). A small table
     stored as one row group is read by a single task; spreading it lets every core work.
-    A large table already has more splits than cores and is returned untouched, so this
-    never adds a shuffle at scale.
+    A table of ``SMALL_SPLITS`` or more is read as it is, however many cores there are.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    if df.rdd.getNumPartitions() < min(cores, SMALL_SPLITS):
         return df.repartition(cores)
     return df
 
