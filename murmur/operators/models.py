@@ -12,9 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 # Largest model table embedded as literals. Stop-word lists and sentiment lexicons are
-# a few hundred to a few thousand entries; anything near this bound is a data error or
-# belongs in a broadcast join.
-MAX_LITERAL_ROWS = 50_000
+# a few hundred to some ten thousand entries; a larger table is joined.
+MAX_LITERAL_ROWS = 200_000
 
 
 class ModelTooLarge(ValueError):

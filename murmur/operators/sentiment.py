@@ -25,6 +25,7 @@ are scored with joins instead (``sentiment_join``).
 
 from __future__ import annotations
 
+import zlib
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -47,6 +48,7 @@ POLARITY_NEGATION = "-0.5"
 
 DEC = "decimal(28,12)"
 LEX = "decimal(6,3)"
+WORDS_IN_MAP = 4
 
 
 @dataclass(frozen=True)
@@ -66,7 +68,7 @@ class SentimentModel:
         cls, lexicon: DataFrame, modifiers: DataFrame, limit: int = MAX_LITERAL_ROWS
     ) -> "SentimentModel":
         lex = collect_if_small(lexicon.select("word", "valence", "polarity"), limit)
-        mods = collect_if_small(modifiers.select("word", "negates", "boost", "intensity"), limit) if lex else None
+        mods = collect_if_small(modifiers.select("word", "negates", "boost", "intensity"), limit) if lex is not None else None
         if lex is None or mods is None:
             return cls({}, {}, {}, {}, frozenset(), tables=(lexicon, modifiers))
         return cls(
@@ -88,19 +90,26 @@ def _sql_string(value: str) -> str:
 def _sql_lookup(table: dict[str, object], token: str, value_type: str = LEX) -> str:
     """SQL for the value of ``token`` in ``table`` (NULL when unlisted).
 
-    The table is written as literals into the expression text, which the JVM parses once:
-    a hashed ``IN`` test (planned as ``INSET``) lets only listed tokens reach the literal
-    map. Building the same expression column by column would cost one call per literal.
+    The table is written as literals into the expression text, which the JVM parses once.
+    A map literal is searched from its first key on, so the words are dealt into maps of
+    about ``WORDS_IN_MAP`` by their checksum, and a token is looked up in its own: the cost
+    of a token does not grow with the table.
     """
     if not table:
         return f"CAST(NULL AS {value_type})"
-    keys = sorted(table)
-    key_list = ", ".join(_sql_string(k) for k in keys)
-    values = ", ".join(f"CAST('{table[k]}' AS {value_type})" for k in keys)
-    return (
-        f"CASE WHEN {token} IN ({key_list}) "
-        f"THEN try_element_at(map_from_arrays(array({key_list}), array({values})), {token}) END"
-    )
+    count = len(table) // WORDS_IN_MAP + 1
+    parts: list[list[str]] = [[] for _ in range(count)]
+    for word in sorted(table):
+        parts[zlib.crc32(word.encode()) % count].append(word)
+    maps = []
+    for words in parts:
+        keys = ", ".join(_sql_string(w) for w in words)
+        values = ", ".join(f"CAST('{table[w]}' AS {value_type})" for w in words)
+        maps.append(
+            f"map_from_arrays(CAST(array({keys}) AS array<string>), CAST(array({values}) AS array<{value_type}>))"
+        )
+    place = f"CAST(crc32(CAST({token} AS BINARY)) % {count} AS INT) + 1"
+    return f"try_element_at(try_element_at(array({', '.join(maps)}), {place}), {token})"
 
 
 def _sql_is_in(words: frozenset[str], token: str) -> str:

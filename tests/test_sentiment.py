@@ -204,3 +204,13 @@ def test_scores_match_rules_on_random_texts(spark, model, tables_dir):
             want = valence(r.text, model)
             got = (r.s.pos, r.s.neu, r.s.neg, r.s.compound)
             assert all(abs(a - b) <= 1e-9 for a, b in zip(got, want)), (r.text, got, want)
+
+
+def test_polarity_does_not_depend_on_the_size_of_the_lexicon(spark):
+    modifiers = spark.createDataFrame([], "word string, negates boolean, boost decimal(6,3), intensity decimal(6,3)")
+    words = spark.range(5000).selectExpr("concat('word', id) word", "cast(1 as decimal(6,3)) valence", "cast(id / 5000 as decimal(6,3)) polarity")
+    posts = spark.createDataFrame([("word0 word2500 other",), ("word4000",), ("",), (None,)], "text string")
+    for lexicon, want in ((words, [0.25, 0.8, 0.0, None]), (words.limit(0), [0.0, 0.0, 0.0, None])):
+        model = SentimentModel.from_tables(lexicon, modifiers)
+        assert model.tables is None
+        assert [r.polarity for r in with_polarity(posts, "text", model).collect()] == want
