@@ -108,7 +108,9 @@ def stream_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keyword-topic messages set aside as malformed or missing fields."""
     use_utc(spark)
     root = _landed(spark, tables_dir)
-    return spark.read.parquet(f"{root}/quarantine").select("topic_partition", "msg_offset", "reason", "value")
+    columns = "topic_partition int, msg_offset bigint, reason string, value binary"
+    refused = _written(spark, f"{root}/quarantine", columns)
+    return refused.select("topic_partition", "msg_offset", "reason", "value")
 
 
 def land_post_messages(spark: SparkSession, tables_dir: str) -> DataFrame:

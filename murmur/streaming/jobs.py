@@ -1,8 +1,9 @@
 """Structured Streaming jobs over a topic log.
 
 Every job takes a streaming DataFrame in the topic-log shape (see
-``sources.messages``), an output folder and a checkpoint folder, runs until the
-available input is consumed, and leaves its result as files the caller reads back.
+``sources.messages``), an output folder and a checkpoint folder, and leaves its result as
+files the caller reads back. It runs until the available input is consumed, or with
+``run=keep_running`` until it is stopped.
 
 Replay safety: per-batch outputs are written with ``foreachBatch`` into a
 ``batch_id=<n>`` partition using dynamic partition overwrite, so a batch replayed after a
@@ -17,7 +18,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from murmur.operators.enrich import EnrichContext, enrich_posts
 from murmur.operators.trends import track_filter
@@ -49,16 +50,30 @@ def run_until_idle(writer: DataStreamWriter, interval_seconds: float | None = No
         query.awaitTermination()
 
 
-def write_batch_partition(df: DataFrame, path: str, batch_id: int, fmt: str = "parquet") -> None:
+def keep_running(writer: DataStreamWriter, interval_seconds: float | None = None) -> StreamingQuery:
+    """Start ``writer`` and return its query, which goes on until it is stopped.
+
+    Pass this as ``run`` to a job to feed it from a live source. Without ``interval_seconds``
+    a micro-batch begins as soon as the one before it is done.
+    """
+    if interval_seconds:
+        writer = writer.trigger(processingTime=f"{interval_seconds} seconds")
+    return writer.start()
+
+
+#: How a job runs its query: ``run_until_idle`` or ``keep_running``.
+Runner = Callable[..., StreamingQuery | None]
+
+
+def write_batch_partition(df: DataFrame, path: str, batch_id: int, within: tuple[str, ...] = ()) -> None:
     """Write ``df`` as partition ``batch_id=<batch_id>`` of ``path``, replacing that
-    partition if the batch is replayed."""
+    partition if the batch is replayed; ``within`` names columns that divide it further."""
     (
         df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id")
-        .format(fmt)
-        .save(path)
+        .partitionBy("batch_id", *within)
+        .parquet(path)
     )
 
 
@@ -71,9 +86,9 @@ def scan_text(stream: DataFrame) -> DataFrame:
     return stream.select("topic_partition", "msg_offset", "received_at", M.value_text("value").alias("value"))
 
 
-def land_text(stream: DataFrame, out: str, checkpoint: str) -> None:
+def land_text(stream: DataFrame, out: str, checkpoint: str, run: Runner = run_until_idle) -> StreamingQuery | None:
     """Append the text form of every message to ``out`` (exactly once per message)."""
-    run_until_idle(
+    return run(
         scan_text(stream).writeStream.format("parquet").option("checkpointLocation", checkpoint).option("path", out)
     )
 
@@ -88,17 +103,17 @@ def _screen_names(batch: DataFrame) -> DataFrame:
     )
 
 
-def count_authors_per_batch(stream: DataFrame, out: str, checkpoint: str) -> None:
+def count_authors_per_batch(stream: DataFrame, out: str, checkpoint: str, run: Runner = run_until_idle) -> StreamingQuery | None:
     """Posts per author screen name in each micro-batch, one partition per batch."""
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         counts = _screen_names(batch).groupBy("screen_name").agg(F.count(F.lit(1)).alias("posts"))
         write_batch_partition(counts, out, batch_id)
 
-    run_until_idle(_foreach(stream, checkpoint, per_batch))
+    return run(_foreach(stream, checkpoint, per_batch))
 
 
-def count_authors_running(stream: DataFrame, out: str, checkpoint: str) -> None:
+def count_authors_running(stream: DataFrame, out: str, checkpoint: str, run: Runner = run_until_idle) -> StreamingQuery | None:
     """Running posts per screen name; each batch writes the counts it updated.
 
     The counts live in the checkpointed state store, so a restart resumes them. The state
@@ -114,7 +129,7 @@ def count_authors_running(stream: DataFrame, out: str, checkpoint: str) -> None:
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         write_batch_partition(batch, out, batch_id)
 
-    run_until_idle(_foreach(counts, checkpoint, per_batch).outputMode("update"))
+    return run(_foreach(counts, checkpoint, per_batch).outputMode("update"))
 
 
 def latest_counts(updates: DataFrame, key: list[str], value: str) -> DataFrame:
@@ -122,17 +137,17 @@ def latest_counts(updates: DataFrame, key: list[str], value: str) -> DataFrame:
     return updates.groupBy(*key).agg(F.max_by(value, "batch_id").alias(value))
 
 
-def count_messages_running(stream: DataFrame, out: str, checkpoint: str) -> None:
+def count_messages_running(stream: DataFrame, out: str, checkpoint: str, run: Runner = run_until_idle) -> StreamingQuery | None:
     """Running total of messages; each batch writes the new total."""
     total = stream.groupBy().agg(F.count(F.lit(1)).alias("messages"))
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         write_batch_partition(batch, out, batch_id)
 
-    run_until_idle(_foreach(total, checkpoint, per_batch).outputMode("update"))
+    return run(_foreach(total, checkpoint, per_batch).outputMode("update"))
 
 
-def count_batch_sizes(stream: DataFrame, out: str, checkpoint: str) -> None:
+def count_batch_sizes(stream: DataFrame, out: str, checkpoint: str, run: Runner = run_until_idle) -> StreamingQuery | None:
     """Messages per micro-batch; an empty batch is skipped before any other work."""
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
@@ -140,10 +155,17 @@ def count_batch_sizes(stream: DataFrame, out: str, checkpoint: str) -> None:
             return
         write_batch_partition(batch.agg(F.count(F.lit(1)).alias("messages")), out, batch_id)
 
-    run_until_idle(_foreach(stream, checkpoint, per_batch))
+    return run(_foreach(stream, checkpoint, per_batch))
 
 
-def preview_batches(stream: DataFrame, out: str, checkpoint: str, rows: int = PREVIEW_ROWS, show: bool = False) -> None:
+def preview_batches(
+    stream: DataFrame,
+    out: str,
+    checkpoint: str,
+    rows: int = PREVIEW_ROWS,
+    show: bool = False,
+    run: Runner = run_until_idle,
+) -> StreamingQuery | None:
     """The first ``rows`` records of each micro-batch, kept per batch (and printed when
     ``show`` is set)."""
 
@@ -153,7 +175,7 @@ def preview_batches(stream: DataFrame, out: str, checkpoint: str, rows: int = PR
             head.show(rows, truncate=80)
         write_batch_partition(head, out, batch_id)
 
-    run_until_idle(_foreach(stream, checkpoint, per_batch))
+    return run(_foreach(stream, checkpoint, per_batch))
 
 
 def tracked_messages(posts: DataFrame, terms: list[str]) -> DataFrame:
@@ -161,7 +183,14 @@ def tracked_messages(posts: DataFrame, terms: list[str]) -> DataFrame:
     return track_filter(posts, terms).select(F.to_json(F.struct(*POST_COLUMNS)).alias("value"))
 
 
-def publish_stream(posts: DataFrame, terms: list[str], topic_folder: str, checkpoint: str, fmt: str = "text") -> None:
+def publish_stream(
+    posts: DataFrame,
+    terms: list[str],
+    topic_folder: str,
+    checkpoint: str,
+    fmt: str = "text",
+    run: Runner = run_until_idle,
+) -> StreamingQuery | None:
     """Publish a stream of decoded posts that match the tracked terms to a topic.
 
     Tracking is a projection, so it runs inside each micro-batch without state. With the
@@ -169,7 +198,7 @@ def publish_stream(posts: DataFrame, terms: list[str], topic_folder: str, checkp
     ``fmt="kafka"`` (and the connector's options on the writer) the same values go to a
     Kafka topic.
     """
-    run_until_idle(
+    return run(
         tracked_messages(posts, terms)
         .writeStream.format(fmt)
         .option("checkpointLocation", checkpoint)
@@ -183,25 +212,27 @@ def landing_rows(stream: DataFrame) -> DataFrame:
     return M.valid_posts(stream, keep).withColumn("event_date", F.to_date(D.event_time("created_at")))
 
 
-def land_posts(stream: DataFrame, landing: str, quarantine: str, checkpoint: str) -> None:
-    """Land valid messages partitioned by ``event_date`` and quarantine invalid ones.
+def land_posts(
+    stream: DataFrame, landing: str, quarantine: str, checkpoint: str, run: Runner = run_until_idle
+) -> StreamingQuery | None:
+    """Land valid messages by batch and ``event_date`` and quarantine invalid ones.
 
-    Both outputs are file sinks with their own checkpoints, so each message is stored
-    exactly once across restarts and replays.
+    Each micro-batch is decoded once for both. A batch that is replayed replaces its own
+    partitions, so each message is stored exactly once across restarts.
     """
-    run_until_idle(
-        landing_rows(stream)
-        .writeStream.format("parquet")
-        .partitionBy("event_date")
-        .option("checkpointLocation", f"{checkpoint}/landing")
-        .option("path", landing)
-    )
-    run_until_idle(
-        M.rejected_messages(stream)
-        .writeStream.format("parquet")
-        .option("checkpointLocation", f"{checkpoint}/quarantine")
-        .option("path", quarantine)
-    )
+
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        decoded = M.decode_posts(batch, ["topic_partition", "msg_offset", "received_at"]).persist()
+        try:
+            valid = decoded.where(F.col("reason").isNull()).drop("corrupt_record", "reason", "value")
+            dated = valid.withColumn("event_date", F.to_date(D.event_time("created_at")))
+            write_batch_partition(dated, landing, batch_id, within=("event_date",))
+            bad = decoded.where(F.col("reason").isNotNull()).select("topic_partition", "msg_offset", "reason", "value")
+            write_batch_partition(bad, quarantine, batch_id)
+        finally:
+            decoded.unpersist()
+
+    return run(_foreach(stream, checkpoint, per_batch))
 
 
 def enrich_stream(
@@ -212,7 +243,8 @@ def enrich_stream(
     checkpoint: str,
     interval_seconds: float | None = 5,
     author_counts: str | None = None,
-) -> None:
+    run: Runner = run_until_idle,
+) -> StreamingQuery | None:
     """Enrich every micro-batch and write it to the index; invalid messages go to the
     quarantine. With ``author_counts`` the same batch also feeds the per-author counts.
 
@@ -238,7 +270,7 @@ def enrich_stream(
         finally:
             decoded.unpersist()
 
-    run_until_idle(_foreach(stream, checkpoint, per_batch), interval_seconds)
+    return run(_foreach(stream, checkpoint, per_batch), interval_seconds)
 
 
 def scored_originals(stream: DataFrame, model: SentimentModel) -> DataFrame:
@@ -277,19 +309,20 @@ def score_originals(
     quarantine: str,
     checkpoint: str,
     interval_seconds: float | None = 3,
-) -> None:
-    """Score original compact posts into the index and quarantine undecodable ones."""
-    run_until_idle(
-        scored_originals(stream, model)
-        .writeStream.format("parquet")
-        .option("checkpointLocation", f"{checkpoint}/index")
-        .option("path", index),
-        interval_seconds,
-    )
-    run_until_idle(
-        rejected_compact(stream)
-        .writeStream.format("parquet")
-        .option("checkpointLocation", f"{checkpoint}/quarantine")
-        .option("path", quarantine),
-        interval_seconds,
-    )
+    run: Runner = run_until_idle,
+) -> StreamingQuery | None:
+    """Score original compact posts into the index and quarantine undecodable ones.
+
+    Both are written from one read of each micro-batch, in which a lexicon of any size can be
+    joined; a replayed batch replaces what it wrote.
+    """
+
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            write_batch_partition(scored_originals(batch, model), index, batch_id)
+            write_batch_partition(rejected_compact(batch), quarantine, batch_id)
+        finally:
+            batch.unpersist()
+
+    return run(_foreach(stream, checkpoint, per_batch), interval_seconds)

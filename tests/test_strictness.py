@@ -10,6 +10,7 @@ from murmur.plans import stream_jobs
 from murmur.sinks.index import append_counted, append_rows
 from murmur.sources import messages
 from murmur.sources.files import read_trend_files
+from murmur.streaming import jobs
 
 # Made-up messages, each damaged in one way.
 DAMAGED = ['{"a":1}{"b":2}', '{"a":1}}', 'junk}', '{"a":1} junk}', "{'a':1}", '{"a":1}]', '{"a":"x\ny"}', "[1]", '"{}"', "", '{"a":1},{"b":2}']
@@ -59,3 +60,33 @@ def test_a_failed_write_is_raised_or_counted_as_none(spark, tmp_path):
 def test_trend_files_may_be_named_by_snapshot(spark, tmp_path):
     (tmp_path / "42.json").write_text('[{"trends": [{"name": "#A", "tweet_volume": 5}]}]')
     assert [tuple(r) for r in read_trend_files(spark, str(tmp_path)).collect()] == [(42, 0, "#A", 5)]
+
+
+def test_a_running_job_takes_new_files_and_a_restart_goes_on(spark, small_tables, tmp_path):
+    log = spark.read.parquet(f"{small_tables}/post_messages.parquet").where("topic <> 'compact_posts'")
+    topic = log.first().topic
+    folder, out = f"{tmp_path}/log", f"{tmp_path}/out"
+
+    def add(part):
+        log.where(F.pmod("msg_offset", F.lit(3)) == part).coalesce(1).write.mode("append").parquet(folder)
+
+    def start():
+        stream = messages.stream_topic_files(spark, folder, topic)
+        return jobs.land_posts(stream, f"{out}/landed", f"{out}/refused", f"{out}/checkpoint", run=jobs.keep_running)
+
+    add(0)
+    query = start()
+    query.processAllAvailable()
+    assert query.isActive
+    add(1)
+    query.processAllAvailable()
+    query.stop()
+    add(2)
+    query = start()
+    query.processAllAvailable()
+    query.stop()
+    stored = [spark.read.parquet(f"{out}/{x}").select("topic_partition", "msg_offset") for x in ("landed", "refused")]
+    assert sorted(map(tuple, stored[0].union(stored[1]).collect())) == sorted(
+        map(tuple, log.select("topic_partition", "msg_offset").collect())
+    )
+    assert stored[1].count() == messages.rejected_messages(log).count() > 0
