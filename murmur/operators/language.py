@@ -117,23 +117,27 @@ class LanguageModel:
         self, df: DataFrame, text: str, keep: list[str], out: str = "lang", broadcast_limit: int = BROADCAST_GRAMS
     ) -> DataFrame:
         """Most probable label of ``text`` for every row of ``df``; returns ``keep`` columns
-        and ``out``. Every input row gives one output row, duplicates included. The gram
+        and ``out``. Every input row gives one output row, duplicates included. Each distinct
+        text is scored once, under two hashes of it, and its label joined back, so that the
+        other columns never go through the expansion into grams. The gram
         table is broadcast when it has at most ``broadcast_limit`` rows; otherwise it is a
         shuffle join, where adaptive execution splits the partitions of very common grams."""
-        rk, grams, count = "__lang_row", "__lang_grams", "__lang_count"
-        rows = df.select(
-            *keep,
-            F.monotonically_increasing_id().alias(rk),
-            text_grams(text).alias(grams),
-        ).withColumn(count, F.when(F.col(grams).isNull(), F.lit(0)).otherwise(F.size(grams)))
+        key, grams, count = ["__lang_key", "__lang_check"], "__lang_grams", "__lang_count"
+        hashed = df.select(*keep, F.col(text).alias("__lang_text")).select(
+            "*", F.xxhash64("__lang_text").alias(key[0]), F.hash("__lang_text").alias(key[1])
+        )
+        texts = hashed.select(*key, "__lang_text").dropDuplicates(key)
+        rows = texts.select(*key, text_grams("__lang_text").alias(grams)).withColumn(
+            count, F.when(F.col(grams).isNull(), F.lit(0)).otherwise(F.size(grams))
+        )
         gram, weight = "__lang_gram", "__lang_w"
-        exploded = rows.select(rk, count, *keep, F.explode_outer(grams).alias(gram))
+        exploded = rows.select(*key, count, F.explode_outer(grams).alias(gram))
         weights = self.weights.select(F.col("gram").alias(gram), F.col("w").alias(weight))
         if self.vocabulary <= broadcast_limit:
             weights = F.broadcast(weights)
         joined = exploded.join(weights, gram, "left")
         n = len(self.languages)
-        sums = joined.groupBy(rk, count, *keep).agg(
+        sums = joined.groupBy(*key, count).agg(
             *[F.sum(F.col(weight)[i]).alias(f"__lang_s{i}") for i in range(n)]
         )
         scores = F.array(
@@ -148,4 +152,5 @@ class LanguageModel:
         label = F.when(F.col(count) == 0, F.lit(UNKNOWN)).otherwise(
             F.element_at(F.lit(list(self.languages)), best)
         )
-        return sums.select(*keep, label.alias(out))
+        labels = sums.select(*key, label.alias(out))
+        return hashed.drop("__lang_text").join(labels, key).select(*keep, out)
