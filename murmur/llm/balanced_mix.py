@@ -130,7 +130,8 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most: flo
     times = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size"))
     mixed = counted.join(F.broadcast(targets), counted["source"].eqNullSafe(targets["of"])).withColumn("times", times)
     mixed = mixed.withColumn("whole", F.floor(F.col("times") + NEAR)).drop("of")
-    extra = sample_copies(mixed.where("size > 0").withColumn("chance", F.greatest(F.col("times") - F.col("whole"), F.lit(0.0))))
+    chance = F.greatest(F.col("times") - F.col("whole"), F.lit(0.0))
+    extra = sample_copies(mixed.where("size > 0").withColumn("chance", chance))
     copies = F.when(F.col("size") == 0, 1).otherwise(F.col("whole") + F.coalesce("extra", F.lit(0)))
     return mixed.join(extra, ["row", "copy"], "left").select(
         "doc_id", "row", "copy", "source", "size", "source_size", "target", copies.cast("long").alias("copies")

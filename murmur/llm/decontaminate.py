@@ -42,7 +42,9 @@ def windows(texts: DataFrame, name: str, size: int, step: int) -> DataFrame:
     hashed = worded.select(
         name,
         "words",
-        F.transform("words", lambda w: F.xxhash64(F.when(w.startswith(MARK), F.substring(w, 1, 2)).otherwise(w))).alias("hs"),
+        F.transform(
+            "words", lambda w: F.xxhash64(F.when(w.startswith(MARK), F.substring(w, 1, 2)).otherwise(w))
+        ).alias("hs"),
         F.exists("words", lambda w: w.startswith(MARK)).alias("marked"),
     ).where(F.size("hs") >= size)
 

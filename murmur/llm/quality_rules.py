@@ -96,8 +96,9 @@ def apply_quality_rules(
     its documents. A document is depleted when over ``max_removed_share`` of its text goes.
 
     Returns the columns of ``docs`` with the measures, ``base_failed``, ``removed_chars``,
-    ``kept_text`` and ``kept``, which replace columns of these names. Null texts count as empty and fail. A null source is a host of
-    its own. Repeated rows are judged alike; every input row gives one row.
+    ``kept_text`` and ``kept``, which replace columns of these names. Null texts count as empty
+    and fail. A null source is a host of its own. Repeated rows are judged alike; every input
+    row gives one row.
     """
     over = line_spread(docs, min_line_chars).where(
         (F.col("families") > max_documents) & (F.col("families") >= min_spread * F.col("documents"))

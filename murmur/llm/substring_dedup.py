@@ -166,9 +166,9 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     runs = whole.union(in_part).groupBy("anchor", "passage").agg(F.collect_list(F.struct("first", "stop")).alias("runs"))
     runs = saved(runs)  # so that the join can split a passage that very many texts hold
     placed = cut.select("row", "start", "anchor", "passage").join(runs, ["anchor", "passage"])
-    placed = placed.select("row", "start", F.explode("runs").alias("run")).select(
-        "row", F.struct((F.col("start") + F.col("run.first")).alias("first"), (F.col("start") + F.col("run.stop")).alias("stop")).alias("x")
-    )
+    placed = placed.select("row", "start", F.explode("runs").alias("run"))
+    first, stop = F.col("start") + F.col("run.first"), F.col("start") + F.col("run.stop")
+    placed = placed.select("row", F.struct(first.alias("first"), stop.alias("stop")).alias("x"))
     found = placed.groupBy("row").agg(F.collect_list("x").alias("found"))
     return found.mapInPandas(merged_spans, "row long, removed array<struct<start: long, stop: long>>")
 
@@ -180,7 +180,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     of a string are judged on the texts as given, so all of them go. A null text is empty.
     """
     spans = saved(repeated_spans(docs))
-    named = docs.select("doc_id", row_key(docs).alias("row"), F.encode(F.coalesce("text", F.lit("")), "UTF-8").alias("bytes"))
+    data = F.encode(F.coalesce("text", F.lit("")), "UTF-8")
+    named = docs.select("doc_id", row_key(docs).alias("row"), data.alias("bytes"))
     joined = named.join(spans, "row", "left")
     starts = F.concat(F.array(F.lit(0).cast("long")), F.col("removed.stop"))
     stops = F.concat(F.col("removed.start"), F.array(F.octet_length("bytes").cast("long")))
