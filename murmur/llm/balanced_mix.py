@@ -126,9 +126,10 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most: flo
         alike.select("doc_id", "source", "row", "size", F.explode(F.sequence(F.lit(1), "n")).alias("copy"))
     )
     sizes = counted.groupBy("source").agg(F.sum("size").alias("source_size"))
-    targets = source_targets(sizes, weights, most).withColumnRenamed("source", "of")
+    # Written first: its size is then known, and Spark broadcasts it only if it is small.
+    targets = saved(source_targets(sizes, weights, most).withColumnRenamed("source", "of"))
     times = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size"))
-    mixed = counted.join(F.broadcast(targets), counted["source"].eqNullSafe(targets["of"])).withColumn("times", times)
+    mixed = counted.join(targets, counted["source"].eqNullSafe(targets["of"])).withColumn("times", times)
     mixed = mixed.withColumn("whole", F.floor(F.col("times") + NEAR)).drop("of")
     chance = F.greatest(F.col("times") - F.col("whole"), F.lit(0.0))
     extra = sample_copies(mixed.where("size > 0").withColumn("chance", chance))

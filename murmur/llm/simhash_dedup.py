@@ -24,7 +24,8 @@ from murmur.llm.text import read_table, row_key, without
 
 BITS = 64
 HASH_SEED = 42
-#: Buckets above this size are split by the tables of another covering before they are searched.
+#: Buckets with more fingerprints are split by the tables of another covering. For a radius of 2 both
+#: together drop 15 positions at most, so no bucket then holds over 32,768.
 LARGE_BUCKET = 20_000
 
 
@@ -54,16 +55,8 @@ def covering_masks(radius: int, shift: int = 0) -> list[int]:
     return [m - (1 << BITS) if m >> (BITS - 1) else m for m in masks]
 
 
-def bucket_links(members: np.ndarray, radius: int, level: int = 1) -> Iterator[tuple[int, int]]:
+def bucket_links(members: np.ndarray, radius: int) -> Iterator[tuple[int, int]]:
     """Links that connect what ``radius`` connects among distinct fingerprints, one fewer than there are."""
-    if len(members) > LARGE_BUCKET and level < 4:
-        for mask in covering_masks(radius, level):
-            keys = members & mask
-            order = np.argsort(keys, kind="stable")
-            for part in np.split(members[order], np.flatnonzero(np.diff(keys[order])) + 1):
-                if len(part) > 1:
-                    yield from bucket_links(part, radius, level + 1)
-        return
     rest = members
     reached: list[int] = []
     while len(rest):
@@ -76,13 +69,23 @@ def bucket_links(members: np.ndarray, radius: int, level: int = 1) -> Iterator[t
         rest = rest[~near]
 
 
+def dealt(members: DataFrame, masks: list[int]) -> DataFrame:
+    """``members`` (``fingerprint, bucket``) dealt, within their bucket, to one of each table's buckets."""
+    keys = [F.xxhash64("bucket", F.lit(t), F.col("fingerprint").bitwiseAND(F.lit(m))) for t, m in enumerate(masks)]
+    return members.select("fingerprint", F.explode(F.array(*keys)).alias("bucket"))
+
+
 def near_links(fingerprints: DataFrame, radius: int) -> DataFrame:
     """``a, b``: links that connect all distinct ``fingerprint`` within ``radius`` bits."""
-    distinct = fingerprints.select("fingerprint").distinct()
-    keys = F.array(*[F.col("fingerprint").bitwiseAND(F.lit(m)) for m in covering_masks(radius)])
+    distinct = fingerprints.select("fingerprint").distinct().withColumn("bucket", F.lit(0))
+    members = saved(dealt(distinct, covering_masks(radius)))
+    large = saved(members.groupBy("bucket").count().where(F.col("count") > LARGE_BUCKET).select("bucket"))
+    split = dealt(members.join(large, "bucket"), covering_masks(radius, shift=1))
     buckets = (
-        distinct.select("fingerprint", F.posexplode(keys).alias("table", "key"))
-        .groupBy("table", "key")
+        members.join(large, "bucket", "left_anti")
+        .select("fingerprint", "bucket")
+        .union(split)
+        .groupBy("bucket")
         .agg(F.collect_list("fingerprint").alias("members"))
         .where(F.size("members") > 1)
         .select("members")

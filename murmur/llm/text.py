@@ -40,7 +40,8 @@ def line_hash(line: Column) -> Column:
 
 def row_key(df: DataFrame) -> Column:
     """Hash of a document's id, source and text: equal only for rows that repeat each other."""
-    return F.xxhash64(df["doc_id"], df["source"], df["text"])
+    # Hashes pass over nulls, so a text without a source needs a mark against a source without a text.
+    return F.xxhash64(df["doc_id"], df["source"], df["text"], F.isnull(df["source"]))
 
 
 def without(df: DataFrame, *names: str) -> DataFrame:

@@ -23,6 +23,7 @@ from murmur.llm import (
     secret_scan,
     simhash_dedup,
     substring_dedup,
+    text,
 )
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -126,25 +127,29 @@ def test_near_duplicates_match_all_pairs(spark):
     assert len(set(group)) < len(texts) - 10
 
 
-def test_large_buckets_are_linked_like_small_ones(monkeypatch):
-    import numpy as np
-
+def test_large_buckets_are_linked_like_small_ones(spark, monkeypatch):
     draw = random.Random(5)
     members = {draw.getrandbits(40) for _ in range(60)}
     members |= {x ^ (1 << draw.randrange(64)) ^ (1 << draw.randrange(64)) for x in members for _ in range(3)}
-    members = np.array(sorted(x - 2**64 if x >> 63 else x for x in members), np.int64)
+    members = sorted(x - 2**64 if x >> 63 else x for x in members)
+    rows = spark.createDataFrame([(x,) for x in members], "fingerprint long")
 
-    def groups(links):
-        root = {int(x): int(x) for x in members}
-        links = list(links)
-        for _ in members:
+    def groups():
+        root = {x: x for x in members}
+        links = simhash_dedup.near_links(rows, 2).collect()
+        for _ in range(9):
             for a, b in links:
                 root[a] = root[b] = min(root[a], root[b])
         return root
 
-    whole = groups(simhash_dedup.bucket_links(members, 2))
-    monkeypatch.setattr(simhash_dedup, "LARGE_BUCKET", 8)
-    assert groups(simhash_dedup.bucket_links(members, 2)) == whole
+    whole = groups()
+    monkeypatch.setattr(simhash_dedup, "LARGE_BUCKET", 2)
+    assert groups() == whole and len(set(whole.values())) < len(members) / 2
+
+
+def test_a_text_without_source_is_not_a_source_without_text(spark):
+    rows = spark.createDataFrame([(1, "abc", None), (1, None, "abc")], "doc_id long, source string, text string")
+    assert rows.select(text.row_key(rows)).distinct().count() == 2
 
 
 def test_secrets_match_the_regex_module(spark):
