@@ -7,44 +7,42 @@ applied with a join on the exploded tokens (broadcast while small enough for it)
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from murmur.functions import text as T
-from murmur.operators.models import MAX_LITERAL_ROWS, collect_bounded, collect_if_small
+from murmur.operators.models import MAX_LITERAL_ROWS, collect_if_small
 
 
-def stop_word_list(stop_words: DataFrame, limit: int = MAX_LITERAL_ROWS) -> list[str]:
-    """Distinct stop words of every language, under a size check."""
-    rows = collect_bounded(stop_words.select("word").where(F.col("word").isNotNull()).distinct(), "stop_words", limit)
-    return sorted(r.word for r in rows)
+@dataclass(frozen=True)
+class StopWords:
+    """Distinct stop words of every language; a list over the literal bound stays a ``table``."""
 
+    words: tuple[str, ...]
+    table: DataFrame | None = None
 
-def _small_stop_list(stop_words: DataFrame, limit: int) -> list[str] | None:
-    rows = collect_if_small(stop_words.select("word").where(F.col("word").isNotNull()).distinct(), limit)
-    return None if rows is None else sorted(r.word for r in rows)
+    @classmethod
+    def from_table(cls, stop_words: DataFrame, limit: int = MAX_LITERAL_ROWS) -> "StopWords":
+        distinct = stop_words.select("word").where(F.col("word").isNotNull()).distinct()
+        rows = collect_if_small(distinct, limit)
+        return cls((), distinct) if rows is None else cls(tuple(sorted(r.word for r in rows)))
 
 
-def with_clean_text(
-    df: DataFrame, text: str, stop_words: DataFrame, out: str = "cleaned_text", limit: int = MAX_LITERAL_ROWS
-) -> DataFrame:
-    """Add ``out`` = the cleaned ``text`` (see ``functions.text.clean_text``). Stop lists
-    of at most ``limit`` words are embedded; longer ones are applied with a join."""
-    words = _small_stop_list(stop_words, limit)
-    if words is not None:
-        return df.withColumn(out, T.clean_text(text, words))
-    return _clean_with_join(df, text, stop_words, out)
+def with_clean_text(df: DataFrame, text: str, stop_words: StopWords, out: str = "cleaned_text") -> DataFrame:
+    """Add ``out`` = the cleaned ``text`` (see ``functions.text.clean_text``)."""
+    if stop_words.table is None:
+        return df.withColumn(out, T.clean_text(text, stop_words.words))
+    return _clean_with_join(df, text, stop_words.table, out)
 
 
-def with_dropped_stopwords(
-    df: DataFrame, text: str, stop_words: DataFrame, out: str = "out", limit: int = MAX_LITERAL_ROWS
-) -> DataFrame:
+def with_dropped_stopwords(df: DataFrame, text: str, stop_words: StopWords, out: str = "out") -> DataFrame:
     """Add ``out`` = ``text`` without stop words (case-sensitive, all languages)."""
-    words = _small_stop_list(stop_words, limit)
-    if words is not None:
-        return df.withColumn(out, T.drop_stopwords(text, words))
+    if stop_words.table is None:
+        return df.withColumn(out, T.drop_stopwords(text, stop_words.words))
     staged = df.withColumn("__sw_tokens", T.tokenize(text))
-    return _drop_tokens_by_join(staged, "__sw_tokens", stop_words, out)
+    return _drop_tokens_by_join(staged, "__sw_tokens", stop_words.table, out)
 
 
 def _clean_with_join(df: DataFrame, text: str, stop_words: DataFrame, out: str) -> DataFrame:
@@ -67,7 +65,7 @@ def _drop_tokens_by_join(staged: DataFrame, tokens: str, stop_words: DataFrame,
     itself: a deterministic key, and repeated texts cost nothing extra.
     """
     key = "__sw_key"
-    words = stop_words.select(F.col("word").alias("__sw_word")).where(F.col("__sw_word").isNotNull()).distinct()
+    words = stop_words.select(F.col("word").alias("__sw_word"))
     arrays = staged.select(F.col(tokens).alias(key)).where(F.col(key).isNotNull()).distinct()
     exploded = arrays.select(key, F.posexplode(key).alias("__sw_pos", "__sw_tok"))
     kept = exploded.join(words, F.col("__sw_tok") == F.col("__sw_word"), "left_anti")

@@ -17,7 +17,7 @@
 
 Sentiment, length and topic read the raw ``text``. Everything is a projection over the
 posts with the small model tables embedded, so the enrichment runs map-side, batch or
-streaming, and keeps the row count.
+streaming, and keeps the row count. Model tables over the bound for that are joined.
 """
 
 from __future__ import annotations
@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from murmur.functions import posts as P
 from murmur.functions import text as T
 from murmur.functions import times as D
+from murmur.operators.cleaning import StopWords, with_clean_text
 from murmur.operators.language import LanguageModel
 from murmur.operators.sentiment import SentimentModel, sentiment_label, with_polarity, with_valence
 from murmur.operators.trends import TrackTerms, tag_topic
@@ -63,7 +64,7 @@ class EnrichContext:
 
     terms: TrackTerms
     sentiment: SentimentModel
-    stop_words: tuple[str, ...]
+    stop_words: StopWords
     as_of: dt.datetime = D.DEFAULT_AS_OF
 
 
@@ -81,6 +82,7 @@ def enrich_posts(posts: DataFrame, ctx: EnrichContext) -> DataFrame:
     )
     base = with_valence(base, "text", ctx.sentiment, "sentiment", keep_tokens="__tokens")
     base = with_polarity(base, "text", ctx.sentiment, "polarity", tokens="__tokens")
+    base = with_clean_text(base, "text", ctx.stop_words, "cleaned_text")
     ts = D.event_time("created_at")
     return base.select(
         "id",
@@ -92,7 +94,7 @@ def enrich_posts(posts: DataFrame, ctx: EnrichContext) -> DataFrame:
         "user",
         "extended_tweet",
         ts.alias("@timestamp"),
-        T.clean_text("text", ctx.stop_words).alias("cleaned_text"),
+        "cleaned_text",
         "sentiment",
         "polarity",
         sentiment_label("polarity").alias("sentiment_function"),
@@ -148,6 +150,7 @@ def flat_posts(posts: DataFrame, ctx: EnrichContext, languages: LanguageModel) -
     row per post, carrying the flat columns through it instead of joining back.
     """
     scored = with_polarity(posts.select("id", "created_at", "text", "source", "user"), "text", ctx.sentiment)
+    scored = with_clean_text(scored, "text", ctx.stop_words, "cleaned_text")
     flat = scored.select(
         "id",
         F.col("user.screen_name").alias("author"),
@@ -158,7 +161,7 @@ def flat_posts(posts: DataFrame, ctx: EnrichContext, languages: LanguageModel) -
         "created_at",
         D.event_time("created_at").alias("@timestamp"),
         F.col("text").alias("message"),
-        T.clean_text("text", ctx.stop_words).alias("cleaned_text"),
+        "cleaned_text",
         sentiment_label("polarity").alias("sentiment_function"),
         "polarity",
         P.device_class("source").alias("source"),

@@ -28,10 +28,9 @@ from murmur.operators.models import collect_bounded
 from murmur.session import run_folder
 
 UNKNOWN = "unknown"
-# Gram tables at most this many rows are broadcast to the scoring join. A row is a gram of
-# at most three characters and one double per language: about 100 bytes for six
-# languages, so the bound keeps the broadcast near 25 MB.
-BROADCAST_GRAMS = 250_000
+# Gram tables of at most this many weights (one per gram and language) are broadcast to the
+# scoring join: about 25 MB, however many languages there are.
+BROADCAST_WEIGHTS = 1_500_000
 # Largest number of language labels a model may hold (they become columns).
 MAX_LANGUAGES = 500
 
@@ -114,13 +113,13 @@ class LanguageModel:
         return cls(languages, constants, costs, spark.read.parquet(folder), vocabulary)
 
     def detect(
-        self, df: DataFrame, text: str, keep: list[str], out: str = "lang", broadcast_limit: int = BROADCAST_GRAMS
+        self, df: DataFrame, text: str, keep: list[str], out: str = "lang", broadcast_limit: int = BROADCAST_WEIGHTS
     ) -> DataFrame:
         """Most probable label of ``text`` for every row of ``df``; returns ``keep`` columns
         and ``out``. Every input row gives one output row, duplicates included. Each distinct
         text is scored once, under two hashes of it, and its label joined back, so that the
         other columns never go through the expansion into grams. The gram
-        table is broadcast when it has at most ``broadcast_limit`` rows; otherwise it is a
+        table is broadcast when it has at most ``broadcast_limit`` weights; otherwise it is a
         shuffle join, where adaptive execution splits the partitions of very common grams."""
         key, grams, count = ["__lang_key", "__lang_check"], "__lang_grams", "__lang_count"
         hashed = df.select(*keep, F.col(text).alias("__lang_text")).select(
@@ -133,7 +132,7 @@ class LanguageModel:
         gram, weight = "__lang_gram", "__lang_w"
         exploded = rows.select(*key, count, F.explode_outer(grams).alias(gram))
         weights = self.weights.select(F.col("gram").alias(gram), F.col("w").alias(weight))
-        if self.vocabulary <= broadcast_limit:
+        if self.vocabulary * len(self.languages) <= broadcast_limit:
             weights = F.broadcast(weights)
         joined = exploded.join(weights, gram, "left")
         n = len(self.languages)

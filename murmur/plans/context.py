@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import SparkSession
 
 from murmur.functions.times import DEFAULT_AS_OF
-from murmur.operators.cleaning import stop_word_list
+from murmur.operators.cleaning import StopWords
 from murmur.operators.enrich import EnrichContext
 from murmur.operators.sentiment import SentimentModel
 from murmur.operators.trends import DEFAULT_TOP_N, TrackTerms, current_terms, read_keyword
@@ -40,6 +40,6 @@ def enrich_context(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DE
     return EnrichContext(
         terms=terms(spark, tables_dir),
         sentiment=sentiment_model(spark, tables_dir),
-        stop_words=tuple(stop_word_list(tables.stop_words(spark, tables_dir))),
+        stop_words=StopWords.from_table(tables.stop_words(spark, tables_dir)),
         as_of=as_of,
     )

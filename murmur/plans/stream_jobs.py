@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
+from murmur.operators.enrich import enrich_posts
 from murmur.plans import context
 from murmur.session import run_folder, use_utc
 from murmur.sources import messages as M
@@ -128,8 +129,9 @@ def micro_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     with the batch that wrote them."""
     ctx = context.enrich_context(spark, tables_dir)
     root = run_folder(spark, "micro_batch")
+    stream = _stream(spark, tables_dir)
     S.enrich_stream(
-        _stream(spark, tables_dir),
+        stream,
         ctx,
         f"{root}/main_index",
         f"{root}/quarantine",
@@ -137,7 +139,8 @@ def micro_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
         ENRICH_INTERVAL_SECONDS,
         author_counts=f"{root}/author_counts",
     )
-    return spark.read.parquet(f"{root}/main_index").withColumn("batch_id", F.col("batch_id").cast("bigint"))
+    schema = enrich_posts(M.valid_posts(stream), ctx).schema.add("batch_id", "long")
+    return _written(spark, f"{root}/main_index", schema)
 
 
 def score_original_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -145,14 +148,15 @@ def score_original_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
     model = context.sentiment_model(spark, tables_dir)
     root = run_folder(spark, "score_original_posts")
+    stream = _stream(spark, tables_dir, M.COMPACT_TOPIC)
     S.score_originals(
-        _stream(spark, tables_dir, M.COMPACT_TOPIC),
+        stream,
         model,
         f"{root}/index",
         f"{root}/quarantine",
         f"{root}/checkpoint",
         COMPACT_INTERVAL_SECONDS,
     )
-    return spark.read.parquet(f"{root}/index").select(
+    return _written(spark, f"{root}/index", S.scored_originals(stream, model).schema).select(
         "topic_partition", "msg_offset", "user", "text", "date_local", "sentiment"
     )

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from murmur.functions import text as T
-from murmur.operators.cleaning import with_clean_text, with_dropped_stopwords
+from murmur.operators.cleaning import StopWords, with_clean_text, with_dropped_stopwords
 from murmur.session import use_utc
 from murmur.sources import tables
 
@@ -86,7 +86,8 @@ def drop_stopwords(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Post text without the stop words of any language (case-sensitive)."""
     use_utc(spark)
     posts = tables.posts(spark, tables_dir).select("id", "text")
-    return with_dropped_stopwords(posts, "text", tables.stop_words(spark, tables_dir), "out").select("id", "out")
+    listed = StopWords.from_table(tables.stop_words(spark, tables_dir))
+    return with_dropped_stopwords(posts, "text", listed, "out").select("id", "out")
 
 
 def clean_text(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -94,7 +95,8 @@ def clean_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     numbers, punctuation, repeated words and stop words."""
     use_utc(spark)
     posts = tables.posts(spark, tables_dir).select("id", "text")
-    return with_clean_text(posts, "text", tables.stop_words(spark, tables_dir), "out").select("id", "out")
+    listed = StopWords.from_table(tables.stop_words(spark, tables_dir))
+    return with_clean_text(posts, "text", listed, "out").select("id", "out")
 
 
 def cleaned_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -106,7 +108,7 @@ def cleaned_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     use_utc(spark)
     posts = tables.posts(spark, tables_dir).select("lang", "text").where(F.col("text").isNotNull())
-    cleaned = with_clean_text(posts, "text", tables.stop_words(spark, tables_dir), "__clean")
+    cleaned = with_clean_text(posts, "text", StopWords.from_table(tables.stop_words(spark, tables_dir)), "__clean")
     words = cleaned.select(
         "lang", F.filter(F.split(F.col("__clean"), " "), lambda w: w != "").alias("__words")
     )

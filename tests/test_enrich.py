@@ -8,7 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from murmur.operators import enrich as E
+from murmur.operators.cleaning import StopWords
 from murmur.operators.language import LanguageModel, training_split
+from murmur.operators.sentiment import SentimentModel
 from murmur.plans import context, post_jobs
 from murmur.sources import tables
 
@@ -64,3 +66,15 @@ def test_flat_posts(spark, tables_dir):
 
 def test_sink_write_count(spark, tables_dir):
     assert post_jobs.sink_write_count(spark, tables_dir).first().written == tables.posts(spark, tables_dir).count()
+
+
+def test_long_model_tables_are_joined_with_the_same_result(spark, small_tables):
+    ctx = context.enrich_context(spark, small_tables)
+    joined = E.EnrichContext(
+        terms=ctx.terms,
+        sentiment=SentimentModel.from_tables(tables.lexicon(spark, small_tables), tables.modifiers(spark, small_tables), limit=1),
+        stop_words=StopWords.from_table(tables.stop_words(spark, small_tables), limit=1),
+    )
+    posts = tables.posts(spark, small_tables)
+    got, want = (sorted(map(str, E.enrich_posts(posts, c).collect())) for c in (joined, ctx))
+    assert got == want

@@ -6,6 +6,8 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from murmur.operators.enrich import enrich_posts
+from murmur.plans import context, stream_jobs
 from murmur.session import run_folder
 from murmur.sources import messages as M
 from murmur.sources import tables
@@ -41,28 +43,31 @@ def test_author_counts_per_batch_sum_to_batch_counts(spark, log_folder):
     assert sorted(summed.collect()) == sorted(expected.collect())
 
 
-def test_running_counts_survive_restart(spark, log_folder):
+def test_running_counts_survive_restart(spark, tables_dir):
+    """The second run sees only the messages added since the first, and goes on from its counts."""
     root = run_folder(spark, "t_running")
-    # First run sees one file per batch and is stopped after two batches.
-    first = (
-        _stream(spark, log_folder)
-        .select("value")
-        .transform(S._screen_names)
-        .groupBy("screen_name")
-        .agg(F.count(F.lit(1)).alias("posts"))
-        .writeStream.option("checkpointLocation", f"{root}/cp")
-        .outputMode("update")
-        .foreachBatch(lambda b, i: S.write_batch_partition(b, f"{root}/out", i))
-        .trigger(processingTime="1 second")
-        .start()
-    )
-    first.processAllAvailable()
-    first.stop()
-    # The restart resumes from the checkpoint and drains the rest.
-    S.count_authors_running(_stream(spark, log_folder), f"{root}/out", f"{root}/cp")
-    final = S.latest_counts(spark.read.parquet(f"{root}/out"), ["screen_name"], "posts")
-    expected = S._screen_names(_batch(spark, log_folder)).groupBy("screen_name").agg(F.count(F.lit(1)).alias("posts"))
-    assert sorted(final.collect()) == sorted(expected.collect())
+    log = tables.post_messages(spark, tables_dir)
+    seen = []
+    for half in (0, 1):
+        log.where(F.pmod("msg_offset", F.lit(2)) == half).write.mode("append").parquet(f"{root}/log")
+        S.count_authors_running(_stream(spark, f"{root}/log", 100), f"{root}/out", f"{root}/cp")
+        final = S.latest_counts(spark.read.parquet(f"{root}/out"), ["screen_name"], "posts")
+        expected = S._screen_names(_batch(spark, f"{root}/log")).groupBy("screen_name").agg(F.count(F.lit(1)).alias("posts"))
+        assert sorted(final.collect()) == sorted(expected.collect())
+        seen.append(final.agg(F.sum("posts")).first()[0])
+    assert 0 < seen[0] < seen[1]
+
+
+def test_streamed_enrichment_and_scores_equal_batch_results(spark, small_tables):
+    ctx = context.enrich_context(spark, small_tables)
+    log = tables.post_messages(spark, small_tables)
+    posts = M.valid_posts(log.where(F.col("topic") == TOPIC))
+    compact = S.scored_originals(log.where(F.col("topic") == M.COMPACT_TOPIC), ctx.sentiment)
+    for streamed, batch in (
+        (stream_jobs.micro_batch(spark, small_tables).drop("batch_id"), enrich_posts(posts, ctx)),
+        (stream_jobs.score_original_posts(spark, small_tables), compact),
+    ):
+        assert sorted(map(str, streamed.collect())) == sorted(map(str, batch.collect())) != []
 
 
 def test_landing_equals_batch_decode_and_replay_is_idempotent(spark, log_folder):
@@ -121,8 +126,6 @@ def test_text_scan_equals_batch_decode(spark, log_folder):
 
 
 def test_publish_stream_equals_batch_tracking(spark, tables_dir):
-    from murmur.plans import context
-
     terms = context.terms(spark, tables_dir).ordered
     folder = run_folder(spark, "t_posts")
     tables.posts(spark, tables_dir).repartition(3).write.parquet(folder)

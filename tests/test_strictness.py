@@ -37,15 +37,15 @@ def test_a_line_feed_after_a_time_is_not_part_of_it(spark, text):
 
 
 def test_streams_read_part_files_and_missing_topics(spark, small_tables, tmp_path):
-    for name in ("track_keywords", "trend_snapshots"):
-        spark.read.parquet(f"{small_tables}/{name}.parquet").write.parquet(f"{tmp_path}/parts/{name}.parquet")
-        spark.read.parquet(f"{small_tables}/{name}.parquet").write.parquet(f"{tmp_path}/none/{name}.parquet")
+    for name in ("track_keywords", "trend_snapshots", "lexicon", "modifiers", "stop_words"):
+        for folder in ("parts", "none"):
+            spark.read.parquet(f"{small_tables}/{name}.parquet").write.parquet(f"{tmp_path}/{folder}/{name}.parquet")
     log = spark.read.parquet(f"{small_tables}/post_messages.parquet")
     log.repartition(3).write.parquet(f"{tmp_path}/parts/post_messages.parquet")
-    log.where(F.col("topic") == "compact_posts").write.parquet(f"{tmp_path}/none/post_messages.parquet")
+    log.where(F.col("topic") == "another").write.parquet(f"{tmp_path}/none/post_messages.parquet")
     for job in (stream_jobs.stream_scan, stream_jobs.land_post_messages):
         assert job(spark, f"{tmp_path}/parts").count() == job(spark, small_tables).count()
-    for job in (stream_jobs.batch_sizes, stream_jobs.author_counts_per_batch, stream_jobs.batch_preview, stream_jobs.land_post_messages):
+    for job in (stream_jobs.batch_sizes, stream_jobs.author_counts_per_batch, stream_jobs.batch_preview, stream_jobs.land_post_messages, stream_jobs.micro_batch, stream_jobs.score_original_posts):
         assert job(spark, f"{tmp_path}/none").count() == 0
 
 

@@ -87,11 +87,11 @@ def test_clean_text_examples(spark, text, expected):
 
 def test_clean_text_matches_stepwise_chain_on_posts(spark, tables_dir, odd_tables):
     """The fused cleaning equals the literal ten-step chain on every post text."""
-    from murmur.operators.cleaning import stop_word_list
+    from murmur.operators.cleaning import StopWords
     from murmur.sources import tables
 
     for folder in (tables_dir, odd_tables):
-        words = stop_word_list(tables.stop_words(spark, folder))
+        words = StopWords.from_table(tables.stop_words(spark, folder)).words
         posts = tables.posts(spark, folder).select("text")
         diff = posts.where(
             ~F.equal_null(T.clean_text("text", words), T.clean_text_stepwise("text", words))
@@ -101,7 +101,7 @@ def test_clean_text_matches_stepwise_chain_on_posts(spark, tables_dir, odd_table
 
 def test_join_path_for_long_stop_lists_matches_literal_path(spark, tables_dir, odd_tables):
     """Stop lists too long to embed are applied with a join; results are the same."""
-    from murmur.operators.cleaning import with_clean_text, with_dropped_stopwords
+    from murmur.operators.cleaning import StopWords, with_clean_text, with_dropped_stopwords
     from murmur.sources import tables
 
     for folder in (tables_dir, odd_tables):
@@ -109,8 +109,8 @@ def test_join_path_for_long_stop_lists_matches_literal_path(spark, tables_dir, o
         posts = tables.posts(spark, folder).select("id", "text").withColumn("k", F.monotonically_increasing_id())
         posts = posts.cache()
         for fn in (with_clean_text, with_dropped_stopwords):
-            literal = fn(posts, "text", words, "a")
-            joined = fn(posts, "text", words, "b", limit=1)
+            literal = fn(posts, "text", StopWords.from_table(words), "a")
+            joined = fn(posts, "text", StopWords.from_table(words, limit=1), "b")
             both = literal.join(joined.select("k", "b"), "k")
             assert both.count() == posts.count()
             assert both.where(~F.equal_null("a", "b")).count() == 0
