@@ -63,7 +63,8 @@ def bucket_links(members: np.ndarray, radius: int) -> Iterator[tuple[int, int]]:
         if not reached:
             reached, rest = [rest[0]], rest[1:]
         at = reached.pop()
-        near = np.bitwise_count(rest ^ at) <= radius
+        # Of a negative number, bitwise_count counts the bits of its absolute value.
+        near = np.bitwise_count((rest ^ at).view(np.uint64)) <= radius
         yield from ((int(at), int(x)) for x in rest[near])
         reached.extend(rest[near])
         rest = rest[~near]

@@ -147,6 +147,16 @@ def test_large_buckets_are_linked_like_small_ones(spark, monkeypatch):
     assert groups() == whole and len(set(whole.values())) < len(members) / 2
 
 
+def test_links_count_the_highest_bit_like_any_other(spark):
+    draw = random.Random(6)
+    pairs = [(x, x ^ 1 << 63 ^ 1 << k) for k in range(63) for x in [draw.getrandbits(64)]]
+    pairs += [(x, x ^ 7 << 61) for x in [draw.getrandbits(64) for _ in range(20)]]
+    members = [x for pair in pairs for x in pair]
+    rows = spark.createDataFrame([(x - 2**64 if x >> 63 else x,) for x in members], "fingerprint long")
+    got = {frozenset((r.a % 2**64, r.b % 2**64)) for r in simhash_dedup.near_links(rows, 2).collect()}
+    assert got == {frozenset((x, y)) for x in members for y in members if 0 < (x ^ y).bit_count() <= 2}
+
+
 def test_a_text_without_source_is_not_a_source_without_text(spark):
     rows = spark.createDataFrame([(1, "abc", None), (1, None, "abc")], "doc_id long, source string, text string")
     assert rows.select(text.row_key(rows)).distinct().count() == 2
