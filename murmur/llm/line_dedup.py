@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from murmur.llm.lines import line_spread, without_lines
+from murmur.llm.lines import recurring_lines, without_lines
 from murmur.llm.text import read_table, without
 
 
@@ -23,13 +23,7 @@ def drop_boilerplate_lines(
     null; pages without a source are one site; repeated rows count as copies; a page of which
     every line goes keeps an empty text.
     """
-    pages = docs.groupBy(F.col("source").alias("site")).agg(F.count("*").alias("pages"))
-    spread = line_spread(docs, min_line_chars).where(
-        (F.col("families") >= min_pages) & (F.col("families") >= min_spread * F.col("documents"))
-    )
-    common = spread.join(pages, spread["host"].eqNullSafe(pages["site"])).where(
-        F.col("families") > max_ratio * F.col("pages")
-    )
+    common = recurring_lines(docs, min_line_chars, min_pages, min_spread, max_ratio)
     return without_lines(docs, common, min_line_chars)
 
 

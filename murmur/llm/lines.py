@@ -3,8 +3,10 @@
 A line of boilerplate stands in documents that otherwise differ. The lines of a text that was
 copied a thousand times recur as often, but in documents that are the same; removing them
 would empty every copy. So each line is counted by the *families* of documents that hold it.
-A document's family, seen from one of its lines, is the smallest hash among its other lines:
-copies, and most near copies, agree on it.
+A document's family, seen from one of its lines, is the first of its other lines in an order
+by hash: copies, and most near copies, agree on it. Where that is often another line of
+boilerplate, different documents agree too, so several orders are tried and the one with the
+most families counts.
 """
 
 from __future__ import annotations
@@ -15,6 +17,9 @@ from pyspark.sql import functions as F
 from murmur.llm.saved import saved
 from murmur.llm.text import line_hash, row_key, without
 
+#: Each number, XORed with the hashes, puts lines in another order: every eighth of the hashes comes first once.
+ORDERS = [(k - 4) << 61 for k in range(8)]
+
 
 def text_lines(text: Column, min_chars: int) -> Column:
     """``array<struct<h, n>>``: hash and length of every line of ``min_chars`` characters or more."""
@@ -25,20 +30,63 @@ def text_lines(text: Column, min_chars: int) -> Column:
     return F.filter(hashed, lambda x: x["n"] >= min_chars)
 
 
-def line_spread(docs: DataFrame, min_chars: int) -> DataFrame:
-    """``host, h, documents, families`` for every distinct line of every host.
+def two_first(hashes: Column, order: int) -> Column:
+    return F.slice(F.sort_array(F.transform(hashes, lambda x: x.bitwiseXOR(F.lit(order)))), 1, 2)
+
+
+def recurring_lines(
+    docs: DataFrame, min_chars: int, min_pages: int, min_spread: float, min_ratio: float = 0.0
+) -> DataFrame:
+    """``host, h``: the lines whose families are enough, in number and against the pages.
 
-    Documents are counted before the families are, each with map-side sums, so a line that a
-    third of all documents hold is never gathered in one task.
+    A line's families must number ``min_pages`` or more, be at least ``min_spread`` of the pages
+    that hold it, and be over ``min_ratio`` of its host's pages. Lines are counted first, with
+    map-side sums, and families only for those that enough pages hold.
     """
     hashes = F.sort_array(F.array_distinct(text_lines(F.col("text"), min_chars)["h"]))
-    held = docs.select(F.col("source").alias("host"), hashes.alias("hs")).select(
-        "host", F.get("hs", F.lit(0)).alias("first"), F.get("hs", F.lit(1)).alias("second"), F.explode("hs").alias("h")
+    held = docs.select(F.col("source").alias("host"), hashes.alias("hs"))
+    pages = saved(held.withColumn("page", F.monotonically_increasing_id()))
+    sites = pages.groupBy(F.col("host").alias("site")).agg((F.count("*") * min_ratio).alias("ratio_pages"))
+    lines = pages.select("page", "host", F.explode("hs").alias("h"))
+    counted = lines.groupBy("host", "h").agg(F.count("*").alias("n")).where(F.col("n") >= min_pages)
+    common = saved(
+        counted.join(sites, F.col("host").eqNullSafe(F.col("site")))
+        .where(F.col("n") > F.col("ratio_pages"))
+        .select(F.col("host").alias("common_host"), F.col("h").alias("common_h"), "ratio_pages")
+    )
+    on_page = (
+        lines.join(common, F.col("host").eqNullSafe(F.col("common_host")) & (F.col("h") == F.col("common_h")))
+        .groupBy("page")
+        .agg(F.collect_list(F.struct("h", "ratio_pages")).alias("common"))
+    )
+    # The two first lines of each order: a line's family is the first, or the second if it is the first itself.
+    firsts = [two_first(F.col("hs"), o) for o in ORDERS]
+    seen = (
+        pages.join(on_page, "page")
+        .select("host", "common", F.array(*firsts).alias("firsts"))
+        .select("host", "firsts", F.explode("common").alias("line"))
+        .select("host", "line.*", "firsts")
     )
-    family = F.when(F.col("h") == F.col("first"), F.col("second")).otherwise(F.col("first"))
-    per_family = held.groupBy("host", "h", family.alias("family")).agg(F.count("*").alias("documents"))
-    return per_family.groupBy("host", "h").agg(
-        F.sum("documents").alias("documents"), F.count("*").alias("families")
+    families = [
+        F.when(F.get(first, F.lit(0)) == F.col("h").bitwiseXOR(F.lit(o)), F.get(first, F.lit(1))).otherwise(
+            F.get(first, F.lit(0))
+        )
+        for o, first in ((o, F.col("firsts")[k]) for k, o in enumerate(ORDERS))
+    ]
+    line = ["host", "h", "ratio_pages"]
+    return (
+        seen.select(*line, F.posexplode(F.array(*families)).alias("order", "family"))
+        .groupBy(*line, "order", "family")
+        .agg(F.count("*").alias("n"))
+        .groupBy(*line, "order")
+        .agg(F.sum("n").alias("n"), F.count("*").alias("families"))
+        .where(
+            (F.col("families") >= min_pages)
+            & (F.col("families") >= min_spread * F.col("n"))
+            & (F.col("families") > F.col("ratio_pages"))
+        )
+        .select("host", "h")
+        .distinct()
     )
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from murmur.llm.lines import line_spread, without_lines
+from murmur.llm.lines import recurring_lines, without_lines
 from murmur.llm.text import BLANKS, bind, read_table, without, words
 
 WINDOW = 8
@@ -100,9 +100,7 @@ def apply_quality_rules(
     and fail. A null source is a host of its own. Repeated rows are judged alike; every input
     row gives one row.
     """
-    over = line_spread(docs, min_line_chars).where(
-        (F.col("families") > max_documents) & (F.col("families") >= min_spread * F.col("documents"))
-    )
+    over = recurring_lines(docs, min_line_chars, max_documents + 1, min_spread)
     judged = without_lines(text_measures(docs), over, min_line_chars)
     depleted = F.col("removed_chars") > max_removed_share * F.col("text_chars")
     return judged.withColumn("kept", ~F.col("base_failed") & ~depleted).drop("text_chars")

@@ -77,6 +77,15 @@ def test_recurring_lines_go_and_copies_stay(spark):
     assert all(r.kept_text == r.text and r.removed_chars == 0 for r in cleaned[80:160])
 
 
+def test_boilerplate_of_several_lines_goes_whole(spark):
+    shared = ["\n".join(f"{prose(5000 + 9 * s + k, 5)} shared by the site" for k in range(5)) for s in range(8)]
+    rows = [(200 * s + k, "\n".join(prose(7 * (200 * s + k) + j, 9) for j in range(5)) + "\n" + shared[s], f"s{s}") for s in range(8) for k in range(100)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    left = line_dedup.drop_boilerplate_lines(docs).where("kept_text LIKE '%shared by the site%'")
+    judged = quality_rules.apply_quality_rules(docs).where("kept_text LIKE '%shared by the site%'")
+    assert left.count() == judged.count() == 0
+
+
 def test_long_repeated_strings_are_removed_exactly(spark):
     shared = prose(7, 150)
     near = shared[:450] + "?" + shared[451:]
