@@ -15,9 +15,9 @@ def drop_boilerplate_lines(
     """Take out the lines that more than ``max_ratio`` of a site's pages contain.
 
     The site is ``source``, a page is a row of ``docs`` (``doc_id, text, source``). Pages that
-    are copies of each other count once for a line, and a line goes only when its distinct
-    pages number ``min_pages`` or more and at least ``min_spread`` of all its pages, so the
-    text of a much-copied page stays. Lines of under ``min_line_chars`` characters stay.
+    are copies of each other count once, and a line goes only when the pages that otherwise
+    differ number ``min_pages`` or more and at least ``min_spread`` of those that hold it, so
+    the text of a much-copied page stays. Lines of under ``min_line_chars`` characters stay.
 
     Returns the columns of ``docs`` with ``kept_text`` and ``removed_chars``. A null text stays
     null; pages without a source are one site; repeated rows count as copies; a page of which

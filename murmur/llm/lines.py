@@ -39,13 +39,14 @@ def recurring_lines(
 ) -> DataFrame:
     """``host, h``: the lines whose families are enough, in number and against the pages.
 
+    Pages of the same lines are one page here, so no number of copies outweighs the other pages.
     A line's families must number ``min_pages`` or more, be at least ``min_spread`` of the pages
     that hold it, and be over ``min_ratio`` of its host's pages. Lines are counted first, with
     map-side sums, and families only for those that enough pages hold.
     """
     hashes = F.sort_array(F.array_distinct(text_lines(F.col("text"), min_chars)["h"]))
     held = docs.select(F.col("source").alias("host"), hashes.alias("hs"))
-    pages = saved(held.withColumn("page", F.monotonically_increasing_id()))
+    pages = saved(held.distinct().withColumn("page", F.monotonically_increasing_id()))
     sites = pages.groupBy(F.col("host").alias("site")).agg((F.count("*") * min_ratio).alias("ratio_pages"))
     lines = pages.select("page", "host", F.explode("hs").alias("h"))
     counted = lines.groupBy("host", "h").agg(F.count("*").alias("n")).where(F.col("n") >= min_pages)

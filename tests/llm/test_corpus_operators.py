@@ -86,6 +86,14 @@ def test_boilerplate_of_several_lines_goes_whole(spark):
     assert left.count() == judged.count() == 0
 
 
+def test_a_copied_page_does_not_keep_a_footer_on_others(spark):
+    footer = "All of this site is under one licence."
+    pages = [f"{prose(k, 40)}\n{footer}" for k in range(60)] + [f"{prose(99, 40)}\n{footer}"] * 140
+    docs = documents(spark, pages, source="site")
+    for cleaned in (line_dedup.drop_boilerplate_lines(docs), quality_rules.apply_quality_rules(docs)):
+        assert all(r.kept_text == r.text.removesuffix("\n" + footer) for r in cleaned.collect())
+
+
 def test_long_repeated_strings_are_removed_exactly(spark):
     shared = prose(7, 150)
     near = shared[:450] + "?" + shared[451:]
