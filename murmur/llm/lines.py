@@ -15,19 +15,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from murmur.llm.saved import saved
-from murmur.llm.text import line_hash, row_key, without
+from murmur.llm.text import BLANKS, line_hash, row_key, without
 
 #: Each number, XORed with the hashes, puts lines in another order: every eighth of the hashes comes first once.
 ORDERS = [(k - 4) << 61 for k in range(8)]
 
 
 def text_lines(text: Column, min_chars: int) -> Column:
-    """``array<struct<h, n>>``: hash and length of every line of ``min_chars`` characters or more."""
-    hashed = F.transform(
+    """``array<struct<h, n>>``: hash and length of every line with a word and ``min_chars`` characters or more."""
+    lines = F.filter(
         F.split(F.coalesce(text, F.lit("")), "\n"),
-        lambda line: F.struct(line_hash(line).alias("h"), F.length(line).alias("n")),
+        lambda line: (F.length(line) >= min_chars) & line.rlike(f"[^{BLANKS}]"),
     )
-    return F.filter(hashed, lambda x: x["n"] >= min_chars)
+    return F.transform(lines, lambda line: F.struct(line_hash(line).alias("h"), F.length(line).alias("n")))
 
 
 def two_first(hashes: Column, order: int) -> Column:

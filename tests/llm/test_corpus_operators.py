@@ -94,6 +94,13 @@ def test_a_copied_page_does_not_keep_a_footer_on_others(spark):
         assert all(r.kept_text == r.text.removesuffix("\n" + footer) for r in cleaned.collect())
 
 
+def test_short_lines_and_small_sites_are_cleaned_too(spark):
+    rows = [(k, f"{prose(k, 40)}\n\nShare", "large" if k < 90 else "small") for k in range(95)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    cleaned = line_dedup.drop_boilerplate_lines(docs).collect()
+    assert all(r.kept_text == r.text.removesuffix("\nShare") and r.removed_chars == 5 for r in cleaned)
+
+
 def test_long_repeated_strings_are_removed_exactly(spark):
     shared = prose(7, 150)
     near = shared[:450] + "?" + shared[451:]
