@@ -7,6 +7,8 @@ stood in the placeholders must then correspond: one value of the question, one i
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,8 +35,8 @@ def template_words(text: Column) -> Column:
     return F.array_remove(F.split(F.lower(numbered), BETWEEN_WORDS), "")
 
 
-def windows(texts: DataFrame, name: str, size: int, step: int) -> DataFrame:
-    """``name, at, h, values``: every ``step``-th window of ``size`` template words of ``text``.
+def windows(texts: DataFrame, name: str, step: int, *sizes: int) -> DataFrame:
+    """``name, at, h, values``: every ``step``-th window of each of ``sizes`` template words of ``text``.
 
     ``h`` ignores what the placeholders replaced; ``values`` lists that, in order.
     """
@@ -46,9 +48,9 @@ def windows(texts: DataFrame, name: str, size: int, step: int) -> DataFrame:
             "words", lambda w: F.xxhash64(F.when(w.startswith(MARK), F.substring(w, 1, 2)).otherwise(w))
         ).alias("hs"),
         F.exists("words", lambda w: w.startswith(MARK)).alias("marked"),
-    ).where(F.size("hs") >= size)
+    ).where(F.size("hs") >= min(sizes))
 
-    def window(at: Column) -> Column:
+    def window(at: Column, size: int) -> Column:
         values = F.filter(F.slice("words", at + 1, size), lambda w: w.startswith(MARK))
         return F.struct(
             at.alias("at"),
@@ -56,8 +58,37 @@ def windows(texts: DataFrame, name: str, size: int, step: int) -> DataFrame:
             F.when(F.col("marked"), values).alias("values"),
         )
 
-    starts = F.sequence(F.lit(0), F.size("hs") - size, F.lit(step))
-    return hashed.select(name, F.explode(F.transform(starts, window)).alias("w")).select(name, "w.*")
+    def all_of(size: int) -> Column:
+        starts = F.sequence(F.lit(0), F.size("hs") - min(sizes), F.lit(step))
+        if size > min(sizes):
+            starts = F.filter(starts, lambda at: at <= F.size("hs") - size)
+        return F.transform(starts, lambda at: window(at, size))
+
+    return hashed.select(name, F.explode(F.concat(*map(all_of, sizes))).alias("w")).select(name, "w.*")
+
+
+def meetings(found: DataFrame, asked: DataFrame) -> DataFrame:
+    """``row, item_id, places``: where windows of a document meet a question's, with values that correspond."""
+    asked = asked.withColumnsRenamed({"at": "item_at", "values": "item_values"})
+    if asked.count() <= MAX_BROADCAST_WINDOWS:
+        asked = F.broadcast(asked)
+    pairs = F.arrays_zip(F.coalesce("item_values", F.array()), F.coalesce("values", F.array()))
+    placed = (
+        found.join(asked, "h")
+        .groupBy("row", "item_id", (F.col("at") - F.col("item_at")).alias("offset"))
+        .agg(F.collect_set("at").alias("places"), F.array_distinct(F.flatten(F.collect_set(pairs))).alias("pairs"))
+    )
+    consistent = F.size("pairs") == F.size(F.array_distinct(F.transform("pairs", lambda p: p["0"])))
+    return placed.where(consistent).select("row", "item_id", "places")
+
+
+def short_questions(docs: DataFrame, questions: DataFrame) -> DataFrame:
+    """``row, item_id`` for ``questions`` (``item_id, text, n``) of few words ``n``, met as a whole at any word."""
+    sizes = sorted(r["n"] for r in questions.select("n").distinct().collect())
+    if not sizes:
+        return docs.sparkSession.createDataFrame([], "row long, item_id long")
+    asked = reduce(DataFrame.union, (windows(questions.where(F.col("n") == n), "item_id", 1, n) for n in sizes))
+    return meetings(windows(docs, "row", 1, *sizes), asked).select("row", "item_id")
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, size: int = 4) -> DataFrame:
@@ -66,22 +97,20 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, size: int = 4) ->
     A document's template is cut into windows of ``size`` words side by side, a question's into
     windows at every word. Two neighbouring windows of a document must meet the question in
     the same order and place, so any ``3 * size - 1`` words in common are found and fewer than
-    ``2 * size`` never are. ``row`` is the document's content hash. Null and shorter texts on
-    either side match nothing; repeated questions are reported once for each id.
+    ``2 * size`` never are. Questions of fewer words than that are found where a document has
+    them whole; those of nothing but numbers, units and names match nothing. ``row`` is the
+    document's content hash. Null and empty texts on either side match nothing; repeated
+    questions are reported once for each id.
     """
-    asked = windows(benchmark.where("item_id IS NOT NULL"), "item_id", size, 1).select(
-        "item_id", F.col("at").alias("item_at"), "h", F.col("values").alias("item_values")
-    )
-    if asked.count() <= MAX_BROADCAST_WINDOWS:
-        asked = F.broadcast(asked)
-    hits = windows(docs.select(row_key(docs).alias("row"), "text"), "row", size, size).join(asked, "h")
-    pairs = F.arrays_zip(F.coalesce("item_values", F.array()), F.coalesce("values", F.array()))
-    placed = hits.groupBy("row", "item_id", (F.col("at") - F.col("item_at")).alias("offset")).agg(
-        F.collect_set("at").alias("places"), F.array_distinct(F.flatten(F.collect_set(pairs))).alias("pairs")
-    )
+    found = template_words(F.col("text"))
+    questions = benchmark.where("item_id IS NOT NULL").select("item_id", "text", F.size(found).alias("n"))
+    worded = F.exists(found, lambda w: ~w.startswith(MARK))
+    texts = docs.select(row_key(docs).alias("row"), "text")
+    short = short_questions(texts, questions.where((F.col("n") < 3 * size - 1) & worded))
+    asked = windows(questions.where(F.col("n") >= 3 * size - 1), "item_id", 1, size)
     neighbours = F.exists("places", lambda at: F.array_contains("places", at + size))
-    consistent = F.size("pairs") == F.size(F.array_distinct(F.transform("pairs", lambda p: p["0"])))
-    return placed.where(neighbours & consistent).select("row", "item_id").distinct()
+    long = meetings(windows(texts, "row", size, size), asked).where(neighbours).select("row", "item_id")
+    return long.union(short).distinct()
 
 
 def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -292,6 +292,17 @@ def test_questions_are_found_with_other_numbers_and_names(spark, tmp_path):
     assert {r.doc_id for r in left.collect()} == {0, 1, 4, 5} and left.columns == docs.columns
 
 
+def test_short_questions_are_found_wherever_they_stand(spark):
+    # Made-up questions of 3 to 10 words.
+    asked = [(n, " ".join(["why", "do", "whales", "sing", "so", "low", "when", "winter", "nights", "grow"][:n]) + "?") for n in range(3, 11)]
+    benchmark = spark.createDataFrame([*asked, (1, "12 7")], "item_id long, text string")
+    texts = [f"{prose(k, 20 + k)} {question} {prose(k + 50, 30)} 5 6" for _, question in asked for k in range(4)]
+    docs = documents(spark, texts)
+    found = decontaminate.find_contamination(docs, benchmark)
+    got = {(r.doc_id, r.item_id) for r in docs.withColumn("key", text.row_key(docs)).join(found, F.col("key") == found["row"]).collect()}
+    assert got == {(4 * i + k, n) for i in range(8) for k in range(4) for n in range(3, i + 4)}
+
+
 @pytest.mark.parametrize(
     "job",
     [
