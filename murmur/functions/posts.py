@@ -12,6 +12,7 @@ UNKNOWN_DEVICE = "Unknown"
 RETWEET_PREFIX = "RT @"
 
 HASHTAG_PATTERN = r"#([\p{L}\p{Nd}_]+)"
+MENTION_PATTERN = r"(?<![A-Za-z0-9_])@([A-Za-z0-9_]+)"
 
 
 def _col(c: Column | str) -> Column:
@@ -37,10 +38,20 @@ def full_text(extended_text: Column | str, text: Column | str) -> Column:
     return F.coalesce(_col(extended_text), _col(text))
 
 
-def hashtags(text: Column | str) -> Column:
-    """Distinct lower-cased hashtags of a text: ``#`` and a maximal run of letters, digits
-    and ``_`` holding at least one letter."""
+def spelled_hashtags(text: Column | str) -> Column:
+    """The hashtags of a text as written, without ``#``: maximal runs of letters, digits and
+    ``_`` after it that hold at least one letter."""
     tags = F.regexp_extract_all(_col(text), F.lit(HASHTAG_PATTERN), 1)
-    return F.array_distinct(
-        F.transform(F.filter(tags, lambda t: t.rlike(r"\p{L}")), lambda t: F.lower(t))
-    )
+    return F.filter(tags, lambda t: t.rlike(r"\p{L}"))
+
+
+def hashtags(text: Column | str) -> Column:
+    """Distinct lower-cased hashtags of a text."""
+    return F.array_distinct(F.transform(spelled_hashtags(text), lambda t: F.lower(t)))
+
+
+def mentions(text: Column | str) -> Column:
+    """Distinct lower-cased handles mentioned in a text: the ASCII letters, digits and ``_``
+    after an ``@`` that does not itself follow one of them."""
+    handles = F.regexp_extract_all(_col(text), F.lit(MENTION_PATTERN), 1)
+    return F.array_distinct(F.transform(handles, lambda t: F.lower(t)))

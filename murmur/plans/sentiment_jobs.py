@@ -14,7 +14,9 @@ from murmur.functions import posts as P
 from murmur.functions import times as D
 from murmur.operators.sentiment import sentiment_label as label_of
 from murmur.operators.sentiment import with_polarity, with_valence
+from murmur.operators.trending import tag_listed_topic, with_list_in_force
 from murmur.operators.trends import tag_topic
+from murmur.operators.vocabulary import unlisted_words
 from murmur.plans import context
 from murmur.session import use_utc
 from murmur.sources import tables
@@ -148,3 +150,34 @@ def author_activity_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.mode("device", deterministic=True).alias("top_device"),
         F.max("verified").alias("verified"),
     )
+
+
+def sentiment_while_trending(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sentiment of each top trend while it was trending: posts are tagged with the list in force when written."""
+    use_utc(spark)
+    keyword = context.keyword(spark, tables_dir)
+    posts = tables.posts(spark, tables_dir).where(F.col("text").isNotNull())
+    timed = with_list_in_force(
+        posts.select("text", D.event_time("created_at").alias("time")), tables.trend_snapshots(spark, tables_dir)
+    )
+    tagged = timed.select(
+        "text", "trend_list.snapshot_id", "trend_list.as_of", tag_listed_topic("text", keyword, F.col("trend_list.names")).alias("topic")
+    )
+    scored = with_polarity(tagged, "text", context.sentiment_model(spark, tables_dir))
+    label = label_of("polarity")
+    return scored.groupBy("snapshot_id", "as_of", "topic").agg(
+        F.count("*").alias("posts"), *[F.count_if(label == name).alias(name) for name in ("positive", "neutral", "negative")]
+    )
+
+
+def lexicon_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words the lexicon lacks, with how often and in how positive company they occur, to extend it."""
+    use_utc(spark)
+    posts = tables.posts(spark, tables_dir).where(F.col("text").isNotNull()).select("lang", "text")
+    scored = with_polarity(posts, "text", context.sentiment_model(spark, tables_dir))
+    return unlisted_words(
+        scored.withColumn("label", label_of("polarity")),
+        tables.lexicon(spark, tables_dir).where("polarity IS NOT NULL"),
+        tables.modifiers(spark, tables_dir),
+        tables.stop_words(spark, tables_dir),
+    )

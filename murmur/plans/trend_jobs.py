@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from murmur.functions import posts as P
 from murmur.functions import times as D
 from murmur.operators import trends as TR
+from murmur.operators.trending import trend_lists
 from murmur.schemas import POST_COLUMNS
 from murmur.plans import context
 from murmur.session import checkpoint_root, run_folder, use_utc
@@ -171,3 +172,10 @@ def approx_heavy_hashtags(spark: SparkSession, tables_dir: str, k: int = HEAVY_H
         .where(F.col("rank") <= k)
         .select("day", "hashtag", "posts_est", F.col("rank").cast("int").alias("rank"))
     )
+
+
+def trends_from_posts(spark: SparkSession, tables_dir: str, n: int = 50) -> DataFrame:
+    """Hourly trend lists of the collected posts themselves, to choose terms without a trend service."""
+    use_utc(spark)
+    text = P.full_text("extended_tweet.full_text", "text").alias("text")
+    return trend_lists(tables.posts(spark, tables_dir).select("id", text, D.event_time("created_at").alias("time")), n)

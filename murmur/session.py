@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 UTC = "UTC"
 
@@ -46,3 +46,14 @@ def run_folder(spark: SparkSession, name: str) -> str:
     Each run gets its own folder, so a rerun never mixes with or deletes an earlier one.
     """
     return f"{checkpoint_root(spark)}/murmur/{name}/{uuid.uuid4().hex}"
+
+
+def written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a fresh folder below the checkpoint root and read back.
+
+    What follows neither repeats the work behind it nor carries its plan along, and does not
+    depend on the executors that did it.
+    """
+    path = run_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
