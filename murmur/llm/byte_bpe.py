@@ -11,6 +11,7 @@ from __future__ import annotations
 import base64
 import os
 import struct
+from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
@@ -57,6 +58,18 @@ def serialised_model(pieces: list[bytes]) -> bytes:
     return b"".join(field(1, piece) for piece in [*vocabulary, unknown]) + field(2, trainer) + field(3, normaliser)
 
 
+class PartIds(dict):
+    """Packed ids by pre-token, found by ``encode`` when first asked for."""
+
+    def __init__(self, encode: Callable[[str], bytes]) -> None:
+        super().__init__()
+        self.encode = encode
+
+    def __missing__(self, part: str) -> bytes:
+        found = self[part] = self.encode(part)
+        return found
+
+
 class ByteBpe:
     """Encodes texts to token ids and back; ids are packed as little-endian unsigned 32-bit integers.
 
@@ -69,16 +82,15 @@ class ByteBpe:
         self.model = SentencePieceProcessor(model_proto=serialised_model(pieces))
         self.ids = np.array([ranks[piece] for piece in pieces], "<u4")
         self.split = regex.compile(SPLIT)
-        self.known: dict[str, bytes] = {}
+        self.known = PartIds(self.encode_part)
+
+    def encode_part(self, part: str) -> bytes:
+        return self.ids[self.model.encode(shown(part.encode()))].tobytes()
 
     def encode(self, text: str) -> bytes:
-        parts = self.split.findall(text)
         if len(self.known) > REMEMBERED:
             self.known.clear()
-        new = list(set(parts) - self.known.keys())
-        for part, found in zip(new, self.model.encode([shown(x.encode()) for x in new], num_threads=1)):
-            self.known[part] = self.ids[found].tobytes()
-        return b"".join(map(self.known.__getitem__, parts))
+        return b"".join(map(self.known.__getitem__, self.split.findall(text)))
 
     def decode(self, ids: bytes) -> bytes:
         places = np.searchsorted(self.ids, np.frombuffer(ids, "<u4"))
