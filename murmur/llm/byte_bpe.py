@@ -26,7 +26,6 @@ from murmur.llm.text import read_table
 
 #: Byte b stands for itself as the character U+0100 + b, which is never white space or a control.
 SHOWN = {b: 0x100 + b for b in range(256)}
-BYTES = {shown: b for b, shown in SHOWN.items()}
 #: Pre-tokens whose ids a task remembers at a time.
 REMEMBERED = 200_000
 
@@ -80,12 +79,14 @@ class ByteBpe:
     def __init__(self, ranks: dict[bytes, int]) -> None:
         pieces = sorted(ranks, key=ranks.get)
         self.model = SentencePieceProcessor(model_proto=serialised_model(pieces))
-        self.ids = np.array([ranks[piece] for piece in pieces], "<u4")
+        self.ids = [ranks[piece] for piece in pieces]
+        self.pieces = {rank: piece for piece, rank in ranks.items()}
         self.split = regex.compile(SPLIT)
         self.known = PartIds(self.encode_part)
 
     def encode_part(self, part: str) -> bytes:
-        return self.ids[self.model.encode(shown(part.encode()))].tobytes()
+        found = self.model.encode(shown(part.encode()))
+        return struct.pack(f"<{len(found)}I", *map(self.ids.__getitem__, found))
 
     def encode(self, text: str) -> bytes:
         if len(self.known) > REMEMBERED:
@@ -93,8 +94,7 @@ class ByteBpe:
         return b"".join(map(self.known.__getitem__, self.split.findall(text)))
 
     def decode(self, ids: bytes) -> bytes:
-        places = np.searchsorted(self.ids, np.frombuffer(ids, "<u4"))
-        return "".join(self.model.id_to_piece(places.tolist())).translate(BYTES).encode("latin-1")
+        return b"".join(map(self.pieces.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
 
 def read_ranks(rank_file: str) -> dict[bytes, int]:
