@@ -11,7 +11,8 @@ from __future__ import annotations
 import base64
 import os
 import struct
-from collections.abc import Callable
+from collections.abc import Iterable
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -28,6 +29,7 @@ from murmur.llm.text import read_table
 SHOWN = {b: 0x100 + b for b in range(256)}
 #: Pre-tokens whose ids a task remembers at a time.
 REMEMBERED = 200_000
+TOGETHER = 500_000
 
 
 def shown(data: bytes) -> str:
@@ -57,18 +59,6 @@ def serialised_model(pieces: list[bytes]) -> bytes:
     return b"".join(field(1, piece) for piece in [*vocabulary, unknown]) + field(2, trainer) + field(3, normaliser)
 
 
-class PartIds(dict):
-    """Packed ids by pre-token, found by ``encode`` when first asked for."""
-
-    def __init__(self, encode: Callable[[str], bytes]) -> None:
-        super().__init__()
-        self.encode = encode
-
-    def __missing__(self, part: str) -> bytes:
-        found = self[part] = self.encode(part)
-        return found
-
-
 class ByteBpe:
     """Encodes texts to token ids and back; ids are packed as little-endian unsigned 32-bit integers.
 
@@ -82,16 +72,27 @@ class ByteBpe:
         self.ids = [ranks[piece] for piece in pieces]
         self.pieces = {rank: piece for piece, rank in ranks.items()}
         self.split = regex.compile(SPLIT)
-        self.known = PartIds(self.encode_part)
-
-    def encode_part(self, part: str) -> bytes:
-        found = self.model.encode(shown(part.encode()))
-        return struct.pack(f"<{len(found)}I", *map(self.ids.__getitem__, found))
+        self.known: dict[str, bytes] = {}
 
-    def encode(self, text: str) -> bytes:
+    def encode_parts(self, texts: list[list[str]]) -> list[bytes]:
+        """The packed ids of texts given as their pre-tokens."""
         if len(self.known) > REMEMBERED:
             self.known.clear()
-        return b"".join(map(self.known.__getitem__, self.split.findall(text)))
+        new = [part for part in set(chain.from_iterable(texts)) if part not in self.known]
+        for part, found in zip(new, self.model.encode([shown(x.encode()) for x in new], num_threads=1)):
+            self.known[part] = struct.pack(f"<{len(found)}I", *map(self.ids.__getitem__, found))
+        return [b"".join(map(self.known.__getitem__, parts)) for parts in texts]
+
+    def encode(self, texts: Iterable[str]) -> list[bytes]:
+        """The packed ids of each text. Texts go to the model together, up to about ``TOGETHER`` characters."""
+        encoded, waiting, size = [], [], 0
+        for text in texts:
+            waiting.append(self.split.findall(text))
+            size += len(text)
+            if size > TOGETHER:
+                encoded += self.encode_parts(waiting)
+                waiting, size = [], 0
+        return encoded + self.encode_parts(waiting)
 
     def decode(self, ids: bytes) -> bytes:
         return b"".join(map(self.pieces.__getitem__, np.frombuffer(ids, "<u4").tolist()))
@@ -108,7 +109,7 @@ def encoded(text: Column, coder: ByteBpe) -> Column:
 
     @pandas_udf("binary")
     def encode(texts: pd.Series) -> pd.Series:
-        return pd.Series([coder.encode(x or "") for x in texts], dtype=object)
+        return pd.Series(coder.encode(x or "" for x in texts), dtype=object)
 
     return encode(text)
 

@@ -27,8 +27,7 @@ def test_ids_equal_those_of_tiktoken(ranks):
     texts = ["", " ", "x" * 20_000, "<|endoftext|>", *["".join(draw.choice(draw.choice(kinds)) for _ in range(60)) for _ in range(3000)]]
     assigned = [x for x in map(chr, range(0x110000)) if unicodedata.category(x) not in ("Cn", "Cs")]
     texts += ["".join(draw.choices(assigned, k=40)) for _ in range(3000)]
-    for text in texts:
-        ids = coder.encode(text)
+    for text, ids in zip(texts, coder.encode(texts), strict=True):
         assert np.frombuffer(ids, "<u4").tolist() == other.encode_ordinary(text)
         assert coder.decode(ids) == text.encode()
 
@@ -41,14 +40,17 @@ def test_every_token_of_the_vocabulary_is_reached(ranks):
 def test_ranks_may_have_gaps():
     ranks = {bytes([b]): 3 * b for b in range(256)} | {b"ab": 1000, b"abab": 2000}
     coder = byte_bpe.ByteBpe(ranks)
-    assert np.frombuffer(coder.encode("ababab"), "<u4").tolist() == [2000, 1000]
-    assert coder.decode(coder.encode("ababab é")) == "ababab é".encode()
+    one, two = coder.encode(["ababab", "ababab é"])
+    assert np.frombuffer(one, "<u4").tolist() == [2000, 1000]
+    assert coder.decode(two) == "ababab é".encode()
 
 
 def test_remembered_pieces_are_bounded(monkeypatch):
     monkeypatch.setattr(byte_bpe, "REMEMBERED", 3)
+    monkeypatch.setattr(byte_bpe, "TOGETHER", 5)
     coder = byte_bpe.ByteBpe({bytes([b]): b for b in range(256)})
-    assert [len(coder.encode(f"a b c d {k}")) for k in range(20)] == [4 * len(f"a b c d {k}") for k in range(20)]
+    texts = [f"a b c d {k}" for k in range(20)]
+    assert [len(ids) for ids in coder.encode(texts)] == [4 * len(text) for text in texts]
     assert len(coder.known) < 9
 
 
