@@ -10,21 +10,20 @@ from murmur.llm.text import read_table, without
 
 
 def drop_boilerplate_lines(
-    docs: DataFrame, max_ratio: float = 0.02, min_pages: int = 3, min_spread: float = 0.6, min_line_chars: int = 1
+    docs: DataFrame, max_ratio: float = 0.02, min_pages: int = 3, min_line_chars: int = 1
 ) -> DataFrame:
     """Take out the lines that more than ``max_ratio`` of a site's pages contain.
 
     The site is ``source``, a page is a row of ``docs`` (``doc_id, text, source``). Pages that
-    are copies of each other count once, and a line goes only when the pages that otherwise
-    differ number ``min_pages`` or more and at least ``min_spread`` of those that hold it, so
-    the text of a much-copied page stays. Lines without a word and those of
+    are copies or near copies of each other count once, so the text of a much-copied page stays,
+    and a line needs ``min_pages`` different pages to go. Lines without a word and those of
     under ``min_line_chars`` characters stay.
 
     Returns the columns of ``docs`` with ``kept_text`` and ``removed_chars``. A null text stays
     null; pages without a source are one site; repeated rows count as copies; a page of which
     every line goes keeps an empty text.
     """
-    common = recurring_lines(docs, min_line_chars, min_pages, min_spread, max_ratio)
+    common = recurring_lines(docs, min_line_chars, min_pages, max_ratio)
     return without_lines(docs, common, min_line_chars)
 
 

@@ -2,11 +2,8 @@
 
 A line of boilerplate stands in documents that otherwise differ. The lines of a text that was
 copied a thousand times recur as often, but in documents that are the same; removing them
-would empty every copy. So each line is counted by the *families* of documents that hold it.
-A document's family, seen from one of its lines, is the first of its other lines in an order
-by hash: copies, and most near copies, agree on it. Where that is often another line of
-boilerplate, different documents agree too, so several orders are tried and the one with the
-most families counts.
+would empty every copy. So copies and near copies of a page count as one page. Pages are near
+copies when they share 80 % of their five-word shingles, estimated from the smallest shingle hashes.
 """
 
 from __future__ import annotations
@@ -15,10 +12,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from murmur.llm.saved import saved
-from murmur.llm.text import BLANKS, line_hash, row_key, without
+from murmur.llm.text import BLANKS, bind, line_hash, row_key, without, words
 
-#: Each number, XORed with the hashes, puts lines in another order: every eighth of the hashes comes first once.
-ORDERS = [(k - 4) << 61 for k in range(8)]
+SHINGLE_WORDS = 5
+MIN_SIMILARITY = 0.8
+#: Shingle hashes kept of a page. Shorter pages are compared exactly, others with a standard error under 0.04.
+SKETCH = 128
+#: Pages meet in this many buckets. One of their own shingles, not of a shared menu, must lead them to one.
+BUCKETS = 16
 
 
 def text_lines(text: Column, min_chars: int) -> Column:
@@ -30,23 +31,52 @@ def text_lines(text: Column, min_chars: int) -> Column:
     return F.transform(lines, lambda line: F.struct(line_hash(line).alias("h"), F.length(line).alias("n")))
 
 
-def two_first(hashes: Column, order: int) -> Column:
-    return F.slice(F.sort_array(F.transform(hashes, lambda x: x.bitwiseXOR(F.lit(order)))), 1, 2)
+def page_sketch(text: Column) -> Column:
+    """The smallest hashes of a text's five-word shingles; a shorter text is one shingle."""
 
+    def shingles(found: Column) -> Column:
+        runs = F.transform(found, lambda h, i: F.xxhash64(*[F.get(found, i + k) for k in range(SHINGLE_WORDS)]))
+        return F.slice(runs, 1, F.greatest(F.size(found) - (SHINGLE_WORDS - 1), F.lit(1)))
 
-def recurring_lines(
-    docs: DataFrame, min_chars: int, min_pages: int, min_spread: float, min_ratio: float = 0.0
-) -> DataFrame:
-    """``host, h``: the lines whose families are enough, in number and against the pages.
+    hashed = bind(F.transform(words(text), lambda w: F.xxhash64(w)), shingles)
+    return F.slice(F.sort_array(F.array_distinct(hashed)), 1, SKETCH)
 
-    Pages of the same lines are one page here, so no number of copies outweighs the other pages.
-    A line's families must number ``min_pages`` or more, be at least ``min_spread`` of the pages
-    that hold it, and be over ``min_ratio`` of its host's pages. Lines are counted first, with
-    map-side sums, and families only for those that enough pages hold.
+
+def alike(a: Column, b: Column) -> Column:
+    """Whether two sketches are those of near copies."""
+    least = F.slice(F.sort_array(F.array_union(a, b)), 1, SKETCH)
+    return F.size(F.array_intersect(F.array_intersect(a, b), least)) >= MIN_SIMILARITY * F.size(least)
+
+
+def near_copies(pages: DataFrame) -> DataFrame:
+    """``page, original`` for the near copies among ``pages`` (``page, host, sketch``) of a host.
+
+    In every bucket each page is compared with one other, the page with the smallest number, so
+    a page copied a million times makes a million comparisons and not their square.
+    """
+    starts = [
+        F.xxhash64("host", F.lit(k), F.slice(F.filter("sketch", lambda h: F.pmod(h, F.lit(BUCKETS)) == k), 1, 2))
+        for k in range(BUCKETS)
+    ]
+    met = pages.select("page", F.explode(F.array(*starts)).alias("bucket"))
+    first = met.groupBy("bucket").agg(F.min("page").alias("original"), F.count("*").alias("n")).where("n > 1")
+    pairs = saved(met.join(first, "bucket").where("page <> original").select("page", "original").distinct())
+    others = pages.select(F.col("page").alias("original"), F.col("sketch").alias("other"))
+    compared = pairs.join(pages.select("page", "sketch"), "page").join(others, "original")
+    return compared.where(alike(F.col("sketch"), F.col("other"))).groupBy("page").agg(F.min("original").alias("original"))
+
+
+def recurring_lines(docs: DataFrame, min_chars: int, min_pages: int, min_ratio: float = 0.0) -> DataFrame:
+    """``host, h``: the lines that ``min_pages`` or more different pages of their host hold, and over ``min_ratio`` of all.
+
+    Pages of the same lines are one page, on both sides of the ratio; near copies of a page count
+    once among those that hold a line. Lines are counted first, with map-side sums, and near copies
+    are looked for only among pages with a line that could be over the limits.
     """
     hashes = F.sort_array(F.array_distinct(text_lines(F.col("text"), min_chars)["h"]))
-    held = docs.select(F.col("source").alias("host"), hashes.alias("hs"))
-    pages = saved(held.distinct().withColumn("page", F.monotonically_increasing_id()))
+    held = docs.select("text", F.col("source").alias("host"), hashes.alias("hs"))
+    held = held.withColumn("page", F.xxhash64("host", F.isnull("host"), "hs"))
+    pages = saved(held.select("page", "host", "hs").distinct())
     sites = pages.groupBy(F.col("host").alias("site")).agg((F.count("*") * min_ratio).alias("ratio_pages"))
     lines = pages.select("page", "host", F.explode("hs").alias("h"))
     counted = lines.groupBy("host", "h").agg(F.count("*").alias("n")).where(F.col("n") >= min_pages)
@@ -55,39 +85,18 @@ def recurring_lines(
         .where(F.col("n") > F.col("ratio_pages"))
         .select(F.col("host").alias("common_host"), F.col("h").alias("common_h"), "ratio_pages")
     )
-    on_page = (
+    on_page = saved(
         lines.join(common, F.col("host").eqNullSafe(F.col("common_host")) & (F.col("h") == F.col("common_h")))
-        .groupBy("page")
-        .agg(F.collect_list(F.struct("h", "ratio_pages")).alias("common"))
+        .select("page", "host", "h", "ratio_pages")
     )
-    # The two first lines of each order: a line's family is the first, or the second if it is the first itself.
-    firsts = [two_first(F.col("hs"), o) for o in ORDERS]
-    seen = (
-        pages.join(on_page, "page")
-        .select("host", "common", F.array(*firsts).alias("firsts"))
-        .select("host", "firsts", F.explode("common").alias("line"))
-        .select("host", "line.*", "firsts")
-    )
-    families = [
-        F.when(F.get(first, F.lit(0)) == F.col("h").bitwiseXOR(F.lit(o)), F.get(first, F.lit(1))).otherwise(
-            F.get(first, F.lit(0))
-        )
-        for o, first in ((o, F.col("firsts")[k]) for k, o in enumerate(ORDERS))
-    ]
-    line = ["host", "h", "ratio_pages"]
+    sketches = held.select("page", "host", page_sketch(F.col("text")).alias("sketch"))
+    sketched = saved(sketches.join(on_page.select("page").distinct(), "page", "left_semi").dropDuplicates(["page"]))
     return (
-        seen.select(*line, F.posexplode(F.array(*families)).alias("order", "family"))
-        .groupBy(*line, "order", "family")
-        .agg(F.count("*").alias("n"))
-        .groupBy(*line, "order")
-        .agg(F.sum("n").alias("n"), F.count("*").alias("families"))
-        .where(
-            (F.col("families") >= min_pages)
-            & (F.col("families") >= min_spread * F.col("n"))
-            & (F.col("families") > F.col("ratio_pages"))
-        )
+        on_page.join(near_copies(sketched), "page", "left")
+        .groupBy("host", "h", "ratio_pages")
+        .agg(F.countDistinct(F.coalesce("original", "page")).alias("pages"))
+        .where((F.col("pages") >= min_pages) & (F.col("pages") > F.col("ratio_pages")))
         .select("host", "h")
-        .distinct()
     )
 
 

@@ -84,23 +84,21 @@ def text_measures(docs: DataFrame) -> DataFrame:
 def apply_quality_rules(
     docs: DataFrame,
     max_documents: int = 50,
-    min_spread: float = 0.6,
-    min_line_chars: int = 20,
+    min_line_chars: int = 1,
     max_removed_share: float = 0.7,
 ) -> DataFrame:
     """Judge every document (``doc_id, text, source``) and take recurring lines out of it.
 
     A line of ``min_line_chars`` characters or more that over ``max_documents`` distinct documents of one
-    host hold is removed there. Distinct documents are counted as families, so copies of one
-    text do not condemn its lines, and a line's families must be at least ``min_spread`` of
-    its documents. A document is depleted when over ``max_removed_share`` of its text goes.
+    host hold is removed there. Copies and near copies of a document are not distinct, so they do not
+    condemn its lines. A document is depleted when over ``max_removed_share`` of its text goes.
 
     Returns the columns of ``docs`` with the measures, ``base_failed``, ``removed_chars``,
     ``kept_text`` and ``kept``, which replace columns of these names. Null texts count as empty
     and fail. A null source is a host of its own. Repeated rows are judged alike; every input
     row gives one row.
     """
-    over = recurring_lines(docs, min_line_chars, max_documents + 1, min_spread)
+    over = recurring_lines(docs, min_line_chars, max_documents + 1)
     judged = without_lines(text_measures(docs), over, min_line_chars)
     depleted = F.col("removed_chars") > max_removed_share * F.col("text_chars")
     return judged.withColumn("kept", ~F.col("base_failed") & ~depleted).drop("text_chars")

@@ -68,7 +68,7 @@ def test_recurring_lines_go_and_copies_stay(spark):
     pages = [f"{prose(k, 40)}\n{footer}" for k in range(80)]
     copies = ["\n".join(prose(900 + k, 12) for k in range(5))] * 80
     docs = documents(spark, pages + copies + [footer + "\nmore"] * 2, source="site")
-    judged = quality_rules.apply_quality_rules(docs, max_documents=50, min_spread=0.5).orderBy("doc_id").collect()
+    judged = quality_rules.apply_quality_rules(docs, max_documents=50).orderBy("doc_id").collect()
     assert all(r.kept and r.kept_text == r.text.removesuffix("\n" + footer) for r in judged[:80])
     assert all(r.kept and r.kept_text == r.text for r in judged[80:160])
     assert not any(r.kept for r in judged[160:])
