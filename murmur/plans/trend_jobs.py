@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from murmur.functions import posts as P
 from murmur.functions import times as D
 from murmur.operators import trends as TR
+from murmur.operators.term_index import distinct_terms
+from murmur.operators.term_index import term_coverage as count_coverage
 from murmur.operators.trending import trend_lists
 from murmur.schemas import POST_COLUMNS
 from murmur.plans import context
-from murmur.session import checkpoint_root, run_folder, use_utc
-from murmur.sinks.index import append_rows, create_index
+from murmur.session import checkpoint_root, run_folder, use_utc, written
+from murmur.sinks.index import append_rows, create_index, replace_table
 from murmur.sources import tables
 from murmur.sources.messages import keyword_topic
 
@@ -28,12 +30,13 @@ def top_topics(spark: SparkSession, tables_dir: str, n: int = TR.DEFAULT_TOP_N)
 def build_track_list(
     spark: SparkSession, tables_dir: str, n: int = TR.DEFAULT_TOP_N, snapshots_out: str | None = None
 ) -> DataFrame:
-    """Track list per snapshot; also writes the snapshots back with NULL volumes set to 0,
-    as a new copy (default: in this run's folder; earlier copies are left to their
-    owners)."""
+    """Track list per snapshot; also writes the snapshots back with NULL volumes set to 0.
+
+    The copy at ``snapshots_out`` (default: in this run's folder) takes the place of an earlier
+    one there: ``sinks.index.read_latest`` reads it from then on."""
     use_utc(spark)
     snapshots = tables.trend_snapshots(spark, tables_dir)
-    TR.with_filled_volumes(snapshots).write.parquet(snapshots_out or run_folder(spark, "filled_snapshots"))
+    replace_table(TR.with_filled_volumes(snapshots), snapshots_out or run_folder(spark, "filled_snapshots"))
     return TR.build_track_list(snapshots, context.keyword(spark, tables_dir), n)
 
 
@@ -80,7 +83,7 @@ def publish_tracked_posts(spark: SparkSession, tables_dir: str, topics_root: str
     """
     use_utc(spark)
     tracked, terms = _tracked(spark, tables_dir)
-    messages = tracked.select("id", F.to_json(F.struct(*POST_COLUMNS)).alias("value"))
+    messages = written(tracked.select("id", F.to_json(F.struct(*POST_COLUMNS)).alias("value")), "published")
     root = topics_root or f"{checkpoint_root(spark)}/murmur/topics"
     topic = keyword_topic(terms.keyword)
     published = append_rows(messages.select("value"), f"{root}/{topic}", fmt="text")
@@ -179,3 +182,10 @@ def trends_from_posts(spark: SparkSession, tables_dir: str, n: int = 50) -> Data
     use_utc(spark)
     text = P.full_text("extended_tweet.full_text", "text").alias("text")
     return trend_lists(tables.posts(spark, tables_dir).select("id", text, D.event_time("created_at").alias("time")), n)
+
+
+def term_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many posts every term that ever trended or was configured catches, and how many only it does."""
+    listed = tables.trend_snapshots(spark, tables_dir).select(F.explode("trends.name").alias("term"))
+    terms = distinct_terms(tables.track_keywords(spark, tables_dir).select(F.col("content").alias("term")).union(listed))
+    return count_coverage(tables.posts(spark, tables_dir).select("id", F.col("user.id").alias("user_id"), "text"), terms)

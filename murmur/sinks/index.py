@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import logging
 import time
+import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -78,3 +79,32 @@ def bulk_action(index: str, doc_id: str = "id") -> F.Column:
 def write_bulk_lines(df: DataFrame, path: str, action: str = "action", document: str = "document") -> None:
     """Write each row as two text lines, the action then the document."""
     df.select(F.concat_ws("\n", F.col(action), F.col(document)).alias("value")).write.mode("append").text(path)
+
+
+def latest_version(spark: SparkSession, place: str) -> tuple[int, str]:
+    """Number and folder of the table that was last put at ``place``; 0 and an empty name before the first."""
+    try:
+        done = spark.read.schema("version bigint, folder string").json(f"{place}/_versions")
+        return max((tuple(row) for row in done.collect()), default=(0, ""))
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return 0, ""
+
+
+def replace_table(df: DataFrame, place: str) -> None:
+    """Put ``df`` in the place of the table at ``place``, which may be the one it is read from.
+
+    The new version is written beside the old one and counts once it is complete, so readers always find
+    a whole table and a failed write changes nothing. Old versions stay until their owner removes them.
+    """
+    version, _ = latest_version(df.sparkSession, place)
+    folder = uuid.uuid4().hex
+    df.write.parquet(f"{place}/{folder}")
+    entry = df.sparkSession.createDataFrame([(version + 1, folder)], "version bigint, folder string")
+    entry.write.mode("append").json(f"{place}/_versions")
+
+
+def read_latest(spark: SparkSession, place: str) -> DataFrame:
+    """The table that ``replace_table`` last put at ``place``."""
+    return spark.read.parquet(f"{place}/{latest_version(spark, place)[1]}")

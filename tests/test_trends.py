@@ -107,13 +107,16 @@ def test_publish_keeps_a_running_count(spark, small_tables):
     assert spark.read.text(f"{root}/feed_stream_Lumora").count() == 2 * first
 
 
-def test_build_track_list_writes_filled_snapshots(spark, tables_dir):
+def test_build_track_list_replaces_the_filled_snapshots(spark, small_tables, tables_dir):
     from murmur.plans import trend_jobs
     from murmur.session import run_folder
+    from murmur.sinks.index import read_latest
 
     out = run_folder(spark, "t_filled")
+    # The second run takes the place of the first.
+    trend_jobs.build_track_list(spark, small_tables, snapshots_out=out)
     rows = trend_jobs.build_track_list(spark, tables_dir, snapshots_out=out)
-    written = spark.read.parquet(out)
+    written = read_latest(spark, out)
     stored = spark.read.parquet(f"{tables_dir}/trend_snapshots.parquet")
     assert written.count() == stored.select("snapshot_id").distinct().count()
     vols = written.select(F.explode("trends.tweet_volume").alias("v"))
