@@ -15,9 +15,11 @@ from pyspark.sql.utils import AnalysisException
 
 from murmur.operators.enrich import enrich_posts
 from murmur.plans import context
+from murmur.schemas import MESSAGE
 from murmur.session import run_folder, use_utc
 from murmur.sources import messages as M
 from murmur.streaming import jobs as S
+from murmur.streaming.sessions import UPDATES, current_sessions, follow_sessions
 
 MESSAGES_FILE = "post_messages.parquet"
 ENRICH_INTERVAL_SECONDS = 5
@@ -28,8 +30,8 @@ def _stream(spark: SparkSession, tables_dir: str, topic: str | None = None) -> D
     topic = topic or M.keyword_topic(context.keyword(spark, tables_dir))
     # The log is one file in the tables folder, or a folder of part files under the same name.
     path = f"{tables_dir.rstrip('/')}/{MESSAGES_FILE}"
-    first = spark.read.parquet(path).select("_metadata.file_name").first()
-    if first and first[0] == MESSAGES_FILE:
+    files = spark.read.schema(MESSAGE).parquet(path).inputFiles()
+    if len(files) == 1 and files[0].endswith(f"/{MESSAGES_FILE}"):
         return M.stream_topic_files(spark, tables_dir, topic, file_glob=MESSAGES_FILE)
     return M.stream_topic_files(spark, path, topic)
 
@@ -79,7 +81,7 @@ def ingest_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = run_folder(spark, "ingest_count")
     S.count_messages_running(_stream(spark, tables_dir), f"{root}/out", f"{root}/checkpoint")
     updates = _batches(spark, f"{root}/out", "messages bigint")
-    return updates.agg(F.max_by("messages", "batch_id").alias("messages"))
+    return updates.agg(F.coalesce(F.max_by("messages", "batch_id"), F.lit(0)).alias("messages"))
 
 
 def batch_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -160,3 +162,11 @@ def score_original_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _written(spark, f"{root}/index", S.scored_originals(stream, model).schema).select(
         "topic_partition", "msg_offset", "user", "text", "date_local", "sentiment"
     )
+
+
+def author_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every account's posting on the keyword topic as sessions, to spot floods and automated accounts."""
+    use_utc(spark)
+    root = run_folder(spark, "author_sessions")
+    follow_sessions(_stream(spark, tables_dir), f"{root}/out", f"{root}/checkpoint")
+    return current_sessions(_batches(spark, f"{root}/out", UPDATES))

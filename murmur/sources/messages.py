@@ -131,7 +131,7 @@ def _is_single(text: Column, kind: str) -> Column:
     The parser ignores what follows the first value. Within an array a second value or a stray
     brace shows, within an object a stray bracket does.
     """
-    strict = {"allowSingleQuotes": "false"}
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
     listed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<variant>", strict)
     held = F.from_json(F.concat(F.lit('{"v":'), text, F.lit("}")), "v variant", strict)["v"]
     return (F.size(listed) == 1) & F.schema_of_variant(F.get(listed, 0)).startswith(kind) & held.isNotNull()
@@ -142,6 +142,11 @@ def _is_object(text: Column) -> Column:
     return _is_single(text, "OBJECT")
 
 
+def accept_repeated_names(messages: DataFrame) -> None:
+    """Let the session decode JSON objects that name a field twice, which JSON allows; the last one counts."""
+    messages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def malformed(value: Column | str = "value") -> Column:
     """True when the bytes are not UTF-8 or do not hold one complete JSON object."""
     v = F.col(value) if isinstance(value, str) else value
@@ -155,6 +160,7 @@ def decode_posts(messages: DataFrame, keep: list[str] | None = None) -> DataFram
     Columns: ``keep`` (default ``topic_partition, msg_offset``), the post columns,
     ``corrupt_record`` (the value as text when malformed) and ``reason``.
     """
+    accept_repeated_names(messages)
     keep = keep if keep is not None else ["topic_partition", "msg_offset"]
     bad, raw = "__msg_bad", "__msg_raw"
     staged = messages.select(*keep, "value", malformed("value").alias(bad))
@@ -194,6 +200,7 @@ def rejected_messages(messages: DataFrame) -> DataFrame:
 def unwrap_compact(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Decode twice-encoded compact posts: a JSON string literal holding the object, or the
     object itself. Columns ``keep`` + ``user, date, text`` + ``is_object``."""
+    accept_repeated_names(messages)
     keep = keep if keep is not None else ["topic_partition", "msg_offset"]
     raw = F.col("value").cast("string")
     valid_text = F.is_valid_utf8(raw)

@@ -94,6 +94,7 @@ def land_text(stream: DataFrame, out: str, checkpoint: str, run: Runner = run_un
 
 
 def _screen_names(batch: DataFrame) -> DataFrame:
+    M.accept_repeated_names(batch)
     names = F.from_json(
         F.when(~M.malformed("value"), F.col("value").cast("string")),
         "user struct<screen_name:variant>",
