@@ -146,10 +146,12 @@ def flat_posts(posts: DataFrame, ctx: EnrichContext, languages: LanguageModel) -
     author fields, account age, the creation time as received and as an instant, the raw
     and cleaned message, polarity and its label, device, and the detected language.
 
-    Everything but the language is a projection; detection adds one shuffle of one small
-    row per post, carrying the flat columns through it instead of joining back.
+    Everything but the language is a projection. The language is joined first, so the
+    posts are shuffled as they came, before cleaned text and other columns add to them.
     """
-    scored = with_polarity(posts.select("id", "created_at", "text", "source", "user"), "text", ctx.sentiment)
+    raw = ["id", "created_at", "text", "source", "user"]
+    named = languages.detect(posts.select(*raw), "text", raw, "__language")
+    scored = with_polarity(named, "text", ctx.sentiment)
     scored = with_clean_text(scored, "text", ctx.stop_words, "cleaned_text")
     flat = scored.select(
         "id",
@@ -165,7 +167,6 @@ def flat_posts(posts: DataFrame, ctx: EnrichContext, languages: LanguageModel) -
         sentiment_label("polarity").alias("sentiment_function"),
         "polarity",
         P.device_class("source").alias("source"),
+        F.col("__language").alias("lang"),
     )
-    keep = [f"`{c}`" if c.startswith("@") else c for c in flat.columns]
-    detected = languages.detect(flat, "message", keep, "lang")
-    return detected.select(*[F.col(f"`{c}`") for c in FLAT_COLUMNS])
+    return flat.select(*[F.col(f"`{c}`") for c in FLAT_COLUMNS])

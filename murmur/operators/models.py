@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 
 # Largest model table embedded as literals. Stop-word lists and sentiment lexicons are
 # a few hundred to some ten thousand entries; a larger table is joined.
-MAX_LITERAL_ROWS = 200_000
+MAX_LITERAL_ROWS = 10_000
 
 
 class ModelTooLarge(ValueError):

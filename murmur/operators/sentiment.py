@@ -25,6 +25,7 @@ are scored with joins instead (``sentiment_join``).
 
 from __future__ import annotations
 
+import json
 import zlib
 from dataclasses import dataclass
 
@@ -90,26 +91,20 @@ def _sql_string(value: str) -> str:
 def _sql_lookup(table: dict[str, object], token: str, value_type: str = LEX) -> str:
     """SQL for the value of ``token`` in ``table`` (NULL when unlisted).
 
-    The table is written as literals into the expression text, which the JVM parses once.
-    A map literal is searched from its first key on, so the words are dealt into maps of
-    about ``WORDS_IN_MAP`` by their checksum, and a token is looked up in its own: the cost
-    of a token does not grow with the table.
+    The table is one JSON constant, which the optimizer evaluates once, so planning stays
+    quick with hundreds of thousands of words. A map is searched from its first key on, so
+    the words are dealt into maps of about ``WORDS_IN_MAP`` by their checksum, and a token is
+    looked up in its own: the cost of a token does not grow with the table.
     """
     if not table:
         return f"CAST(NULL AS {value_type})"
     count = len(table) // WORDS_IN_MAP + 1
     parts: list[list[str]] = [[] for _ in range(count)]
     for word in sorted(table):
-        parts[zlib.crc32(word.encode()) % count].append(word)
-    maps = []
-    for words in parts:
-        keys = ", ".join(_sql_string(w) for w in words)
-        values = ", ".join(f"CAST('{table[w]}' AS {value_type})" for w in words)
-        maps.append(
-            f"map_from_arrays(CAST(array({keys}) AS array<string>), CAST(array({values}) AS array<{value_type}>))"
-        )
+        parts[zlib.crc32(word.encode()) % count].append(f"{json.dumps(word)}:{table[word]}")
+    maps = _sql_string("[" + ",".join("{" + ",".join(part) + "}" for part in parts) + "]")
     place = f"CAST(crc32(CAST({token} AS BINARY)) % {count} AS INT) + 1"
-    return f"try_element_at(try_element_at(array({', '.join(maps)}), {place}), {token})"
+    return f"try_element_at(try_element_at(from_json({maps}, 'array<map<string, {value_type}>>'), {place}), {token})"
 
 
 def _sql_is_in(words: frozenset[str], token: str) -> str:

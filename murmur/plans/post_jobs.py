@@ -13,7 +13,7 @@ from murmur.operators.language import LanguageModel, training_split
 from murmur.operators.scorer import apply_scorer as run_scorer
 from murmur.operators.scorer import TEXT_STATS_SCHEMA, text_stats_scorer
 from murmur.plans import context
-from murmur.session import run_folder, use_utc
+from murmur.session import run_folder, use_utc, written
 from murmur.sinks.index import append_counted, bulk_action, write_bulk_lines
 from murmur.sources import tables
 
@@ -92,8 +92,8 @@ def bulk_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     pairs = enriched.select(
         "id", bulk_action(MAIN_INDEX).alias("action"), E.json_documents(enriched).alias("document")
     )
-    out = f"{run_folder(spark, 'bulk_export')}/{MAIN_INDEX}"
-    write_bulk_lines(pairs, out)
+    pairs = written(pairs, "bulk_pairs")
+    write_bulk_lines(pairs, f"{run_folder(spark, 'bulk_export')}/{MAIN_INDEX}")
     return pairs
 
 
@@ -101,8 +101,8 @@ def sink_write_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the enriched posts to an index and report the rows stored (0 on failure)."""
     enriched = enrich_posts(spark, tables_dir)
     index = f"{run_folder(spark, 'index')}/{MAIN_INDEX}"
-    written = append_counted(enriched, index)
-    return spark.createDataFrame([(written,)], "written bigint")
+    stored = append_counted(enriched, index)
+    return spark.createDataFrame([(stored,)], "written bigint")
 
 
 def apply_scorer(spark: SparkSession, tables_dir: str) -> DataFrame:

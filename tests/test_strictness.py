@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -90,3 +91,23 @@ def test_a_running_job_takes_new_files_and_a_restart_goes_on(spark, small_tables
         map(tuple, log.select("topic_partition", "msg_offset").collect())
     )
     assert stored[1].count() == messages.rejected_messages(log).count() > 0
+
+
+def test_numbers_that_json_lacks_are_refused_and_repeated_names_accepted(spark):
+    # Made-up messages; JSON has no NaN or Infinity, but an object may name a field twice.
+    texts = ['{"a":NaN}', '{"a":[-Infinity]}', '{"a":+INF}', '{"text":"x","text":"y"}', '{"a":{"b":1,"b":2}}']
+    rows = spark.createDataFrame([(0, k, bytearray(x.encode())) for k, x in enumerate(texts)], "topic_partition int, msg_offset long, value binary")
+    decoded = messages.decode_posts(rows).orderBy("msg_offset").collect()
+    assert [r.reason for r in decoded] == [messages.MALFORMED] * 3 + [messages.MISSING_FIELDS] * 2
+    assert decoded[3].text == "y"
+    unwrapped = messages.unwrap_compact(rows).orderBy("msg_offset").collect()
+    assert [r.is_object for r in unwrapped] == [False] * 3 + [True] * 2
+
+
+def test_a_log_of_one_empty_file_has_no_messages(spark, small_tables, tmp_path):
+    for name in ("track_keywords", "trend_snapshots", "lexicon", "modifiers", "stop_words"):
+        spark.read.parquet(f"{small_tables}/{name}.parquet").write.parquet(f"{tmp_path}/{name}.parquet")
+    pq.write_table(pq.read_table(f"{small_tables}/post_messages.parquet").slice(0, 0), f"{tmp_path}/post_messages.parquet")
+    for job in (stream_jobs.stream_scan, stream_jobs.batch_sizes, stream_jobs.author_counts_running, stream_jobs.land_post_messages, stream_jobs.stream_quarantine, stream_jobs.micro_batch, stream_jobs.author_sessions):
+        assert job(spark, str(tmp_path)).count() == 0
+    assert [r.messages for r in stream_jobs.ingest_count(spark, str(tmp_path)).collect()] == [0]
