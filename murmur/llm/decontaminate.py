@@ -7,12 +7,12 @@ stood in the placeholders must then correspond: one value of the question, one i
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from murmur.llm.text import read_table, row_key
+from murmur.llm.quality_rules import doubled_runs
+from murmur.llm.saved import saved
+from murmur.llm.text import bind, read_table, row_key
 
 #: Starts a placeholder; a letter for its type and the replaced value follow.
 MARK = "\x01"
@@ -35,82 +35,82 @@ def template_words(text: Column) -> Column:
     return F.array_remove(F.split(F.lower(numbered), BETWEEN_WORDS), "")
 
 
-def windows(texts: DataFrame, name: str, step: int, *sizes: int) -> DataFrame:
-    """``name, at, h, values``: every ``step``-th window of each of ``sizes`` template words of ``text``.
+def run_hashes(hashes: Column, size: int) -> Column:
+    """The hash of every run of ``size`` words, by where it starts; none if there are fewer."""
+    length = 1
+    while length < size:
+        step = min(length, size - length)
+        hashes = doubled_runs(hashes, step)
+        length += step
+    return hashes
+
+
+def windows(texts: DataFrame, *names: str, sizes: list[int]) -> DataFrame:
+    """``names, at, size, h``: every run of each of ``sizes`` template words of ``text``.
 
-    ``h`` ignores what the placeholders replaced; ``values`` lists that, in order.
+    ``h`` ignores what the placeholders replaced.
     """
-    worded = texts.select(name, template_words(F.col("text")).alias("words"))
-    hashed = worded.select(
-        name,
-        "words",
-        F.transform(
-            "words", lambda w: F.xxhash64(F.when(w.startswith(MARK), F.substring(w, 1, 2)).otherwise(w))
-        ).alias("hs"),
-        F.exists("words", lambda w: w.startswith(MARK)).alias("marked"),
-    ).where(F.size("hs") >= min(sizes))
-
-    def window(at: Column, size: int) -> Column:
-        values = F.filter(F.slice("words", at + 1, size), lambda w: w.startswith(MARK))
-        return F.struct(
-            at.alias("at"),
-            F.xxhash64(*[F.get("hs", at + k) for k in range(size)]).alias("h"),
-            F.when(F.col("marked"), values).alias("values"),
-        )
+    template = F.transform(
+        template_words(F.col("text")),
+        lambda w: F.xxhash64(F.when(w.startswith(MARK), F.substring(w, 1, 2)).otherwise(w)),
+    )
 
-    def all_of(size: int) -> Column:
-        starts = F.sequence(F.lit(0), F.size("hs") - min(sizes), F.lit(step))
-        if size > min(sizes):
-            starts = F.filter(starts, lambda at: at <= F.size("hs") - size)
-        return F.transform(starts, lambda at: window(at, size))
+    def runs(hashes: Column) -> Column:
+        return F.concat(
+            *[
+                F.transform(run_hashes(hashes, n), lambda h, at: F.struct(at.alias("at"), F.lit(n).alias("size"), h.alias("h")))
+                for n in sizes
+            ]
+        )
 
-    return hashed.select(name, F.explode(F.concat(*map(all_of, sizes))).alias("w")).select(name, "w.*")
+    return texts.select(*names, F.explode(bind(template, runs)).alias("w")).select(*names, "w.*")
 
 
-def meetings(found: DataFrame, asked: DataFrame) -> DataFrame:
-    """``row, item_id, places``: where windows of a document meet a question's, with values that correspond."""
-    asked = asked.withColumnsRenamed({"at": "item_at", "values": "item_values"})
-    if asked.count() <= MAX_BROADCAST_WINDOWS:
-        asked = F.broadcast(asked)
-    pairs = F.arrays_zip(F.coalesce("item_values", F.array()), F.coalesce("values", F.array()))
-    placed = (
-        found.join(asked, "h")
-        .groupBy("row", "item_id", (F.col("at") - F.col("item_at")).alias("offset"))
-        .agg(F.collect_set("at").alias("places"), F.array_distinct(F.flatten(F.collect_set(pairs))).alias("pairs"))
-    )
-    consistent = F.size("pairs") == F.size(F.array_distinct(F.transform("pairs", lambda p: p["0"])))
-    return placed.where(consistent).select("row", "item_id", "places")
+def replaced(found: Column, at: Column, size: Column) -> Column:
+    """What stands in the placeholders of a run of template words, in order."""
+    return F.filter(F.slice(found, at + 1, size), lambda w: w.startswith(MARK))
 
 
-def short_questions(docs: DataFrame, questions: DataFrame) -> DataFrame:
-    """``row, item_id`` for ``questions`` (``item_id, text, n``) of few words ``n``, met as a whole at any word."""
-    sizes = sorted(r["n"] for r in questions.select("n").distinct().collect())
-    if not sizes:
-        return docs.sparkSession.createDataFrame([], "row long, item_id long")
-    asked = reduce(DataFrame.union, (windows(questions.where(F.col("n") == n), "item_id", 1, n) for n in sizes))
-    return meetings(windows(docs, "row", 1, *sizes), asked).select("row", "item_id")
+def question_windows(benchmark: DataFrame, size: int, min_plain: int) -> DataFrame:
+    """``item_id, item_at, size, h, item_values`` of the windows that tell a question from other text."""
+    worded = benchmark.where("item_id IS NOT NULL").select("item_id", "text", template_words(F.col("text")).alias("found"))
+    asked = saved(worded.withColumn("n", F.least(F.size("found"), F.lit(size))).where(F.col("n") >= min_plain))
+    sizes = sorted(row["n"] for row in asked.select("n").distinct().collect())
+    cut = windows(asked, "item_id", "found", "n", sizes=sizes or [size]).where("size = n")
+    values = replaced(F.col("found"), F.col("at"), F.col("size"))
+    plain = F.col("size") - F.size("item_values")
+    told = cut.select("item_id", F.col("at").alias("item_at"), "size", "h", values.alias("item_values"))
+    return told.where((plain >= min_plain) & (2 * plain >= F.col("size"))).distinct()
 
 
-def find_contamination(docs: DataFrame, benchmark: DataFrame, size: int = 4) -> DataFrame:
+def find_contamination(docs: DataFrame, benchmark: DataFrame, size: int = 11, min_plain: int = 3) -> DataFrame:
     """``row, item_id`` for each benchmark question that a document repeats.
 
-    A document's template is cut into windows of ``size`` words side by side, a question's into
-    windows at every word. Two neighbouring windows of a document must meet the question in
-    the same order and place, so any ``3 * size - 1`` words in common are found and fewer than
-    ``2 * size`` never are. Questions of fewer words than that are found where a document has
-    them whole; those of nothing but numbers, units and names match nothing. ``row`` is the
-    document's content hash. Null and empty texts on either side match nothing; repeated
-    questions are reported once for each id.
+    A question is found where ``size`` words in a row are the same, numbers, units and names aside, and a
+    shorter question where the document has all of it; it does not matter where in the text. At least
+    ``min_plain`` of these words, and half of them, must be other than numbers, units and names,
+    so that neither a single word nor a list of years is a match. ``row`` is the document's content
+    hash. Null and empty texts on either side match nothing; repeated questions are reported
+    once for each id.
     """
-    found = template_words(F.col("text"))
-    questions = benchmark.where("item_id IS NOT NULL").select("item_id", "text", F.size(found).alias("n"))
-    worded = F.exists(found, lambda w: ~w.startswith(MARK))
+    asked = saved(question_windows(benchmark, size, min_plain))
+    sizes = sorted({size} | {row["size"] for row in asked.select("size").distinct().collect()})
+    if asked.count() <= MAX_BROADCAST_WINDOWS:
+        asked = F.broadcast(asked)
     texts = docs.select(row_key(docs).alias("row"), "text")
-    short = short_questions(texts, questions.where((F.col("n") < 3 * size - 1) & worded))
-    asked = windows(questions.where(F.col("n") >= 3 * size - 1), "item_id", 1, size)
-    neighbours = F.exists("places", lambda at: F.array_contains("places", at + size))
-    long = meetings(windows(texts, "row", size, size), asked).where(neighbours).select("row", "item_id")
-    return long.union(short).distinct()
+    met = windows(texts, "row", sizes=sizes).join(asked, ["h", "size"])
+    # Few documents meet a question at all; only those are read again for what their placeholders replaced.
+    places = saved(met.groupBy("row").agg(F.collect_set(F.struct("item_id", "item_at", "at", "size", "item_values")).alias("places")))
+    again = texts.join(places, "row").dropDuplicates(["row"]).select("row", "places", template_words(F.col("text")).alias("found"))
+    placed = again.select("row", "found", F.explode("places").alias("p")).select(
+        "row",
+        "p.item_id",
+        (F.col("p.at") - F.col("p.item_at")).alias("offset"),
+        F.arrays_zip("p.item_values", replaced(F.col("found"), F.col("p.at"), F.col("p.size")).alias("values")).alias("pairs"),
+    )
+    slots = placed.groupBy("row", "item_id", "offset").agg(F.array_distinct(F.flatten(F.collect_set("pairs"))).alias("pairs"))
+    consistent = F.size("pairs") == F.size(F.array_distinct(F.transform("pairs", lambda p: p["item_values"])))
+    return slots.where(consistent).select("row", "item_id").distinct()
 
 
 def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
