@@ -148,8 +148,12 @@ def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def mix_stage(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Pipeline stage: the documents the mix takes, each as often as it takes them."""
-    taken = mix_sources(docs).groupBy("row").agg(F.sum("copies").alias("copies")).where("copies > 0")
-    keyed = docs.withColumn("row", row_key(docs)).dropDuplicates(["row"])
-    repeated = keyed.join(taken, "row").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
-    return without(repeated, "row", "copies", "copy")
+    """Pipeline stage: the documents the mix takes, each as often as it takes them.
+
+    Repeated rows share what is taken of them. Texts without words have no size and may come or go. A
+    null source is one source.
+    """
+    taken = mix_sources(docs).groupBy(F.col("row").alias("_row_key")).agg(F.sum("copies").alias("_copies")).where("_copies > 0")
+    keyed = docs.withColumn("_row_key", row_key(docs)).dropDuplicates(["_row_key"])
+    repeated = keyed.join(taken, "_row_key").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
+    return without(repeated, "_row_key", "_copies", "_copy")

@@ -21,7 +21,8 @@ UNIT = (
     r"(percent|dollars?|euros?|pounds?|metres?|meters?|miles?|feet|inch(?:es)?|hours?|minutes?|seconds?"
     r"|days?|weeks?|months?|years?|kg|km|cm|mm|mg|ml|g|m|l|s|h)\b"
 )
-NAME = r"\p{Lu}(?<=[\p{L}\p{N},;:] \p{Lu})[\p{L}\p{M}'’-]*"
+#: A capitalised word inside a sentence. Words in capitals alone are no names, so a question shouted is still found.
+NAME = r"\p{Lu}(?<=[\p{L}\p{N},;:] \p{Lu})(?=[\p{Ll}'’])[\p{L}\p{M}'’-]*"
 BETWEEN_WORDS = r"(?:[^\p{L}\p{M}\p{N}\x01.,]|[.,](?![0-9]))+"
 #: Benchmark windows up to this number (about 40 MB) are sent to every task; more are joined by a shuffle.
 MAX_BROADCAST_WINDOWS = 500_000
@@ -123,6 +124,9 @@ def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def clean_of_benchmarks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Pipeline stage: the documents that repeat no benchmark question."""
+    """Pipeline stage: the documents that repeat no benchmark question.
+
+    Null and empty texts stay, and so do all repeated rows of a clean document.
+    """
     found = find_contamination(docs, read_table(spark, tables_dir, "benchmark")).select("row").distinct()
     return docs.join(found, row_key(docs) == found["row"], "left_anti")

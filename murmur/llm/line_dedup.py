@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from murmur.llm.lines import recurring_lines, without_lines
-from murmur.llm.text import read_table, without
+from murmur.llm.text import carried, read_table, with_texts
 
 
 def drop_boilerplate_lines(
@@ -34,8 +34,8 @@ def clean_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def clean_stage(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Pipeline stage: all documents, their texts without boilerplate lines."""
-    cleaned = without(drop_boilerplate_lines(docs), "text", "n_chars")
-    return cleaned.select(
-        "doc_id", F.col("kept_text").alias("text"), "lang", "source", F.length("kept_text").cast("long").alias("n_chars")
-    )
+    """Pipeline stage: all documents, their texts without boilerplate lines.
+
+    Returns the columns of ``docs``. A null text stays null; repeated rows stay repeated.
+    """
+    return with_texts(drop_boilerplate_lines(carried(docs)), docs, "kept_text")

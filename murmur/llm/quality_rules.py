@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from murmur.llm.lines import recurring_lines, without_lines
-from murmur.llm.text import BLANKS, bind, read_table, without, words
+from murmur.llm.text import BLANKS, bind, carried, read_table, with_texts, without, words
 
 WINDOW = 8
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
@@ -111,12 +111,8 @@ def score_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Pipeline stage: the documents that pass, without the lines that recur across their host."""
-    judged = apply_quality_rules(docs).where("kept")
-    return judged.select(
-        "doc_id",
-        F.col("kept_text").alias("text"),
-        "lang",
-        "source",
-        F.length("kept_text").cast("long").alias("n_chars"),
-    )
+    """Pipeline stage: the documents that pass, without the lines that recur across their host.
+
+    Returns the columns of ``docs``. Null and empty texts fail; repeated rows are judged alike and all stay or go.
+    """
+    return with_texts(apply_quality_rules(carried(docs)).where("kept"), docs, "kept_text")

@@ -131,8 +131,12 @@ def duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Pipeline stage: one document of each group of near-duplicates, the one with the smallest id."""
+    """Pipeline stage: one document of each group of near-duplicates, the one with the smallest id.
+
+    Texts without words, null ones included, are one group. Of repeated rows one stays; rows with equal
+    ids are told apart by their content; a null id comes last.
+    """
     kept = near_duplicates(docs).groupBy("root").agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", "row")).alias("first"))
-    kept = kept.select(F.col("first.row").alias("kept_row"))
-    keyed = docs.withColumn("row", row_key(docs))
-    return without(keyed.join(kept, keyed["row"] == kept["kept_row"]).dropDuplicates(["row"]), "row", "kept_row")
+    keyed = docs.withColumn("_row_key", row_key(docs))
+    chosen = keyed.join(kept.select(F.col("first.row").alias("_row_key")), "_row_key").dropDuplicates(["_row_key"])
+    return without(chosen, "_row_key")

@@ -191,7 +191,10 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
 
 
 def deduplicated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How much of every document repeats, and a digest of what remains."""
+    """How much of every document repeats and where, and a digest of what remains.
+
+    ``removed`` lists the byte spans to cut from the text's UTF-8 form; it is null where nothing repeats.
+    """
     found = remove_repeats(read_table(spark, tables_dir, "documents"))
     n_bytes, n_kept = F.octet_length("bytes").cast("long"), F.octet_length("kept_bytes").cast("long")
     return found.select(
@@ -200,4 +203,5 @@ def deduplicated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
         (n_bytes - n_kept).alias("n_removed"),
         F.coalesce(F.size("removed"), F.lit(0)).cast("long").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
+        "removed",
     )

@@ -48,3 +48,14 @@ def without(df: DataFrame, *names: str) -> DataFrame:
     """``df`` less the columns that have one of ``names`` in any case, to make room for results."""
     taken = {name.lower() for name in names}
     return df.select([df[f"`{c}`"] for c in df.columns if c.lower() not in taken])
+
+
+def carried(docs: DataFrame) -> DataFrame:
+    """``doc_id, text, source`` of ``docs``, its columns but the text together in ``_document``, where no result takes their place."""
+    return docs.select("doc_id", "text", "source", F.struct(*[docs[f"`{c}`"] for c in docs.columns if c.lower() != "text"]).alias("_document"))
+
+
+def with_texts(done: DataFrame, docs: DataFrame, text: str) -> DataFrame:
+    """The columns of ``docs`` from ``done``, which was made from its ``carried`` rows, with the texts of column ``text``."""
+    new = {"text": F.col(text), "n_chars": F.length(text).cast("long")}
+    return done.select(*[new.get(c.lower(), F.col("_document")[c]).alias(c) for c in docs.columns])
