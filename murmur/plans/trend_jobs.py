@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from murmur.functions import posts as P
 from murmur.functions import times as D
 from murmur.operators import trends as TR
+from murmur.operators.hashtag_summaries import daily_summaries, reach
 from murmur.operators.term_index import distinct_terms
 from murmur.operators.term_index import term_coverage as count_coverage
 from murmur.operators.trending import trend_lists
@@ -189,3 +190,15 @@ def term_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     listed = tables.trend_snapshots(spark, tables_dir).select(F.explode("trends.name").alias("term"))
     terms = distinct_terms(tables.track_keywords(spark, tables_dir).select(F.col("content").alias("term")).union(listed))
     return count_coverage(tables.posts(spark, tables_dir).select("id", F.col("user.id").alias("user_id"), "text"), terms)
+
+
+def weekly_hashtag_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every day, the most used hashtags of the past week and how many authors used them.
+
+    Writes one small summary per day and answers from those alone.
+    """
+    use_utc(spark)
+    summaries = f"{run_folder(spark, 'hashtag_summaries')}/days"
+    daily_summaries(_day_hashtags(spark, tables_dir)).write.partitionBy("day").parquet(summaries)
+    schema = "hashtag string, posts bigint, authors binary, day date"
+    return reach(spark.read.schema(schema).parquet(summaries))
