@@ -126,11 +126,9 @@ def land_post_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def micro_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Enrich the keyword stream every 5 seconds into the index; returns the index rows
-    with the batch that wrote them."""
+def _enriched(spark: SparkSession, tables_dir: str, name: str, redelivered_within: str | None = None) -> DataFrame:
     ctx = context.enrich_context(spark, tables_dir)
-    root = run_folder(spark, "micro_batch")
+    root = run_folder(spark, name)
     stream = _stream(spark, tables_dir)
     S.enrich_stream(
         stream,
@@ -140,11 +138,23 @@ def micro_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
         f"{root}/checkpoint",
         ENRICH_INTERVAL_SECONDS,
         author_counts=f"{root}/author_counts",
+        redelivered_within=redelivered_within,
     )
     schema = enrich_posts(M.valid_posts(stream), ctx).schema.add("batch_id", "long")
     return _written(spark, f"{root}/main_index", schema)
 
 
+def micro_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Enrich the keyword stream every 5 seconds into the index; returns the index rows
+    with the batch that wrote them."""
+    return _enriched(spark, tables_dir, "micro_batch")
+
+
+def enrich_posts_once(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Like ``micro_batch``, but a post delivered again within a day is not enriched again."""
+    return _enriched(spark, tables_dir, "enrich_posts_once", redelivered_within="1 day")
+
+
 def score_original_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Original compact posts scored for valence every 3 seconds, read back from the index."""
     use_utc(spark)

@@ -236,6 +236,19 @@ def land_posts(
     return run(_foreach(stream, checkpoint, per_batch))
 
 
+def first_deliveries(stream: DataFrame, within: str) -> DataFrame:
+    """The messages of ``stream`` less those that deliver a post again ``within`` that time of arrival.
+
+    Ids are remembered in the checkpointed state and forgotten when the time has passed, so the
+    state does not grow with the age of the stream. Messages without a readable post id all pass.
+    """
+    M.accept_repeated_names(stream)
+    post = F.when(~M.malformed("value"), F.get_json_object(F.col("value").cast("string"), "$.id"))
+    delivery = F.coalesce(post, F.concat_ws(":", "topic", "topic_partition", "msg_offset"))
+    known = stream.withColumn("__delivery", delivery).withWatermark("received_at", within)
+    return known.dropDuplicatesWithinWatermark(["__delivery"]).drop("__delivery")
+
+
 def enrich_stream(
     stream: DataFrame,
     ctx: EnrichContext,
@@ -244,10 +257,12 @@ def enrich_stream(
     checkpoint: str,
     interval_seconds: float | None = 5,
     author_counts: str | None = None,
+    redelivered_within: str | None = None,
     run: Runner = run_until_idle,
 ) -> StreamingQuery | None:
     """Enrich every micro-batch and write it to the index; invalid messages go to the
     quarantine. With ``author_counts`` the same batch also feeds the per-author counts.
+    With ``redelivered_within`` (such as ``"1 day"``) a post delivered again in that time is dropped.
 
     Each batch is decoded once and persisted while it fans out to its outputs.
     """
@@ -271,6 +286,8 @@ def enrich_stream(
         finally:
             decoded.unpersist()
 
+    if redelivered_within:
+        stream = first_deliveries(stream, redelivered_within)
     return run(_foreach(stream, checkpoint, per_batch), interval_seconds)
 
 

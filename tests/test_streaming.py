@@ -136,3 +136,23 @@ def test_publish_stream_equals_batch_tracking(spark, tables_dir):
     published = sorted(r.value for r in spark.read.text(f"{root}/topic").collect())
     batch = sorted(r.value for r in S.tracked_messages(tables.posts(spark, tables_dir), terms).collect())
     assert published == batch and len(batch) > 0
+
+
+def test_each_post_passes_once_across_restarts(spark, tables_dir):
+    """Redeliveries in the same batch, in a later one and after a restart are dropped; unreadable messages all stay."""
+    root = run_folder(spark, "t_once")
+    log = tables.post_messages(spark, tables_dir).where(F.col("topic") == TOPIC).orderBy("received_at").limit(300).cache()
+    for _ in range(3):
+        log.coalesce(1).write.mode("append").parquet(f"{root}/log")
+        once = S.first_deliveries(_stream(spark, f"{root}/log"), "60 days")
+        S.land_text(once, f"{root}/out", f"{root}/cp")
+    posts = M.decode_posts(log)
+    ids = posts.where("id IS NOT NULL").select("id").distinct().count()
+    unreadable = posts.where("id IS NULL").select("topic_partition", "msg_offset").distinct().count()
+    assert spark.read.parquet(f"{root}/out").count() == ids + unreadable and ids < log.count() and unreadable > 0
+
+
+def test_enriching_once_keeps_every_post(spark, small_tables):
+    every, once = stream_jobs.micro_batch(spark, small_tables), stream_jobs.enrich_posts_once(spark, small_tables)
+    assert once.count() == once.select("id").distinct().count() + max(once.where("id IS NULL").count() - 1, 0)
+    assert once.select("id").distinct().count() == every.select("id").distinct().count() <= every.count()
