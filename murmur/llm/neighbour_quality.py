@@ -1,7 +1,7 @@
 """Score document quality by the labels of similar documents.
 
-A text is described by the kinds of characters that follow each other and by how much it
-repeats its words, whatever its language. A truncated singular value decomposition of labelled
+A text is described by its character triples, which tell what words it uses, by the kinds of
+characters that follow each other, and by how much it repeats its words. A truncated singular value decomposition of labelled
 examples turns that into short latent vectors. Each document is compared with all labelled ones
 by cosine, and the nearest vote with their similarity as weight.
 """
@@ -21,7 +21,9 @@ from murmur.llm.text import read_table
 KINDS = ["abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789", " \t\r", "\n", *"!#$%&*|<", ".,;:'"]
 SIDE = 16
 STEPS = 10
-TERMS = SIDE**3 + 3 * (STEPS + 1)
+#: Triples of characters as they are, small letters and capitals alike, share this many places by a hash.
+TRIPLES = 4096
+TERMS = SIDE**3 + 3 * (STEPS + 1) + TRIPLES
 EXAMPLES_OF_A_LABEL = 1_500
 LATENT = 48
 NEIGHBOURS = 25
@@ -34,13 +36,17 @@ KIND_OF_BYTE[128:] = 0  # letters with accents
 
 
 def describe(text: str | None) -> np.ndarray:
-    """Square roots of the shares of character-kind triples, then steps of length and repetition."""
+    """Square roots of the shares of character-kind triples, steps of length and repetition, then hashed character triples."""
     text = text or ""
-    kinds = KIND_OF_BYTE[np.frombuffer(text.encode("utf-8", "replace"), np.uint8)]
+    data = text.encode("utf-8", "replace")
+    kinds = KIND_OF_BYTE[np.frombuffer(data, np.uint8)]
     row = np.zeros(TERMS, np.float32)
     if len(kinds) > 2:
         triples = kinds[:-2] * np.uint16(SIDE * SIDE) + kinds[1:-1] * np.uint16(SIDE) + kinds[2:]
         row[: SIDE**3] = np.sqrt(np.bincount(triples, minlength=SIDE**3) / len(triples))
+        letters = np.frombuffer(data.lower(), np.uint8).astype(np.uint32)
+        hashed = (letters[:-2] * np.uint32(40_503) + letters[1:-1] * np.uint32(2_531) + letters[2:] * np.uint32(157)) % TRIPLES
+        row[-TRIPLES:] = np.sqrt(np.bincount(hashed, minlength=TRIPLES) / len(hashed))
     found = text.split()
     count = max(len(found), 1)
     twice = sum(map(str.__eq__, found, found[1:])) / count

@@ -1,7 +1,7 @@
 """Personal data in documents: fixed patterns, and a character model for other ways to write it.
 
 The model is trained on what the patterns find, also rewritten with other separators. It reads
-only the surroundings of digits and ``@``, without which none of the kinds exists, in overlapping
+the surroundings of digits, of ``@`` and of a written-out ``(at)`` or ``dot``, without which none of the kinds exists, in overlapping
 windows; each character keeps the scores of the window in whose middle it lies, and one best
 path over the whole stretch decides.
 """
@@ -28,7 +28,9 @@ DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+")
 ADDRESS = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-SIGN = re.compile(r"[0-9@]")
+SIGN = re.compile(r"[0-9@]|[(\[] ?(?:at|AT|dot|DOT) ?[)\]]| (?:at|AT) \S+ (?:dot|DOT) ")
+AT, DOT = r"(?:\s?(?:@|[(\[]\s?at\s?[)\]])\s?|\sat\s)", r"(?:\.|\s?[(\[]\s?dot\s?[)\]]\s?|\sdot\s)"
+WRITTEN_EMAIL = re.compile(rf"[\w.%+-]+{AT}[\w-]+({DOT}[\w-]+)+", re.IGNORECASE)
 
 WINDOW, STRIDE, AROUND = 64, 32, 24
 #: Training windows, picked from those of all documents by their hash.
@@ -79,7 +81,7 @@ def pattern_spans(text: str) -> list[tuple[str, int, int]]:
 
 
 def stretches(text: str) -> list[tuple[int, int]]:
-    """The surroundings of all digits and ``@`` of a text, joined where they meet."""
+    """The surroundings of all signs of personal data in a text, joined where they meet."""
     found: list[list[int]] = []
     for sign in SIGN.finditer(text):
         start, end = max(sign.start() - AROUND, 0), min(sign.end() + AROUND, len(text))
@@ -98,7 +100,13 @@ def rewritten(kind: str, value: str, random: Random) -> str:
         return mark.join([digits[-10:-7], digits[-7:-4], digits[-4:]])
     if kind == "card":
         return random.choice("./_").join(digits[i : i + 4] for i in range(0, len(digits), 4))
-    return value.replace("@", random.choice([" @ ", "@ ", " @"])) if kind == "email" else value
+    if kind == "email":
+        name, _, host = value.partition("@")
+        if random.random() < 0.3:
+            return name + random.choice([" @ ", "@ ", " @"]) + host
+        at, dot = random.choice([(" (at) ", " (dot) "), (" [at] ", " [dot] "), (" at ", " dot "), ("(at)", "."), (" [AT] ", " [DOT] ")])
+        return name + at + host.replace(".", dot)
+    return value
 
 
 def training_rows(windows: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -130,7 +138,10 @@ def train(docs: DataFrame, most: int = TRAINING_WINDOWS) -> Tagger | None:
         return texts.map(lambda x: [x[a : a + WINDOW] for a, _ in stretches(x or "")])
 
     signed = docs.where(F.col("text").rlike("[0-9@]")).select(F.explode(surroundings("text")).alias("window"))
-    rows = signed.distinct().orderBy(F.xxhash64("window"), "window").limit(most).collect()
+    # One window for each of `most` remainders of their hash: tasks send no more than that, repeated windows once.
+    hashed = signed.select("window", F.xxhash64("window").alias("h"))
+    picked = hashed.groupBy(F.pmod("h", F.lit(most)).alias("part")).agg(F.min(F.struct("h", "window")).alias("first"))
+    rows = picked.select("first.window").orderBy("part").collect()
     if not rows:
         return None
     tagger = Tagger(len(KINDS) + 1)
@@ -159,7 +170,7 @@ def is_plausible(kind: str, value: str) -> bool:
     """Whether a value the model marks can be what it says, in any notation."""
     digits = digits_of(value)
     if kind == "email":
-        return re.fullmatch(r"[\w.%+-]+\s?@\s?[\w-]+(\.[\w-]+)+", value) is not None
+        return WRITTEN_EMAIL.fullmatch(value) is not None
     if kind == "ip":
         return len(re.findall("[0-9]+", value)) == 4 and all(int(x) < 256 for x in re.findall("[0-9]{1,4}", value))
     if kind == "card":
