@@ -90,7 +90,9 @@ def recurring_lines(docs: DataFrame, min_chars: int, min_pages: int, min_ratio:
         .select("page", "host", "h", "ratio_pages")
     )
     sketches = held.select("page", "host", page_sketch(F.col("text")).alias("sketch"))
-    sketched = saved(sketches.join(on_page.select("page").distinct(), "page", "left_semi").dropDuplicates(["page"]))
+    # A broadcast here would only move the point from which on the sketches are shuffled.
+    wanted = on_page.select("page").distinct().hint("merge")
+    sketched = saved(sketches.join(wanted, "page", "left_semi").dropDuplicates(["page"]))
     return (
         on_page.join(near_copies(sketched), "page", "left")
         .groupBy("host", "h", "ratio_pages")
