@@ -9,9 +9,9 @@ from murmur.functions.posts import spelled_hashtags
 from murmur.operators.trends import DEFAULT_TOP_N, WORLDWIDE_WOEID, ranked_trends
 from murmur.session import written
 
-#: Hours with their trend lists are sent to every task up to this number (23 years, about
-#: 50 MB) and joined by a shuffle beyond it.
-MAX_BROADCAST_HOURS = 200_000
+#: Trend lists by hour are sent to every task up to this number of lists (about 50 MB; 23 years
+#: with one an hour) and joined by a shuffle beyond it.
+MAX_BROADCAST_LISTS = 200_000
 
 
 def hour_number(time: Column | str) -> Column:
@@ -108,13 +108,13 @@ def with_list_in_force(
 
     A list is in force from its ``as_of`` until the next one's; the last has no end. Posts older
     than the first list, or without a time, are left out. Posts meet the lists of their hour:
-    they stay where they are while the hours are few enough to be sent to every task.
+    they stay where they are while the lists are few enough to be sent to every task.
     """
     lists = written(lists_by_hour(snapshots, n, woeid), "lists_by_hour")
-    found = lists.agg(F.count("*"), F.max("hour")).first()
+    found = lists.agg(F.coalesce(F.sum(F.size("lists")), F.lit(0)), F.max("hour")).first()
     hour = F.least(hour_number("time"), F.lit(found[1]).cast("long"))
     index = lists.withColumnRenamed("hour", "list_hour")
-    if found[0] <= MAX_BROADCAST_HOURS:
+    if found[0] <= MAX_BROADCAST_LISTS:
         index = F.broadcast(index)
     matched = posts.join(index, hour == F.col("list_hour"))
     current = F.try_element_at(F.filter("lists", lambda x: x["as_of"] <= F.col("time")), F.lit(-1))

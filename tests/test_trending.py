@@ -46,7 +46,7 @@ def test_posts_get_the_list_in_force(spark, monkeypatch):
 
     want = {h: max((s, i) for i, s in [*starts, (10, 200)] if s <= h)[1] for h in hours if h >= 5.2}
     assert found() == want
-    monkeypatch.setattr(trending, "MAX_BROADCAST_HOURS", 0)
+    monkeypatch.setattr(trending, "MAX_BROADCAST_LISTS", 0)
     assert found() == want
     assert trending.with_list_in_force(posts, snapshots.limit(0)).count() == 0
 
