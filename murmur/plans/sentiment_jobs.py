@@ -14,7 +14,7 @@ from murmur.functions import posts as P
 from murmur.functions import times as D
 from murmur.operators.sentiment import sentiment_label as label_of
 from murmur.operators.sentiment import with_polarity, with_valence
-from murmur.operators.trending import tag_listed_topic, with_list_in_force
+from murmur.operators.trending import hour_number, hour_start, tag_listed_topic, with_list_in_force
 from murmur.operators.trends import tag_topic
 from murmur.operators.vocabulary import unlisted_words
 from murmur.plans import context
@@ -181,3 +181,20 @@ def lexicon_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
         tables.modifiers(spark, tables_dir),
         tables.stop_words(spark, tables_dir),
     )
+
+
+def sentiment_shifts(spark: SparkSession, tables_dir: str, base_hours: int = 168) -> DataFrame:
+    """Each topic's sentiment and volume per hour beside those of the week before, to notice when the mood turns.
+
+    Posts are counted by hour first, so the sliding base reads one row per topic and hour.
+    """
+    use_utc(spark)
+    timed = _scored_posts(spark, tables_dir).withColumn("at", hour_number(D.event_time("created_at")))
+    counts = {"posts": F.count("*")} | {x: F.count_if(F.col("sentiment_function") == x) for x in ("positive", "negative")}
+    hourly = timed.where("at IS NOT NULL").groupBy("topic", "at").agg(*[n.alias(name) for name, n in counts.items()])
+    before = Window.partitionBy("topic").orderBy("at").rangeBetween(-base_hours, -1)
+    base = [F.coalesce(F.sum(name).over(before), F.lit(0)).alias(f"base_{name}") for name in counts]
+    compared = hourly.select("topic", hour_start(F.col("at")).alias("hour"), *counts, *base)
+    now = (F.col("positive") - F.col("negative")) / F.col("posts")
+    then = (F.col("base_positive") - F.col("base_negative")) / F.nullif("base_posts", F.lit(0))
+    return compared.withColumn("shift", now - then)

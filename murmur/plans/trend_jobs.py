@@ -9,6 +9,7 @@ from murmur.functions import posts as P
 from murmur.functions import times as D
 from murmur.operators import trends as TR
 from murmur.operators.hashtag_summaries import daily_summaries, reach
+from murmur.operators.related import related_hashtags as find_related
 from murmur.operators.term_index import distinct_terms
 from murmur.operators.term_index import term_coverage as count_coverage
 from murmur.operators.trending import trend_lists
@@ -202,3 +203,9 @@ def weekly_hashtag_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
     daily_summaries(_day_hashtags(spark, tables_dir)).write.partitionBy("day").parquet(summaries)
     schema = "hashtag string, posts bigint, authors binary, day date"
     return reach(spark.read.schema(schema).parquet(summaries))
+
+
+def related_hashtags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hashtags used together more often than by chance, to discover further terms worth tracking."""
+    text = P.full_text("extended_tweet.full_text", "text").alias("text")
+    return find_related(tables.posts(spark, tables_dir).select("id", text))
