@@ -35,7 +35,7 @@ def page_sketch(text: Column) -> Column:
     """The smallest hashes of a text's five-word shingles; a shorter text is one shingle."""
 
     def shingles(found: Column) -> Column:
-        runs = F.transform(found, lambda h, i: F.xxhash64(*[F.get(found, i + k) for k in range(SHINGLE_WORDS)]))
+        runs = F.transform(found, lambda h, i: F.hash(*[F.get(found, i + k) for k in range(SHINGLE_WORDS)]))
         return F.slice(runs, 1, F.greatest(F.size(found) - (SHINGLE_WORDS - 1), F.lit(1)))
 
     hashed = bind(F.transform(words(text), lambda w: F.xxhash64(w)), shingles)
