@@ -10,6 +10,7 @@ from murmur.functions import times as D
 from murmur.operators import trends as TR
 from murmur.operators.hashtag_summaries import daily_summaries, reach
 from murmur.operators.related import related_hashtags as find_related
+from murmur.operators.search import best_posts
 from murmur.operators.term_index import distinct_terms
 from murmur.operators.term_index import term_coverage as count_coverage
 from murmur.operators.trending import trend_lists
@@ -209,3 +210,11 @@ def related_hashtags(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hashtags used together more often than by chance, to discover further terms worth tracking."""
     text = P.full_text("extended_tweet.full_text", "text").alias("text")
     return find_related(tables.posts(spark, tables_dir).select("id", text))
+
+
+def search_posts(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """The posts that best answer each trend name and keyword."""
+    names = tables.trend_snapshots(spark, tables_dir).select(F.explode("trends.name").alias("query"))
+    queries = names.union(tables.track_keywords(spark, tables_dir).select("content"))
+    text = P.full_text("extended_tweet.full_text", "text").alias("text")
+    return best_posts(tables.posts(spark, tables_dir).select("id", text), queries, k)
