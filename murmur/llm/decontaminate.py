@@ -26,6 +26,8 @@ NAME = r"\p{Lu}(?<=[\p{L}\p{N},;:] \p{Lu})(?=[\p{Ll}'’])[\p{L}\p{M}'’-]*"
 BETWEEN_WORDS = r"(?:[^\p{L}\p{M}\p{N}\x01.,]|[.,](?![0-9]))+"
 #: Benchmark windows up to this number (about 40 MB) are sent to every task; more are joined by a shuffle.
 MAX_BROADCAST_WINDOWS = 500_000
+#: Likewise the keys of documents that meet a question, so that the other texts are not shuffled to find them.
+MAX_BROADCAST_ROWS = 2_000_000
 
 
 def template_words(text: Column) -> Column:
@@ -102,7 +104,11 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, size: int = 11, mi
     met = windows(texts, "row", sizes=sizes).join(asked, ["h", "size"])
     # Few documents meet a question at all; only those are read again for what their placeholders replaced.
     places = saved(met.groupBy("row").agg(F.collect_set(F.struct("item_id", "item_at", "at", "size", "item_values")).alias("places")))
-    again = texts.join(places, "row").dropDuplicates(["row"]).select("row", "places", template_words(F.col("text")).alias("found"))
+    rows = places.select("row")
+    if rows.count() <= MAX_BROADCAST_ROWS:
+        rows = F.broadcast(rows)
+    chosen = texts.join(rows, "row", "left_semi").dropDuplicates(["row"])
+    again = chosen.join(places, "row").select("row", "places", template_words(F.col("text")).alias("found"))
     placed = again.select("row", "found", F.explode("places").alias("p")).select(
         "row",
         "p.item_id",
