@@ -3,7 +3,8 @@
 sentencepiece merges the pair with the highest score first and works on characters. So every
 byte is shown to it as one character, and a piece scores the higher the lower its rank: the
 merges are then those of the vocabulary. Texts are split into pre-tokens first, because no
-merge may cross their borders.
+merge may cross their borders. Most words of a text occur many times, so texts are cut at
+spaces, and only different words are split and encoded.
 """
 
 from __future__ import annotations
@@ -16,6 +17,8 @@ from itertools import chain
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,14 +29,18 @@ from murmur.llm.chat_tree import SPLIT
 from murmur.llm.text import read_table
 
 #: Byte b stands for itself as the character U+0100 + b, which is never white space or a control.
-SHOWN = {b: 0x100 + b for b in range(256)}
-#: Pre-tokens whose ids a task remembers at a time.
-REMEMBERED = 200_000
-TOGETHER = 500_000
+SHOWN = np.frombuffer("".join(map(chr, range(0x100, 0x200))).encode(), np.uint16)
+#: Words whose ids a task remembers at a time.
+REMEMBERED = 400_000
+TOGETHER = 8_000_000
+#: Pre-tokens that go to the model as one string.
+JOINED = 100
+#: Whether a character that starts with this UTF-8 byte is surely not white space.
+VISIBLE = np.array([b > 0x20 and b not in (0xC2, 0xE1, 0xE2, 0xE3) for b in range(256)])
 
 
 def shown(data: bytes) -> str:
-    return data.decode("latin-1").translate(SHOWN)
+    return SHOWN[np.frombuffer(data, np.uint8)].tobytes().decode()
 
 
 def varint(n: int) -> bytes:
@@ -59,6 +66,31 @@ def serialised_model(pieces: list[bytes]) -> bytes:
     return b"".join(field(1, piece) for piece in [*vocabulary, unknown]) + field(2, trainer) + field(3, normaliser)
 
 
+def words(texts: list[str]) -> pa.ListArray:
+    """Each text in UTF-8, cut before every space that a visible character follows.
+
+    A pre-token starts at each such space, whatever stands before it, so words can be split one by one.
+    """
+    data = [text.encode() for text in texts]
+    borders = np.cumsum([0, *map(len, data)])
+    together = b"".join(data)
+    characters = np.frombuffer(together, np.uint8)
+    starts = characters == 0x20
+    starts[:-1] &= VISIBLE[characters[1:]]
+    filled = np.diff(borders) > 0
+    starts[borders[1:][filled] - 1] = False  # what follows there is another text
+    starts[borders[:-1][filled]] = True
+    places = np.append(np.flatnonzero(starts), len(together))
+    offsets = pa.py_buffer(places.astype(np.int32))
+    found = pa.StringArray.from_buffers(len(places) - 1, offsets, pa.py_buffer(together))
+    return pa.ListArray.from_arrays(np.searchsorted(places, borders).astype(np.int32), found)
+
+
+def joined(values: pa.Array, offsets: pa.Array | np.ndarray | list[int], between: bytes = b"") -> pa.Array:
+    """The values between each two offsets in one."""
+    return pc.binary_join(pa.ListArray.from_arrays(offsets, values), between)
+
+
 class ByteBpe:
     """Encodes texts to token ids and back; ids are packed as little-endian unsigned 32-bit integers.
 
@@ -69,33 +101,60 @@ class ByteBpe:
     def __init__(self, ranks: dict[bytes, int]) -> None:
         pieces = sorted(ranks, key=ranks.get)
         self.model = SentencePieceProcessor(model_proto=serialised_model(pieces))
-        self.ids = [ranks[piece] for piece in pieces]
-        self.pieces = {rank: piece for piece, rank in ranks.items()}
+        self.ids = np.array([ranks[piece] for piece in pieces], "<u4")
+        self.pieces = pa.array(pieces, pa.binary())
+        self.places = np.zeros(self.ids[-1] + 1, np.int32)
+        self.places[self.ids] = np.arange(len(pieces))
         self.split = regex.compile(SPLIT)
-        self.known: dict[str, bytes] = {}
-
-    def encode_parts(self, texts: list[list[str]]) -> list[bytes]:
-        """The packed ids of texts given as their pre-tokens."""
+        self.known = pa.array([], pa.string())
+        self.known_ids = pa.array([], pa.binary())
+
+    def encode_parts(self, parts: pa.Array) -> pa.Array:
+        """The packed ids of each pre-token. The model sees many at once, with an unknown character between."""
+        mark = b"\xff"  # no text in UTF-8 holds this byte
+        groups = joined(parts.cast(pa.binary()), [*range(0, len(parts), JOINED), len(parts)], mark).to_pylist()
+        found = self.model.encode([shown(group + mark).replace(shown(mark), " ") for group in groups], num_threads=1)
+        places = np.fromiter(chain.from_iterable(found), np.int32)
+        unknown = places == len(self.ids)
+        ends = np.flatnonzero(unknown)
+        offsets = 4 * np.append(0, ends - np.arange(len(ends))).astype(np.int32)
+        ids = self.ids[places[~unknown]]
+        return pa.Array.from_buffers(pa.binary(), len(ends), [None, pa.py_buffer(offsets), pa.py_buffer(ids)])
+
+    def learn(self, new: pa.Array) -> None:
+        """Remember the packed ids of ``new`` words. One of letters alone is a pre-token as it is."""
+        plain = pc.match_substring_regex(new, r"^ ?\p{L}+$")
+        whole, mixed = new.filter(plain), new.filter(pc.invert(plain))
+        split = [self.split.findall(word) for word in mixed.to_pylist()]
+        parts = pa.concat_arrays([whole, pa.array(chain.from_iterable(split), pa.string())]).dictionary_encode()
+        packed = self.encode_parts(parts.dictionary).take(parts.indices)
+        offsets = np.cumsum([0, *[1] * len(whole), *map(len, split)], dtype=np.int32)
+        self.known = pa.concat_arrays([self.known, whole, mixed])
+        self.known_ids = pa.concat_arrays([self.known_ids, joined(packed, offsets)])
+
+    def encode_together(self, texts: list[str]) -> list[bytes]:
         if len(self.known) > REMEMBERED:
-            self.known.clear()
-        new = [part for part in set(chain.from_iterable(texts)) if part not in self.known]
-        for part, found in zip(new, self.model.encode([shown(x.encode()) for x in new], num_threads=1)):
-            self.known[part] = struct.pack(f"<{len(found)}I", *map(self.ids.__getitem__, found))
-        return [b"".join(map(self.known.__getitem__, parts)) for parts in texts]
+            self.known, self.known_ids = self.known[:0], self.known_ids[:0]
+        cut = words(texts)
+        coded = cut.values.dictionary_encode()
+        self.learn(coded.dictionary.filter(pc.invert(pc.is_in(coded.dictionary, self.known))))
+        packed = self.known_ids.take(pc.index_in(coded.dictionary, self.known))
+        return joined(packed.take(coded.indices), cut.offsets).to_pylist()
 
     def encode(self, texts: Iterable[str]) -> list[bytes]:
-        """The packed ids of each text. Texts go to the model together, up to about ``TOGETHER`` characters."""
+        """The packed ids of each text. Texts are encoded together, up to about ``TOGETHER`` characters."""
         encoded, waiting, size = [], [], 0
         for text in texts:
-            waiting.append(self.split.findall(text))
+            waiting.append(text)
             size += len(text)
             if size > TOGETHER:
-                encoded += self.encode_parts(waiting)
+                encoded += self.encode_together(waiting)
                 waiting, size = [], 0
-        return encoded + self.encode_parts(waiting)
+        return encoded + self.encode_together(waiting)
 
     def decode(self, ids: bytes) -> bytes:
-        return b"".join(map(self.pieces.__getitem__, np.frombuffer(ids, "<u4").tolist()))
+        pieces = self.pieces.take(pa.array(self.places[np.frombuffer(ids, "<u4")]))
+        return joined(pieces, [0, len(pieces)])[0].as_py()
 
 
 def read_ranks(rank_file: str) -> dict[bytes, int]:

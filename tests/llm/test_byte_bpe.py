@@ -54,6 +54,28 @@ def test_remembered_pieces_are_bounded(monkeypatch):
     assert len(coder.known) < 9
 
 
+def test_repeated_words_are_split_once(ranks):
+    class Counted:
+        seen = 0
+
+        def findall(self, text):
+            self.seen += len(text)
+            return split.findall(text)
+
+    coder = byte_bpe.ByteBpe(ranks)
+    split, coder.split = coder.split, Counted()
+    text = "one, two; été 3\n" * 1000
+    assert [coder.decode(ids) for ids in coder.encode([text, text])] == [text.encode()] * 2
+    assert coder.split.seen < 100
+
+
+def test_white_space_at_the_borders_of_texts_and_words(ranks):
+    coder, other = byte_bpe.ByteBpe(ranks), tiktoken.Encoding("own", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    spaces = ["", " ", "  ", "\n", " \n", "\n ", "\u3000  ", "\xa0 ", " \xa0"]
+    texts = [a + x + b + y + c for a in spaces for x in ("", "x") for b in spaces for y in ("", "é's") for c in spaces]
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in coder.encode(texts)] == other.encode_ordinary_batch(texts)
+
+
 def test_every_document_comes_back(spark, odd_tables, tmp_path):
     docs = spark.read.parquet(f"{odd_tables}/documents.parquet")
     want = docs.select("doc_id", F.sha2(F.coalesce("text", F.lit("")), 256).alias("sha"))
