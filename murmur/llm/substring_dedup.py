@@ -6,6 +6,9 @@ bytes in it whose hash is smallest. Equal strings have equal anchors. Neighbouri
 share theirs, so one passage holds all strings of a run with the same anchor. Passages are first
 counted: those whose anchor is unique cannot repeat, and equal ones are kept once. Where one
 anchor has different passages, their suffixes are sorted to find what they have in common.
+
+Passages of over 50 words that occur again are counted in the same way, with words in the place of
+bytes. They may be shorter than ``LENGTH`` bytes, or differ in their blanks, and are not removed.
 """
 
 from __future__ import annotations
@@ -24,8 +27,13 @@ from murmur.llm.text import read_table, row_key
 
 LENGTH = 400
 GRAM = 160
-#: Bytes of a text that are searched at once; positions in them fit the low bits of the keys.
+#: Words in a row that count as a long passage, and in the pieces that anchor them.
+WORDS = 51
+WORD_GRAM = 20
+#: Bytes or words of a text that are searched at once. Short texts are searched together, up to
+#: about ``PACK``. Positions in both fit the low bits of the keys.
 PIECE = 1 << 19
+PACK = 1 << 16
 PLACE = np.uint64((1 << 20) - 1)
 #: Bytes of passages whose suffixes are sorted together.
 SORTED_BYTES = 1 << 20
@@ -33,48 +41,101 @@ SORTED_BYTES = 1 << 20
 MOST_PASSAGES = 1_000
 
 FACTOR = 0x9E3779B97F4A7C15
-POWERS = np.cumprod(np.full(PIECE + LENGTH, FACTOR, np.uint64))
-INVERSES = np.cumprod(np.full(PIECE + LENGTH, pow(FACTOR, -1, 1 << 64), np.uint64))
+POWERS = np.cumprod(np.full(PACK + PIECE + LENGTH, FACTOR, np.uint64))
+INVERSES = np.cumprod(np.full(PACK + PIECE + LENGTH, pow(FACTOR, -1, 1 << 64), np.uint64))
 
 PASSAGES = "row long, start long, strings int, anchor long, passage long"
 
 
-def piece_hashes(text: np.ndarray, width: int) -> np.ndarray:
-    """A 64-bit hash of every ``width`` bytes in a row."""
-    sums = np.zeros(len(text) + 1, np.uint64)
-    np.cumsum(text * POWERS[: len(text)], out=sums[1:])
-    hashes = (sums[width:] - sums[:-width]) * INVERSES[: len(text) - width + 1]
+def piece_hashes(units: np.ndarray, width: int) -> np.ndarray:
+    """A 64-bit hash of every ``width`` units (bytes, or hashes of words) in a row."""
+    sums = np.zeros(len(units) + 1, np.uint64)
+    np.cumsum(units * POWERS[: len(units)], out=sums[1:])
+    hashes = (sums[width:] - sums[:-width]) * INVERSES[: len(units) - width + 1]
     hashes ^= hashes >> np.uint64(32)
     hashes *= np.uint64(0xD6E8FEB86659FD93)
     return hashes ^ (hashes >> np.uint64(32))
 
 
-def anchors(text: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """First string, number of strings and anchor of each passage of one piece of text."""
-    hashes = piece_hashes(text, GRAM)
+def anchors(units: np.ndarray, ends: np.ndarray, length: int, gram: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First string, number of strings and anchor of each passage of the texts that end at ``ends``."""
+    hashes = piece_hashes(units, gram)
     least = (hashes & ~PLACE) | np.arange(len(hashes), dtype=np.uint64)
-    width, span = 1, LENGTH - GRAM + 1
+    width, span = 1, length - gram + 1
     while 2 * width <= span:
         least = np.minimum(least[:-width], least[width:])
         width *= 2
     if span > width:
         least = np.minimum(least[: width - span], least[span - width :])
     place = (least & PLACE).astype(np.int64)
-    starts = np.flatnonzero(np.diff(place, prepend=-1))
-    return starts, np.diff(starts, append=len(place)), hashes[place[starts]].view(np.int64)
+    for end in ends[:-1].tolist():
+        place[end - length + 1 : end] = -1  # these strings would reach into the next text
+    starts = np.flatnonzero(np.diff(place, prepend=-2))
+    strings = np.diff(starts, append=len(place))
+    inside = place[starts] >= 0
+    starts, strings = starts[inside], strings[inside]
+    return starts, strings, hashes[place[starts]].view(np.int64)
+
+
+def packs(texts: Iterator[tuple[int, np.ndarray]], length: int) -> Iterator[list[tuple]]:
+    """``row, start, units`` of the texts that hold ``length`` units, long ones in pieces, many at a time."""
+    pack, size = [], 0
+    for row, units in texts:
+        for at in range(0, len(units) - length + 1, PIECE):
+            pack.append((row, at, units[at : at + PIECE + length - 1]))
+            size += len(pack[-1][2])
+            if size >= PACK:
+                yield pack
+                pack, size = [], 0
+    if pack:
+        yield pack
+
+
+def passages(texts: Iterator[tuple[int, np.ndarray]], length: int, gram: int) -> Iterator[pd.DataFrame]:
+    for pack in packs(texts, length):
+        rows, offsets, pieces = zip(*pack)
+        units, ends = np.concatenate(pieces), np.cumsum([len(p) for p in pieces])
+        starts, strings, anchor = anchors(units, ends, length, gram)
+        data, size = units.tobytes(), units.itemsize
+        stops = (starts + strings + length - 1) * size
+        found = [xxh3_64_intdigest(data[a:b]) for a, b in zip((starts * size).tolist(), stops.tolist())]
+        owner = np.searchsorted(ends, starts, side="right")
+        begins = np.array(offsets) - np.concatenate([[0], ends[:-1]])
+        columns = {"row": np.array(rows)[owner], "start": starts + begins[owner], "strings": strings, "anchor": anchor}
+        yield pd.DataFrame(columns | {"passage": np.array(found, np.uint64).view(np.int64)})
+
+
+def encoded(text: str | None) -> bytes:
+    return (text or "").encode("utf-8", "replace")
+
 
+def word_hashes(text: str | None) -> np.ndarray:
+    return np.fromiter(map(xxh3_64_intdigest, encoded(text).split()), np.uint64)
 
-def passages(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+
+def byte_passages(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    texts = ((row, np.frombuffer(encoded(text), np.uint8)) for b in batches for row, text in zip(b["row"], b["text"]))
+    return passages(texts, LENGTH, GRAM)
+
+
+def word_passages(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    texts = ((row, word_hashes(text)) for b in batches for row, text in zip(b["row"], b["text"]))
+    return passages(texts, WORDS, WORD_GRAM)
+
+
+def word_strings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """A hash of every ``WORDS`` words in a row of the wanted passages."""
     for batch in batches:
-        for row, text in zip(batch["row"], batch["text"]):
-            data = (text or "").encode("utf-8", "replace")
-            for at in range(0, len(data) - LENGTH + 1, PIECE):
-                piece = data[at : at + PIECE + LENGTH - 1]
-                starts, strings, anchor = anchors(np.frombuffer(piece, np.uint8))
-                ends = (starts + strings + LENGTH - 1).tolist()
-                found = [xxh3_64_intdigest(piece[a:b]) for a, b in zip(starts.tolist(), ends)]
-                columns = {"row": row, "start": starts + at, "strings": strings, "anchor": anchor}
-                yield pd.DataFrame(columns | {"passage": np.array(found, np.uint64).view(np.int64)})
+        for text, wanted in zip(batch["text"], batch["wanted"]):
+            units = word_hashes(text)
+            for at in range(0, len(units) - WORDS + 1, PIECE):
+                hashes = piece_hashes(units[at : at + PIECE + WORDS - 1], WORDS).view(np.int64)
+                here = [w for w in wanted if at <= w["start"] < at + PIECE]
+                if here:
+                    strings = [hashes[w["start"] - at :][: w["strings"]] for w in here]
+                    sizes = [len(x) for x in strings]
+                    columns = {c: np.repeat([w[c] for w in here], sizes) for c in ("anchor", "passage")}
+                    yield pd.DataFrame(columns | {"string": np.concatenate(strings)})
 
 
 def repeated_strings(group: list[tuple]) -> Iterator[tuple]:
@@ -137,6 +198,39 @@ def merged_spans(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"row": batch["row"], "removed": rows})
 
 
+def recurring(cut: DataFrame) -> DataFrame:
+    """The different passages whose anchor occurs again, each with its number of copies and one place."""
+    distinct = cut.groupBy("anchor", "passage").agg(
+        F.count("*").alias("copies"), F.min(F.struct("row", "start", "strings")).alias("one")
+    )
+    kinds = distinct.groupBy("anchor").agg(F.count("*").alias("passages"), F.sum("copies").alias("all"))
+    kinds = kinds.where(F.col("all") > 1).select("anchor", "passages")
+    return saved(distinct.join(kinds, "anchor").select("anchor", "passage", "copies", "passages", "one.*"))
+
+
+def long_repeats(docs: DataFrame) -> DataFrame:
+    """``row, n_long_repeats``: at how many words of a text ``WORDS`` words begin that occur again anywhere.
+
+    ``docs`` and ``row`` are those of ``repeated_spans``. Texts without such words have no row.
+    """
+    keyed = docs.select(row_key(docs).alias("row"), "text")
+    cut = saved(keyed.mapInPandas(word_passages, PASSAGES))
+    counted = recurring(cut)
+    wanted = counted.where("passages > 1").groupBy("row").agg(
+        F.collect_list(F.struct("anchor", "passage", "strings", "start")).alias("wanted")
+    )
+    fetched = keyed.join(wanted, "row").select("text", "wanted")
+    strings = saved(fetched.mapInPandas(word_strings, "anchor long, passage long, string long"))
+    twice = strings.groupBy("string").count().where("count > 1").select("string")
+    in_part = strings.join(twice, "string").groupBy("anchor", "passage").agg(F.count("*").alias("n"))
+    whole = counted.where("copies > 1").select("anchor", "passage", F.col("strings").cast("long").alias("n"))
+    # A passage with copies counts whole, whatever part of it other passages share.
+    again = saved(whole.union(in_part).groupBy("anchor", "passage").agg(F.max("n").alias("n")))
+    placed = cut.join(again, ["anchor", "passage"]).select("row", "start", "n")
+    placed = placed.dropDuplicates(["row", "start"])  # repeated rows share their key
+    return placed.groupBy("row").agg(F.sum("n").alias("n_long_repeats"))
+
+
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """``row, removed``: the byte spans of each text that strings of 400 bytes found elsewhere cover.
 
@@ -144,13 +238,8 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     string, null and short ones among them, have no row. Repeated rows repeat each other's text.
     """
     keyed = docs.select(row_key(docs).alias("row"), "text")
-    cut = saved(keyed.mapInPandas(passages, PASSAGES))
-    distinct = cut.groupBy("anchor", "passage").agg(
-        F.count("*").alias("copies"), F.min(F.struct("row", "start", "strings")).alias("one")
-    )
-    kinds = distinct.groupBy("anchor").agg(F.count("*").alias("passages"), F.sum("copies").alias("all"))
-    kinds = kinds.where(F.col("all") > 1).select("anchor", "passages")
-    counted = saved(distinct.join(kinds, "anchor").select("anchor", "passage", "copies", "passages", "one.*"))
+    cut = saved(keyed.mapInPandas(byte_passages, PASSAGES))
+    counted = recurring(cut)
     wanted = counted.where("passages > 1").groupBy("row").agg(
         F.collect_list(F.struct("anchor", "passage", "strings", "start", "passages")).alias("wanted")
     )
@@ -174,12 +263,13 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
-    """``doc_id, removed, bytes, kept_bytes`` for every row of ``docs`` (``doc_id, text, source``).
+    """``doc_id, removed, n_long_repeats, bytes, kept_bytes`` for every row of ``docs`` (``doc_id, text, source``).
 
     ``removed`` lists the spans of the text's UTF-8 bytes that go, null if none does. The copies
     of a string are judged on the texts as given, so all of them go. A null text is empty.
+    ``n_long_repeats`` counts the words at which over 50 words begin that occur again anywhere.
     """
-    spans = saved(repeated_spans(docs))
+    spans = saved(repeated_spans(docs).join(long_repeats(docs), "row", "full"))
     data = F.encode(F.coalesce("text", F.lit("")), "UTF-8")
     named = docs.select("doc_id", row_key(docs).alias("row"), data.alias("bytes"))
     joined = named.join(spans, "row", "left")
@@ -187,13 +277,15 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     stops = F.concat(F.col("removed.start"), F.array(F.octet_length("bytes").cast("long")))
     pieces = F.zip_with(starts, stops, lambda a, b: F.substring("bytes", (a + 1).cast("int"), (b - a).cast("int")))
     kept = F.aggregate(pieces, F.lit(bytearray()), lambda x, y: F.concat(x, y))
-    return joined.select("doc_id", "removed", "bytes", F.coalesce(kept, "bytes").alias("kept_bytes"))
+    n_long = F.coalesce("n_long_repeats", F.lit(0)).cast("long").alias("n_long_repeats")
+    return joined.select("doc_id", "removed", n_long, "bytes", F.coalesce(kept, "bytes").alias("kept_bytes"))
 
 
 def deduplicated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much of every document repeats and where, and a digest of what remains.
 
     ``removed`` lists the byte spans to cut from the text's UTF-8 form; it is null where nothing repeats.
+    ``n_long_repeats`` is above 0 where over 50 words in a row occur again, removed or not.
     """
     found = remove_repeats(read_table(spark, tables_dir, "documents"))
     n_bytes, n_kept = F.octet_length("bytes").cast("long"), F.octet_length("kept_bytes").cast("long")
@@ -204,4 +296,5 @@ def deduplicated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.coalesce(F.size("removed"), F.lit(0)).cast("long").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
         "removed",
+        "n_long_repeats",
     )

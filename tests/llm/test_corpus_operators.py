@@ -7,6 +7,7 @@ import os
 import random
 import re
 import zlib
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -126,6 +127,21 @@ def test_anchors_with_many_passages_are_compared_singly(spark, monkeypatch):
         assert shared[1:-1].encode() not in bytes(r.kept_bytes) and len(r.removed) == 1
 
 
+def test_passages_of_over_50_words_are_counted_exactly(spark):
+    shared = " ".join(str(k % 7) + "ab"[k % 2] for k in range(40)) + " " + prose(12, 11)
+    assert len(shared.encode()) < 400 and len(shared.split()) == 51
+    texts = [*ODD, *[f"{prose(k, 60)} {shared} {prose(k + 50, 60)}" for k in range(20, 23)]]
+    texts += [prose(60, 70) + "\n" + shared.replace(" ", "\n"), prose(61, 99) + " " + shared.split(" ", 1)[1], prose(62, 200)]
+    found = [(x or "").encode().split() for x in texts]
+    windows = [[tuple(w[i : i + 51]) for i in range(len(w) - 50)] for w in found]
+    seen = Counter(x for w in windows for x in w)
+    docs = documents(spark, texts)
+    got = substring_dedup.remove_repeats(docs.union(docs.where("doc_id = 15"))).collect()
+    want = {k: sum(seen[x] > 1 for x in w) for k, w in enumerate(windows)} | {15: len(windows[15])}
+    assert {r.doc_id: r.n_long_repeats for r in got} == want and len(got) == len(texts) + 1
+    assert [want[k] for k in (10, 11, 12, 13, 14)] == [1, 1, 1, 1, 0]
+
+
 def plain_fingerprint(text):
     found = (text or "").encode().lower().split()
     found = [b" ".join(found[i : i + 3]) for i in range(max(len(found) - 2, 1))] if found else []
