op3_substring_dedup: passages that meet no other leave before the joins

Symptom: the query shuffled 8 times as much data as it read.
Evidence: over 0.51 GB, 1.9 of 4.1 GB shuffled were keys of passages, which went through five exchanges in each of the two searches, though most have an anchor that occurs nowhere else and cannot repeat.
Fix: anchors that occur again are counted first, and only passages with such an anchor are grouped and joined further. The small sides of these joins are saved, so that very common anchors can be split.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 998 -> 1147 s, shuffle 4.29 -> 2.26 GB, spill 0.00 -> 0.00 GB, read 4.57 -> 4.26 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 203 -> 191 MB; at 6 GB of input CPU 7944 -> 6026 s, shuffle 50.54 -> 36.94 GB, spill 0.05 -> 0.05 GB, read 45.68 -> 42.60 GB, longest task 93 -> 83 s, peak JVM execution memory of a task 638 -> 537 MB; with hot keys, at 0.6 GB of input CPU 667 -> 711 s, shuffle 1.14 -> 0.97 GB, spill 0.00 -> 0.00 GB, read 1.38 -> 1.32 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 906 -> 162 MB.

@@ -198,14 +198,24 @@ def merged_spans(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"row": batch["row"], "removed": rows})
 
 
+def with_company(cut: DataFrame) -> DataFrame:
+    """The passages whose anchor occurs again. No other can share a string, and most are such others."""
+    again = cut.groupBy("anchor").count().where("count > 1").select("anchor")
+    # Saved, so that the join can split an anchor that very many passages have.
+    return saved(cut.join(saved(again), "anchor", "left_semi"))
+
+
 def recurring(cut: DataFrame) -> DataFrame:
-    """The different passages whose anchor occurs again, each with its number of copies and one place."""
-    distinct = cut.groupBy("anchor", "passage").agg(
-        F.count("*").alias("copies"), F.min(F.struct("row", "start", "strings")).alias("one")
-    )
-    kinds = distinct.groupBy("anchor").agg(F.count("*").alias("passages"), F.sum("copies").alias("all"))
-    kinds = kinds.where(F.col("all") > 1).select("anchor", "passages")
-    return saved(distinct.join(kinds, "anchor").select("anchor", "passage", "copies", "passages", "one.*"))
+    """The different passages of ``with_company``, each with its number of copies and one place."""
+    one = F.min(F.struct("row", "start", "strings")).alias("one")
+    distinct = cut.groupBy("anchor", "passage").agg(F.count("*").alias("copies"), one)
+    return saved(distinct.select("anchor", "passage", "copies", "one.*"))
+
+
+def differing(counted: DataFrame) -> DataFrame:
+    """Those of the ``recurring`` passages whose anchor has others too, with the number of its ``passages``."""
+    kinds = counted.groupBy("anchor").agg(F.count("*").alias("passages")).where("passages > 1")
+    return counted.join(saved(kinds), "anchor")
 
 
 def long_repeats(docs: DataFrame) -> DataFrame:
@@ -214,9 +224,9 @@ def long_repeats(docs: DataFrame) -> DataFrame:
     ``docs`` and ``row`` are those of ``repeated_spans``. Texts without such words have no row.
     """
     keyed = docs.select(row_key(docs).alias("row"), "text")
-    cut = saved(keyed.mapInPandas(word_passages, PASSAGES))
+    cut = with_company(saved(keyed.mapInPandas(word_passages, PASSAGES)))
     counted = recurring(cut)
-    wanted = counted.where("passages > 1").groupBy("row").agg(
+    wanted = differing(counted).groupBy("row").agg(
         F.collect_list(F.struct("anchor", "passage", "strings", "start")).alias("wanted")
     )
     fetched = keyed.join(wanted, "row").select("text", "wanted")
@@ -238,9 +248,9 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     string, null and short ones among them, have no row. Repeated rows repeat each other's text.
     """
     keyed = docs.select(row_key(docs).alias("row"), "text")
-    cut = saved(keyed.mapInPandas(byte_passages, PASSAGES))
+    cut = with_company(saved(keyed.mapInPandas(byte_passages, PASSAGES)))
     counted = recurring(cut)
-    wanted = counted.where("passages > 1").groupBy("row").agg(
+    wanted = differing(counted).groupBy("row").agg(
         F.collect_list(F.struct("anchor", "passage", "strings", "start", "passages")).alias("wanted")
     )
     fetched = keyed.join(wanted, "row").select(F.encode("text", "UTF-8").alias("bytes"), F.explode("wanted").alias("w"))

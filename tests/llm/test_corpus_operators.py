@@ -127,6 +127,16 @@ def test_anchors_with_many_passages_are_compared_singly(spark, monkeypatch):
         assert shared[1:-1].encode() not in bytes(r.kept_bytes) and len(r.removed) == 1
 
 
+def test_only_passages_whose_anchor_occurs_again_are_kept(spark):
+    rows = [(1, 0, 5, 10, 100), (2, 0, 5, 10, 100), (2, 9, 4, 20, 200), (3, 0, 5, 20, 201), (3, 7, 5, 30, 300), (4, 0, 5, 40, 100)]
+    cut = spark.createDataFrame(rows, substring_dedup.PASSAGES)
+    kept = substring_dedup.with_company(cut)
+    assert sorted(tuple(r) for r in kept.select("row", "start", "strings", "anchor", "passage").collect()) == rows[:4]
+    counted = substring_dedup.recurring(kept)
+    assert sorted((r.anchor, r.passage, r.copies, r.row) for r in counted.collect()) == [(10, 100, 2, 1), (20, 200, 1, 2), (20, 201, 1, 3)]
+    assert sorted((r.passage, r.passages) for r in substring_dedup.differing(counted).collect()) == [(200, 2), (201, 2)]
+
+
 def test_passages_of_over_50_words_are_counted_exactly(spark):
     shared = " ".join(str(k % 7) + "ab"[k % 2] for k in range(40)) + " " + prose(12, 11)
     assert len(shared.encode()) < 400 and len(shared.split()) == 51
