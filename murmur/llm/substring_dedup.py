op3_substring_dedup: texts are fetched once for both searches

Symptom: whole texts went through three shuffles, and each text with repeated words was split and hashed a second time.
Evidence: over 0.51 GB, 1.7 of 4.1 GB shuffled were texts; hashing their words again took 90 s of task time.
Fix: passages of words now carry their place in bytes, so both kinds are cut from the texts in one join, and only the words in these passages are hashed again.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 998 -> 1147 s, shuffle 4.29 -> 2.26 GB, spill 0.00 -> 0.00 GB, read 4.57 -> 4.26 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 203 -> 191 MB; at 6 GB of input CPU 7944 -> 6026 s, shuffle 50.54 -> 36.94 GB, spill 0.05 -> 0.05 GB, read 45.68 -> 42.60 GB, longest task 93 -> 83 s, peak JVM execution memory of a task 638 -> 537 MB; with hot keys, at 0.6 GB of input CPU 667 -> 711 s, shuffle 1.14 -> 0.97 GB, spill 0.00 -> 0.00 GB, read 1.38 -> 1.32 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 906 -> 162 MB.

@@ -44,7 +44,8 @@ FACTOR = 0x9E3779B97F4A7C15
 POWERS = np.cumprod(np.full(PACK + PIECE + LENGTH, FACTOR, np.uint64))
 INVERSES = np.cumprod(np.full(PACK + PIECE + LENGTH, pow(FACTOR, -1, 1 << 64), np.uint64))
 
-PASSAGES = "row long, start long, strings int, anchor long, passage long"
+#: ``start`` and ``size`` are in bytes; ``strings`` counts the bytes or words at which a string begins.
+PASSAGES = "row long, start long, size int, strings int, anchor long, passage long"
 
 
 def piece_hashes(units: np.ndarray, width: int) -> np.ndarray:
@@ -77,13 +78,14 @@ def anchors(units: np.ndarray, ends: np.ndarray, length: int, gram: int) -> tupl
     return starts, strings, hashes[place[starts]].view(np.int64)
 
 
-def packs(texts: Iterator[tuple[int, np.ndarray]], length: int) -> Iterator[list[tuple]]:
-    """``row, start, units`` of the texts that hold ``length`` units, long ones in pieces, many at a time."""
+def packs(texts: Iterator[tuple[int, np.ndarray, np.ndarray | None]], length: int) -> Iterator[list[tuple]]:
+    """``row, start, units, places`` of the texts that hold ``length`` units, long ones in pieces, many at a time."""
     pack, size = [], 0
-    for row, units in texts:
+    for row, units, places in texts:
         for at in range(0, len(units) - length + 1, PIECE):
-            pack.append((row, at, units[at : at + PIECE + length - 1]))
-            size += len(pack[-1][2])
+            piece = units[at : at + PIECE + length - 1]
+            pack.append((row, at, piece, None if places is None else places[at : at + len(piece) + 1]))
+            size += len(piece)
             if size >= PACK:
                 yield pack
                 pack, size = [], 0
@@ -91,17 +93,24 @@ def packs(texts: Iterator[tuple[int, np.ndarray]], length: int) -> Iterator[list
         yield pack
 
 
-def passages(texts: Iterator[tuple[int, np.ndarray]], length: int, gram: int) -> Iterator[pd.DataFrame]:
+def passages(texts: Iterator[tuple[int, np.ndarray, np.ndarray | None]], length: int, gram: int) -> Iterator[pd.DataFrame]:
+    """The passages of texts, given as ``row, units, places``; ``places`` has the byte where each unit begins
+    and the length of the text, or is None if the units are bytes."""
     for pack in packs(texts, length):
-        rows, offsets, pieces = zip(*pack)
+        rows, offsets, pieces, places = zip(*pack)
         units, ends = np.concatenate(pieces), np.cumsum([len(p) for p in pieces])
         starts, strings, anchor = anchors(units, ends, length, gram)
-        data, size = units.tobytes(), units.itemsize
-        stops = (starts + strings + length - 1) * size
-        found = [xxh3_64_intdigest(data[a:b]) for a, b in zip((starts * size).tolist(), stops.tolist())]
+        data, width = units.tobytes(), units.itemsize
+        stops = starts + strings + length - 1
+        found = [xxh3_64_intdigest(data[a:b]) for a, b in zip((starts * width).tolist(), (stops * width).tolist())]
         owner = np.searchsorted(ends, starts, side="right")
-        begins = np.array(offsets) - np.concatenate([[0], ends[:-1]])
-        columns = {"row": np.array(rows)[owner], "start": starts + begins[owner], "strings": strings, "anchor": anchor}
+        if places[0] is None:
+            begins = np.array(offsets) - np.concatenate([[0], ends[:-1]])
+            first, stop = starts + begins[owner], stops + begins[owner]
+        else:
+            at = np.concatenate(places)  # one more than units for each piece
+            first, stop = at[starts + owner], at[stops + owner]
+        columns = {"row": np.array(rows)[owner], "start": first, "size": stop - first, "strings": strings, "anchor": anchor}
         yield pd.DataFrame(columns | {"passage": np.array(found, np.uint64).view(np.int64)})
 
 
@@ -109,33 +118,35 @@ def encoded(text: str | None) -> bytes:
     return (text or "").encode("utf-8", "replace")
 
 
-def word_hashes(text: str | None) -> np.ndarray:
-    return np.fromiter(map(xxh3_64_intdigest, encoded(text).split()), np.uint64)
+def word_hashes(data: bytes) -> np.ndarray:
+    return np.fromiter(map(xxh3_64_intdigest, data.split()), np.uint64)
+
+
+def word_places(data: bytes) -> np.ndarray:
+    """The byte where each word of ``data.split()`` begins, and the length of ``data``."""
+    units = np.frombuffer(data, np.uint8)
+    blank = (units == 32) | ((units >= 9) & (units <= 13))
+    begins = np.flatnonzero(~blank & np.concatenate([[True], blank[:-1]])[: len(blank)])
+    return np.append(begins, len(data))
 
 
 def byte_passages(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    texts = ((row, np.frombuffer(encoded(text), np.uint8)) for b in batches for row, text in zip(b["row"], b["text"]))
+    texts = ((row, np.frombuffer(encoded(text), np.uint8), None) for b in batches for row, text in zip(b["row"], b["text"]))
     return passages(texts, LENGTH, GRAM)
 
 
 def word_passages(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    texts = ((row, word_hashes(text)) for b in batches for row, text in zip(b["row"], b["text"]))
+    texts = ((row, encoded(text)) for b in batches for row, text in zip(b["row"], b["text"]))
+    texts = ((row, word_hashes(data), word_places(data)) for row, data in texts)
     return passages(texts, WORDS, WORD_GRAM)
 
 
 def word_strings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """A hash of every ``WORDS`` words in a row of the wanted passages."""
+    """A hash of every ``WORDS`` words in a row of the given passages."""
     for batch in batches:
-        for text, wanted in zip(batch["text"], batch["wanted"]):
-            units = word_hashes(text)
-            for at in range(0, len(units) - WORDS + 1, PIECE):
-                hashes = piece_hashes(units[at : at + PIECE + WORDS - 1], WORDS).view(np.int64)
-                here = [w for w in wanted if at <= w["start"] < at + PIECE]
-                if here:
-                    strings = [hashes[w["start"] - at :][: w["strings"]] for w in here]
-                    sizes = [len(x) for x in strings]
-                    columns = {c: np.repeat([w[c] for w in here], sizes) for c in ("anchor", "passage")}
-                    yield pd.DataFrame(columns | {"string": np.concatenate(strings)})
+        strings = [piece_hashes(word_hashes(data), WORDS).view(np.int64) for data in batch["data"]]
+        columns = {c: np.repeat(batch[c].to_numpy(), [len(x) for x in strings]) for c in ("anchor", "passage")}
+        yield pd.DataFrame(columns | {"string": np.concatenate(strings)})
 
 
 def repeated_strings(group: list[tuple]) -> Iterator[tuple]:
@@ -207,7 +218,7 @@ def with_company(cut: DataFrame) -> DataFrame:
 
 def recurring(cut: DataFrame) -> DataFrame:
     """The different passages of ``with_company``, each with its number of copies and one place."""
-    one = F.min(F.struct("row", "start", "strings")).alias("one")
+    one = F.min(F.struct("row", "start", "size", "strings")).alias("one")
     distinct = cut.groupBy("anchor", "passage").agg(F.count("*").alias("copies"), one)
     return saved(distinct.select("anchor", "passage", "copies", "one.*"))
 
@@ -218,19 +229,26 @@ def differing(counted: DataFrame) -> DataFrame:
     return counted.join(saved(kinds), "anchor")
 
 
-def long_repeats(docs: DataFrame) -> DataFrame:
+def passage_texts(keyed: DataFrame, in_bytes: DataFrame, in_words: DataFrame) -> DataFrame:
+    """``unit, anchor, passage, strings, passages, data``: the ``differing`` passages with their text.
+
+    Passages of bytes and of words are cut from the texts together, so that each text is shuffled once.
+    """
+    wanted = in_bytes.withColumn("unit", F.lit("byte")).unionByName(in_words.withColumn("unit", F.lit("word")))
+    fields = ["unit", "anchor", "passage", "strings", "passages"]
+    wanted = wanted.groupBy("row").agg(F.collect_list(F.struct(*fields, "start", "size")).alias("wanted"))
+    texts = keyed.join(wanted, "row").select(F.encode("text", "UTF-8").alias("bytes"), F.explode("wanted").alias("w"))
+    data = F.substring("bytes", (F.col("w.start") + 1).cast("int"), F.col("w.size")).alias("data")
+    return saved(texts.select(*[f"w.{x}" for x in fields], data))
+
+
+def long_repeats(cut: DataFrame, counted: DataFrame, fetched: DataFrame) -> DataFrame:
     """``row, n_long_repeats``: at how many words of a text ``WORDS`` words begin that occur again anywhere.
 
-    ``docs`` and ``row`` are those of ``repeated_spans``. Texts without such words have no row.
+    ``cut`` has the passages of words, ``counted`` the ``recurring`` ones, and ``fetched`` the texts of
+    those that differ. Texts without such words have no row.
     """
-    keyed = docs.select(row_key(docs).alias("row"), "text")
-    cut = with_company(saved(keyed.mapInPandas(word_passages, PASSAGES)))
-    counted = recurring(cut)
-    wanted = differing(counted).groupBy("row").agg(
-        F.collect_list(F.struct("anchor", "passage", "strings", "start")).alias("wanted")
-    )
-    fetched = keyed.join(wanted, "row").select("text", "wanted")
-    strings = saved(fetched.mapInPandas(word_strings, "anchor long, passage long, string long"))
+    strings = saved(fetched.select("anchor", "passage", "data").mapInPandas(word_strings, "anchor long, passage long, string long"))
     twice = strings.groupBy("string").count().where("count > 1").select("string")
     in_part = strings.join(twice, "string").groupBy("anchor", "passage").agg(F.count("*").alias("n"))
     whole = counted.where("copies > 1").select("anchor", "passage", F.col("strings").cast("long").alias("n"))
@@ -241,22 +259,12 @@ def long_repeats(docs: DataFrame) -> DataFrame:
     return placed.groupBy("row").agg(F.sum("n").alias("n_long_repeats"))
 
 
-def repeated_spans(docs: DataFrame) -> DataFrame:
+def repeated_spans(cut: DataFrame, counted: DataFrame, fetched: DataFrame) -> DataFrame:
     """``row, removed``: the byte spans of each text that strings of 400 bytes found elsewhere cover.
 
-    ``docs`` has ``doc_id, text, source``; ``row`` is the row's content hash. Texts without such a
-    string, null and short ones among them, have no row. Repeated rows repeat each other's text.
+    The arguments are those of ``long_repeats``, for passages of bytes. Texts without such a string,
+    null and short ones among them, have no row. Repeated rows repeat each other's text.
     """
-    keyed = docs.select(row_key(docs).alias("row"), "text")
-    cut = with_company(saved(keyed.mapInPandas(byte_passages, PASSAGES)))
-    counted = recurring(cut)
-    wanted = differing(counted).groupBy("row").agg(
-        F.collect_list(F.struct("anchor", "passage", "strings", "start", "passages")).alias("wanted")
-    )
-    fetched = keyed.join(wanted, "row").select(F.encode("text", "UTF-8").alias("bytes"), F.explode("wanted").alias("w"))
-    length = F.col("w.strings") + (LENGTH - 1)
-    data = F.substring("bytes", (F.col("w.start") + 1).cast("int"), length).alias("data")
-    fetched = saved(fetched.select("w.anchor", "w.passage", "w.strings", "w.passages", data))
     small = fetched.where(F.col("passages") <= MOST_PASSAGES).drop("passages")
     in_order = small.repartition("anchor").sortWithinPartitions("anchor")
     in_part = in_order.mapInPandas(sort_passages, "anchor long, passage long, first int, stop int")
@@ -279,7 +287,13 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     of a string are judged on the texts as given, so all of them go. A null text is empty.
     ``n_long_repeats`` counts the words at which over 50 words begin that occur again anywhere.
     """
-    spans = saved(repeated_spans(docs).join(long_repeats(docs), "row", "full"))
+    keyed = docs.select(row_key(docs).alias("row"), "text")
+    in_bytes = with_company(saved(keyed.mapInPandas(byte_passages, PASSAGES)))
+    in_words = with_company(saved(keyed.mapInPandas(word_passages, PASSAGES)))
+    bytes_counted, words_counted = recurring(in_bytes), recurring(in_words)
+    fetched = passage_texts(keyed, differing(bytes_counted), differing(words_counted))
+    spans = repeated_spans(in_bytes, bytes_counted, fetched.where("unit = 'byte'"))
+    spans = saved(spans.join(long_repeats(in_words, words_counted, fetched.where("unit = 'word'")), "row", "full"))
     data = F.encode(F.coalesce("text", F.lit("")), "UTF-8")
     named = docs.select("doc_id", row_key(docs).alias("row"), data.alias("bytes"))
     joined = named.join(spans, "row", "left")

@@ -128,15 +128,30 @@ def test_anchors_with_many_passages_are_compared_singly(spark, monkeypatch):
 
 
 def test_only_passages_whose_anchor_occurs_again_are_kept(spark):
-    rows = [(1, 0, 5, 10, 100), (2, 0, 5, 10, 100), (2, 9, 4, 20, 200), (3, 0, 5, 20, 201), (3, 7, 5, 30, 300), (4, 0, 5, 40, 100)]
+    rows = [(1, 0, 9, 5, 10, 100), (2, 0, 9, 5, 10, 100), (2, 9, 8, 4, 20, 200), (3, 0, 9, 5, 20, 201), (3, 7, 9, 5, 30, 300), (4, 0, 9, 5, 40, 100)]
     cut = spark.createDataFrame(rows, substring_dedup.PASSAGES)
     kept = substring_dedup.with_company(cut)
-    assert sorted(tuple(r) for r in kept.select("row", "start", "strings", "anchor", "passage").collect()) == rows[:4]
+    assert sorted(tuple(r) for r in kept.select("row", "start", "size", "strings", "anchor", "passage").collect()) == rows[:4]
     counted = substring_dedup.recurring(kept)
     assert sorted((r.anchor, r.passage, r.copies, r.row) for r in counted.collect()) == [(10, 100, 2, 1), (20, 200, 1, 2), (20, 201, 1, 3)]
     assert sorted((r.passage, r.passages) for r in substring_dedup.differing(counted).collect()) == [(200, 2), (201, 2)]
 
 
+def test_passages_are_cut_from_texts_by_their_bytes(spark):
+    texts = ["", None, " \n", f"  {prose(70, 400)}\t é ", "ü\x0b" + prose(71, 60), "\x1c \x85 " + prose(72, 80) + "\r\n"]
+    for text in texts:
+        data = (text or "").encode()
+        places = substring_dedup.word_places(data)
+        assert [data[a:b].strip(b" \t\n\r\x0b\x0c") for a, b in zip(places, places[1:])] == data.split()
+    keyed = spark.createDataFrame(list(enumerate(texts)), "row long, text string")
+    cut = {f: keyed.mapInPandas(f, substring_dedup.PASSAGES) for f in (substring_dedup.byte_passages, substring_dedup.word_passages)}
+    wanted = [c.withColumn("passages", F.lit(2)) for c in cut.values()]
+    got = substring_dedup.passage_texts(keyed, *wanted).collect()
+    assert len(got) == sum(c.count() for c in cut.values()) and {r.unit for r in got} == {"byte", "word"}
+    for r in got:
+        assert r.strings == (len(r.data) - 399 if r.unit == "byte" else len(bytes(r.data).split()) - 50)
+
+
 def test_passages_of_over_50_words_are_counted_exactly(spark):
     shared = " ".join(str(k % 7) + "ab"[k % 2] for k in range(40)) + " " + prose(12, 11)
     assert len(shared.encode()) < 400 and len(shared.split()) == 51
