@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,6 +21,8 @@ from murmur.sources import messages as M
 from murmur.streaming.jobs import Runner, run_until_idle, write_batch_partition
 
 UPDATES = "user_id bigint, started timestamp, ended timestamp, posts bigint, final boolean"
+#: ``UPDATES`` as they leave Python: times in microseconds, 1 for true.
+NUMBERS = "user_id bigint, started bigint, ended bigint, posts bigint, final bigint"
 
 
 def split_sessions(posts: list[tuple[int, int]], gap: int) -> list[list[tuple[int, int]]]:
@@ -64,10 +67,8 @@ def follow_sessions(
         else:
             state.remove()
         rows = [(key[0], s[0][0], s[-1][0], len({post for _, post in s}), done) for s, done in zip(sessions, final)]
-        found = pd.DataFrame(rows, columns=["user_id", "started", "ended", "posts", "final"])
-        for name in ("started", "ended"):
-            found[name] = pd.to_datetime(found[name], unit="us", utc=True)
-        yield found
+        # One table of whole numbers: with timestamps, most of an account's time would go into building it.
+        yield pd.DataFrame(np.array(rows, np.int64), columns=["user_id", "started", "ended", "posts", "final"])
 
     posts = M.valid_posts(stream, ["received_at"]).select(
         "received_at", "id", F.col("user.id").alias("user_id"), F.unix_micros(D.event_time("created_at")).alias("time")
@@ -79,8 +80,14 @@ def follow_sessions(
         counted.withWatermark("received_at", disorder)
         .groupBy("user_id")
         .applyInPandasWithState(
-            follow, UPDATES, "times array<bigint>, ids array<bigint>", "update", GroupStateTimeout.EventTimeTimeout
+            follow, NUMBERS, "times array<bigint>, ids array<bigint>", "update", GroupStateTimeout.EventTimeTimeout
         )
+    ).select(
+        "user_id",
+        F.timestamp_micros("started").alias("started"),
+        F.timestamp_micros("ended").alias("ended"),
+        "posts",
+        F.col("final").cast("boolean").alias("final"),
     )
     writer = updates.writeStream.option("checkpointLocation", checkpoint).outputMode("update")
     return run(writer.foreachBatch(lambda batch, batch_id: write_batch_partition(batch, out, batch_id)))

@@ -63,6 +63,23 @@ def test_stream_in_batches_with_restarts_equals_the_whole_log(spark):
     assert updates.where("final").count() > len(got) / 2
 
 
+def test_times_and_ids_of_any_size_in_any_zone(spark):
+    far = 500 * 365 * 1440
+    rows = [message(0, 2**62 + 1, 1, 0), message(1, -7, 2**62 + 3, far), message(2, -7, 2**62 + 4, far + 29)]
+    folder, root = run_folder(spark, "t_far_log"), run_folder(spark, "t_far")
+    spark.createDataFrame([(*r[:3], START, r[4]) for r in rows], MESSAGE).write.parquet(folder)
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    try:
+        follow_sessions(M.stream_topic_files(spark, folder, "t"), f"{root}/out", f"{root}/checkpoint")
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    found = current_sessions(spark.read.parquet(f"{root}/out")).selectExpr("user_id", "unix_micros(started)", "unix_micros(ended)", "posts")
+    first = int(START.replace(tzinfo=dt.timezone.utc).timestamp()) * 10**6
+    later = first + far * 60 * 10**6
+    assert sorted(tuple(r) for r in found.collect()) == [(-7, later, later + 29 * 60 * 10**6, 2), (2**62 + 1, first, first, 1)]
+
+
 def test_collected_log(spark, tables_dir, odd_tables):
     for folder in (tables_dir, odd_tables):
         sessions = author_sessions(spark, folder)
