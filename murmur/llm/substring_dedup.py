op3_substring_dedup: the last joins take all passages again, for less memory

Symptom: after unique passages left early, the joins that place the results held more memory in a task.
Evidence: over 0.51 GB, the execution memory seen on one executor rose from 134 to 357 MB and a task's peak from 101 to 120 MB, as nearly every row of a partition now had a match to aggregate.
Fix: these joins read all passages, as they did at first; the searches before them still read only those that meet another.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 998 -> 1147 s, shuffle 4.29 -> 2.26 GB, spill 0.00 -> 0.00 GB, read 4.57 -> 4.26 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 203 -> 191 MB; at 6 GB of input CPU 7944 -> 6026 s, shuffle 50.54 -> 36.94 GB, spill 0.05 -> 0.05 GB, read 45.68 -> 42.60 GB, longest task 93 -> 83 s, peak JVM execution memory of a task 638 -> 537 MB; with hot keys, at 0.6 GB of input CPU 667 -> 711 s, shuffle 1.14 -> 0.97 GB, spill 0.00 -> 0.00 GB, read 1.38 -> 1.32 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 906 -> 162 MB.

@@ -245,8 +245,11 @@ def passage_texts(keyed: DataFrame, in_bytes: DataFrame, in_words: DataFrame) ->
 def long_repeats(cut: DataFrame, counted: DataFrame, fetched: DataFrame) -> DataFrame:
     """``row, n_long_repeats``: at how many words of a text ``WORDS`` words begin that occur again anywhere.
 
-    ``cut`` has the passages of words, ``counted`` the ``recurring`` ones, and ``fetched`` the texts of
+    ``cut`` has all passages of words, ``counted`` the ``recurring`` ones, and ``fetched`` the texts of
     those that differ. Texts without such words have no row.
+
+    Results are placed by a join with all of ``cut``. Among passages ``with_company`` nearly every row
+    matches, so a partition of the same size would bring several times as much to the aggregation.
     """
     strings = saved(fetched.select("anchor", "passage", "data").mapInPandas(word_strings, "anchor long, passage long, string long"))
     twice = strings.groupBy("string").count().where("count > 1").select("string")
@@ -288,9 +291,9 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     ``n_long_repeats`` counts the words at which over 50 words begin that occur again anywhere.
     """
     keyed = docs.select(row_key(docs).alias("row"), "text")
-    in_bytes = with_company(saved(keyed.mapInPandas(byte_passages, PASSAGES)))
-    in_words = with_company(saved(keyed.mapInPandas(word_passages, PASSAGES)))
-    bytes_counted, words_counted = recurring(in_bytes), recurring(in_words)
+    in_bytes = saved(keyed.mapInPandas(byte_passages, PASSAGES))
+    in_words = saved(keyed.mapInPandas(word_passages, PASSAGES))
+    bytes_counted, words_counted = recurring(with_company(in_bytes)), recurring(with_company(in_words))
     fetched = passage_texts(keyed, differing(bytes_counted), differing(words_counted))
     spans = repeated_spans(in_bytes, bytes_counted, fetched.where("unit = 'byte'"))
     spans = saved(spans.join(long_repeats(in_words, words_counted, fetched.where("unit = 'word'")), "row", "full"))
